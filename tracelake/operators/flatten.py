@@ -178,8 +178,10 @@ def split_invalid_logs(exports: DataFrame, ids: str = "bytes") -> DataFrame:
 
 # --------------------------------------------------------------- metrics
 
-_EMPTY_COUNTS = F.array().cast("array<bigint>")
-_EMPTY_BOUNDS = F.array().cast("array<double>")
+
+
+def _empty(dtype: str) -> Column:
+    return F.array().cast(dtype)
 
 
 def _point(metric_type, reason, p, value, counts=None, bounds=None) -> Column:
@@ -190,9 +192,9 @@ def _point(metric_type, reason, p, value, counts=None, bounds=None) -> Column:
         attributes_to_map(p["attributes"]).alias("attributes"),
         p["timeUnixNano"].cast("long").alias("time_ns"),
         value.cast("double").alias("value"),
-        (counts if counts is not None else _EMPTY_COUNTS).cast("array<bigint>")
+        (counts if counts is not None else _empty("array<bigint>")).cast("array<bigint>")
         .alias("bucket_counts"),
-        (bounds if bounds is not None else _EMPTY_BOUNDS).cast("array<double>")
+        (bounds if bounds is not None else _empty("array<double>")).cast("array<double>")
         .alias("explicit_bounds"))
 
 
@@ -231,7 +233,7 @@ def exploded_metric_points(exports: DataFrame) -> DataFrame:
         F.lit("gauge").alias("metric_type"), F.lit("no_data").alias("reason"),
         F.create_map().cast("map<string,string>").alias("attributes"),
         F.lit(None).cast("long").alias("time_ns"), F.lit(None).cast("double").alias("value"),
-        _EMPTY_COUNTS.alias("bucket_counts"), _EMPTY_BOUNDS.alias("explicit_bounds"))
+        _empty("array<bigint>").alias("bucket_counts"), _empty("array<double>").alias("explicit_bounds"))
     parts.append(F.when(~any_present, F.array(empty_point))
                  .otherwise(F.filter(F.array(empty_point), lambda _: F.lit(False))))
     points = rows.select("request_id", "resource_attributes", "instrumentation_scope_name",

@@ -15,7 +15,10 @@ from tracelake.functions.columns import map_get_or_empty
 from tracelake.functions.quantiles import exact_percentiles, join_on_keys
 from tracelake.functions.timeutil import bucket_start, time_filter, to_duration, to_utc
 
-IS_ERROR = F.col("status_code") == "error"
+
+
+def is_error():
+    return F.col("status_code") == "error"
 DEFAULT_DURATION_BOUNDS = (0.001, 0.01, 0.1, 0.5, 1.0, 5.0, 10.0)
 
 
@@ -33,7 +36,7 @@ def service_stats(spans: DataFrame, now, lookback="1 hour") -> DataFrame:
     base = rows.groupBy("service_name").agg(
         F.count(F.lit(1)).alias("span_count"),
         F.avg("duration_ns").alias("avg_duration_ns"),
-        F.count_if(IS_ERROR).alias("error_count"))
+        F.count_if(is_error()).alias("error_count"))
     p95 = exact_percentiles(rows, ["service_name"], "duration_ns",
                             {"p95_duration_ns": 0.95})
     return (join_on_keys(base, p95, ["service_name"])
@@ -52,7 +55,7 @@ def service_stats_approx(spans: DataFrame, now, lookback="1 hour",
         F.avg("duration_ns").alias("avg_duration_ns"),
         F.percentile_approx("duration_ns", 0.95, accuracy).cast("double")
         .alias("p95_duration_ns"),
-        F.count_if(IS_ERROR).alias("error_count"))
+        F.count_if(is_error()).alias("error_count"))
         .orderBy(F.desc("span_count"), F.asc("service_name")))
 
 
@@ -78,7 +81,7 @@ def error_rate(spans: DataFrame, now, lookback="1 hour") -> DataFrame:
     """Error spans as a percentage of all spans per UTC minute and service."""
     rows = _lookback_rows(spans, now, lookback, strict=True)
     return (rows.groupBy(bucket_start("timestamp", "1 minute").alias("time"), "service_name")
-            .agg((F.count_if(IS_ERROR) / F.count(F.lit(1)) * 100.0).alias("error_rate"))
+            .agg((F.count_if(is_error()) / F.count(F.lit(1)) * 100.0).alias("error_rate"))
             .orderBy("time", "service_name"))
 
 
@@ -125,7 +128,7 @@ def _hourly(spans: DataFrame) -> DataFrame:
 def _span_exact_columns(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SPAN_STATS_KEYS).agg(
         F.count(F.lit(1)).alias("call_count"),
-        F.count_if(IS_ERROR).alias("error_count"),
+        F.count_if(is_error()).alias("error_count"),
         F.avg("duration_ns").alias("avg_duration_ns"),
         F.min("duration_ns").alias("min_duration_ns"),
         F.max("duration_ns").alias("max_duration_ns"))
@@ -147,7 +150,7 @@ def span_stats_sketch_partials(spans: DataFrame, sketch_k: int = 800) -> DataFra
     rows = _hourly(spans)
     return rows.groupBy(*SPAN_STATS_KEYS).agg(
         F.count(F.lit(1)).alias("call_count"),
-        F.count_if(IS_ERROR).alias("error_count"),
+        F.count_if(is_error()).alias("error_count"),
         F.sum(F.col("duration_ns").cast("decimal(38,0)")).alias("duration_sum"),
         F.min("duration_ns").alias("min_duration_ns"),
         F.max("duration_ns").alias("max_duration_ns"),

@@ -18,8 +18,15 @@ from pyspark.sql import functions as F
 from tracelake.functions.quantiles import exact_percentiles, join_on_keys
 from tracelake.functions.timeutil import bucket_start, time_filter
 
-IS_ROOT = F.col("parent_span_id").isNull() | (F.col("parent_span_id") == "")
-IS_ERROR = F.col("status_code") == "error"
+
+
+def is_root():
+    """Roots have an empty or NULL parent id."""
+    return F.col("parent_span_id").isNull() | (F.col("parent_span_id") == "")
+
+
+def is_error():
+    return F.col("status_code") == "error"
 
 TRACE_INDEX_COLUMNS = ["trace_id", "min_timestamp", "max_timestamp", "service_names",
                        "root_service_name", "root_span_name", "duration_ns", "span_count",
@@ -28,7 +35,7 @@ TRACE_INDEX_COLUMNS = ["trace_id", "min_timestamp", "max_timestamp", "service_na
 
 def _root_candidate():
     """The earliest root span (by start ns, then span id) of a group."""
-    return F.min(F.when(IS_ROOT, F.struct(
+    return F.min(F.when(is_root(), F.struct(
         F.col("start_time_ns").alias("start_ns"), F.col("span_id").alias("span_id"),
         F.col("service_name").alias("service_name"), F.col("span_name").alias("span_name"))))
 
@@ -44,7 +51,7 @@ def trace_index_partials(spans: DataFrame, extra_keys: list | None = None) -> Da
         _root_candidate().alias("root"),
         F.max("duration_ns").alias("duration_ns"),
         F.count(F.lit(1)).alias("span_count"),
-        F.bool_or(IS_ERROR).alias("has_errors"))
+        F.bool_or(is_error()).alias("has_errors"))
 
 
 def _finish_index(df: DataFrame) -> DataFrame:
@@ -97,9 +104,9 @@ def error_traces_with_logs(spans: DataFrame, logs: DataFrame, start, end) -> Dat
     Each side is aggregated to one row per trace before joining, so the joins
     are one-to-one and a hot trace costs no more than any other.
     """
-    errors = (time_filter(spans, "timestamp", start, end).where(IS_ERROR)
+    errors = (time_filter(spans, "timestamp", start, end).where(is_error())
               .groupBy("trace_id").agg(F.count(F.lit(1)).alias("error_span_count")))
-    roots = (spans.where(IS_ROOT).groupBy("trace_id")
+    roots = (spans.where(is_root()).groupBy("trace_id")
              .agg(_root_candidate().alias("root")))
     log_counts = (logs.where(F.col("trace_id").isNotNull() & (F.col("trace_id") != ""))
                   .groupBy("trace_id").agg(
@@ -123,7 +130,7 @@ def dependency_edges(spans: DataFrame) -> DataFrame:
     """
     parents = (spans.select("trace_id", "span_id", F.col("service_name").alias("parent_service"))
                .dropDuplicates(["trace_id", "span_id"]))
-    children = (spans.where(~IS_ROOT)
+    children = (spans.where(~is_root())
                 .select("trace_id", F.col("parent_span_id").alias("span_id"), "timestamp",
                         F.col("service_name").alias("child_service"), "duration_ns",
                         "status_code"))
@@ -140,7 +147,7 @@ def service_dependencies_hourly(spans: DataFrame) -> DataFrame:
         "child_service", "duration_ns", "status_code")
     base = edges.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("call_count"),
-        F.count_if(IS_ERROR).alias("error_count"),
+        F.count_if(is_error()).alias("error_count"),
         F.avg("duration_ns").alias("avg_duration_ns"))
     pct = exact_percentiles(edges, keys, "duration_ns",
                             {"p95_duration_ns": 0.95, "p99_duration_ns": 0.99})
@@ -155,7 +162,7 @@ def service_map(spans: DataFrame, start, end) -> DataFrame:
     edges = time_filter(dependency_edges(spans), "timestamp", start, end)
     base = edges.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("call_count"),
-        F.count_if(IS_ERROR).alias("error_count"),
+        F.count_if(is_error()).alias("error_count"),
         F.avg("duration_ns").alias("avg_duration_ns"))
     pct = exact_percentiles(edges, keys, "duration_ns", {"p95_duration_ns": 0.95})
     return join_on_keys(base, pct, keys).select(

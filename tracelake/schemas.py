@@ -96,4 +96,14 @@ def struct_of(ddl: str) -> StructType:
 
 
 def column_names(ddl: str) -> list[str]:
-    return [f.name for f in struct_of(ddl).fields]
+    """Top-level column names of a DDL list, without a Spark session."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split()[0])
+            start = i + 1
+    return names

@@ -1,12 +1,18 @@
 """Exact, interpolating percentiles per group that scale to skewed groups.
 
 Spark's ``percentile`` aggregate keeps every distinct value of a group in one
-aggregation buffer, so a service holding a third of all spans would have to
-fit in one task's memory. Here the values are range-partitioned on
-(group, value) instead, which splits a hot group over many tasks; the global
-rank of every row follows from per-partition counts, and only the rows at the
-two ranks around ``p * (n - 1)`` are read back. Memory per task is bounded by
-the range partition size, whatever the group sizes.
+aggregation buffer. That is fine for ordinary groups, but a service holding a
+third of all spans would have to fit in one task's memory.
+
+:func:`aggregate_with_percentiles` therefore counts rows per group first (a
+cheap partial aggregate). Groups up to ``max_group_rows`` get the built-in
+``percentile`` in the same single aggregate as the other columns. Larger
+groups, whose number is bounded by ``rows / max_group_rows``, go through
+:func:`exact_percentiles`: values are range-partitioned on (group, value),
+which splits a hot group over many tasks; the global rank of every row
+follows from per-partition counts, and only the rows at the two ranks around
+``p * (n - 1)`` are read back. Memory per task stays bounded by the range
+partition size, whatever the group sizes.
 
 The interpolation is the one of ``percentile``/``quantile_cont``: position
 ``p * (n - 1)``, linear between the two nearest ranks.
@@ -14,7 +20,7 @@ The interpolation is the one of ``percentile``/``quantile_cont``: position
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.session import checkpoint_root
@@ -87,3 +93,41 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str],
     cond = [left[k].eqNullSafe(r[f"_rk_{i}"]) for i, k in enumerate(keys)]
     out = left.join(r, cond, how)
     return out.drop(*[f"_rk_{i}" for i in range(len(keys))])
+
+
+MAX_GROUP_ROWS = 1_000_000
+MAX_LARGE_GROUPS = 100_000
+
+
+def aggregate_with_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
+                               probs: dict[str, float], aggs: list[Column],
+                               max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """``df.groupBy(group_cols).agg(*aggs)`` plus one exact percentile column
+    per entry of ``probs``, safe for groups of any size (see module notes)."""
+    g = list(group_cols)
+    sizes = df.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
+    large = sizes.where(F.col("_n") > max_group_rows).select(*g) \
+        .limit(MAX_LARGE_GROUPS + 1).collect()
+
+    def builtin(rows: DataFrame) -> DataFrame:
+        pct = F.percentile(F.col(value_col), F.array(*[F.lit(float(p)) for p in probs.values()]))
+        out = rows.groupBy(*g).agg(*aggs, pct.alias("_pct"))
+        return out.select(*g, *[c for c in out.columns if c not in g and c != "_pct"],
+                          *[F.col("_pct")[i].cast("double").alias(name)
+                            for i, name in enumerate(probs)])
+
+    if not large:
+        return builtin(df)
+    if len(large) > MAX_LARGE_GROUPS:
+        base = df.groupBy(*g).agg(*aggs)
+        return join_on_keys(base, exact_percentiles(df, g, value_col, probs), g)
+    spark = df.sparkSession
+    keys = F.broadcast(spark.createDataFrame(large, schema=df.select(*g).schema)
+                       .withColumn("_large", F.lit(True)))
+    cond = [df[k].eqNullSafe(keys[k]) for k in g]
+    tagged = df.join(keys, cond, "left").drop(*[keys[k] for k in g])
+    small_rows = tagged.where(F.col("_large").isNull()).drop("_large")
+    large_rows = tagged.where(F.col("_large")).drop("_large")
+    big = join_on_keys(large_rows.groupBy(*g).agg(*aggs),
+                       exact_percentiles(large_rows, g, value_col, probs), g)
+    return builtin(small_rows).unionByName(big)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.columns import map_get_or_empty
-from tracelake.functions.quantiles import exact_percentiles, join_on_keys
+from tracelake.functions.quantiles import aggregate_with_percentiles
 from tracelake.functions.timeutil import bucket_start, time_filter, to_duration, to_utc
 
 
@@ -33,13 +33,12 @@ def service_stats(spans: DataFrame, now, lookback="1 hour") -> DataFrame:
     busiest service first."""
     rows = _lookback_rows(spans, now, lookback, strict=False).select(
         "service_name", "duration_ns", "status_code")
-    base = rows.groupBy("service_name").agg(
-        F.count(F.lit(1)).alias("span_count"),
-        F.avg("duration_ns").alias("avg_duration_ns"),
-        F.count_if(is_error()).alias("error_count"))
-    p95 = exact_percentiles(rows, ["service_name"], "duration_ns",
-                            {"p95_duration_ns": 0.95})
-    return (join_on_keys(base, p95, ["service_name"])
+    stats = aggregate_with_percentiles(
+        rows, ["service_name"], "duration_ns", {"p95_duration_ns": 0.95},
+        [F.count(F.lit(1)).alias("span_count"),
+         F.avg("duration_ns").alias("avg_duration_ns"),
+         F.count_if(is_error()).alias("error_count")])
+    return (stats
             .select("service_name", "span_count", "avg_duration_ns", "p95_duration_ns",
                     "error_count")
             .orderBy(F.desc("span_count"), F.asc("service_name")))
@@ -125,23 +124,21 @@ def _hourly(spans: DataFrame) -> DataFrame:
                         "status_code")
 
 
-def _span_exact_columns(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*SPAN_STATS_KEYS).agg(
-        F.count(F.lit(1)).alias("call_count"),
-        F.count_if(is_error()).alias("error_count"),
-        F.avg("duration_ns").alias("avg_duration_ns"),
-        F.min("duration_ns").alias("min_duration_ns"),
-        F.max("duration_ns").alias("max_duration_ns"))
+def _span_exact_columns() -> list:
+    return [F.count(F.lit(1)).alias("call_count"),
+            F.count_if(is_error()).alias("error_count"),
+            F.avg("duration_ns").alias("avg_duration_ns"),
+            F.min("duration_ns").alias("min_duration_ns"),
+            F.max("duration_ns").alias("max_duration_ns")]
 
 
 def span_stats_hourly(spans: DataFrame) -> DataFrame:
     """Per UTC hour, service, operation and kind: calls, errors, duration
     average, extremes and exact p50/p95/p99."""
-    rows = _hourly(spans)
-    pct = exact_percentiles(rows, SPAN_STATS_KEYS, "duration_ns",
-                            {"p50_duration_ns": 0.5, "p95_duration_ns": 0.95,
-                             "p99_duration_ns": 0.99})
-    return join_on_keys(_span_exact_columns(rows), pct, SPAN_STATS_KEYS)
+    return aggregate_with_percentiles(
+        _hourly(spans), SPAN_STATS_KEYS, "duration_ns",
+        {"p50_duration_ns": 0.5, "p95_duration_ns": 0.95, "p99_duration_ns": 0.99},
+        _span_exact_columns())
 
 
 def span_stats_sketch_partials(spans: DataFrame, sketch_k: int = 800) -> DataFrame:

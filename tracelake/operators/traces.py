@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.quantiles import exact_percentiles, join_on_keys
+from tracelake.functions.quantiles import aggregate_with_percentiles
 from tracelake.functions.timeutil import bucket_start, time_filter
 
 
@@ -145,13 +145,12 @@ def service_dependencies_hourly(spans: DataFrame) -> DataFrame:
     edges = dependency_edges(spans).select(
         bucket_start("timestamp", "1 hour").alias("timestamp"), "parent_service",
         "child_service", "duration_ns", "status_code")
-    base = edges.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("call_count"),
-        F.count_if(is_error()).alias("error_count"),
-        F.avg("duration_ns").alias("avg_duration_ns"))
-    pct = exact_percentiles(edges, keys, "duration_ns",
-                            {"p95_duration_ns": 0.95, "p99_duration_ns": 0.99})
-    return join_on_keys(base, pct, keys).select(
+    stats = aggregate_with_percentiles(
+        edges, keys, "duration_ns", {"p95_duration_ns": 0.95, "p99_duration_ns": 0.99},
+        [F.count(F.lit(1)).alias("call_count"),
+         F.count_if(is_error()).alias("error_count"),
+         F.avg("duration_ns").alias("avg_duration_ns")])
+    return stats.select(
         *keys, "call_count", "error_count", "avg_duration_ns", "p95_duration_ns",
         "p99_duration_ns")
 
@@ -160,12 +159,12 @@ def service_map(spans: DataFrame, start, end) -> DataFrame:
     """Service dependency map over [start, end] of the child's timestamp."""
     keys = ["parent_service", "child_service"]
     edges = time_filter(dependency_edges(spans), "timestamp", start, end)
-    base = edges.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("call_count"),
-        F.count_if(is_error()).alias("error_count"),
-        F.avg("duration_ns").alias("avg_duration_ns"))
-    pct = exact_percentiles(edges, keys, "duration_ns", {"p95_duration_ns": 0.95})
-    return join_on_keys(base, pct, keys).select(
+    stats = aggregate_with_percentiles(
+        edges, keys, "duration_ns", {"p95_duration_ns": 0.95},
+        [F.count(F.lit(1)).alias("call_count"),
+         F.count_if(is_error()).alias("error_count"),
+         F.avg("duration_ns").alias("avg_duration_ns")])
+    return stats.select(
         *keys, "call_count", "error_count",
         (F.col("error_count") / F.col("call_count") * 100.0).alias("error_pct"),
         "avg_duration_ns", "p95_duration_ns")

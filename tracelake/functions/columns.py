@@ -62,7 +62,7 @@ def any_value_text(v: str | Column) -> Column:
     v = col_of(v)
     return F.coalesce(
         v["stringValue"],
-        v["intValue"].cast("string"),
+        v["intValue"].try_cast("long").cast("string"),
         double_text(v["doubleValue"]),
         F.when(v["boolValue"].isNotNull(),
                F.when(v["boolValue"], F.lit("true")).otherwise(F.lit("false"))),

@@ -36,6 +36,11 @@ def _ts_from_ns(ns: Column) -> Column:
     return F.timestamp_micros(F.floor(ns.cast("decimal(20,0)") / F.lit(1000)).cast("long"))
 
 
+def _long(c: Column) -> Column:
+    """A 64-bit integer field that may arrive as a number or as text."""
+    return c.try_cast("long")
+
+
 def _resource_columns(attrs: str) -> list[Column]:
     return [resource_attr(attrs, "service.name").alias("service_name"),
             resource_attr(attrs, "service.namespace").alias("service_namespace"),
@@ -62,9 +67,9 @@ def _explode_records(exports: DataFrame, resource_field: str, scope_field: str,
 def span_reject_reason() -> Column:
     """First broken rule of a span, NULL when it can be stored."""
     x = F.col("_x")
-    kind = F.coalesce(x["kind"], F.lit(0))
-    code = F.coalesce(x["status"]["code"], F.lit(0))
-    start, end = x["startTimeUnixNano"], x["endTimeUnixNano"]
+    kind = F.coalesce(x["kind"].try_cast("int"), F.lit(0))
+    code = F.coalesce(x["status"]["code"].try_cast("int"), F.lit(0))
+    start, end = _long(x["startTimeUnixNano"]), _long(x["endTimeUnixNano"])
     return (F.when((kind < 0) | (kind > 5), F.lit("bad_kind"))
             .when(x["status"].isNotNull() & ((code < 0) | (code > 2)), F.lit("bad_status"))
             .when(start.isNull() | (start <= 0) | end.isNull() | (end <= 0), F.lit("bad_time"))
@@ -75,9 +80,9 @@ def exploded_spans(exports: DataFrame, ids: str = "bytes") -> DataFrame:
     """Every span of every request with its stored columns and ``reason``."""
     rows = _explode_records(exports, "resourceSpans", "scopeSpans", "spans")
     x = F.col("_x")
-    start, end = x["startTimeUnixNano"], x["endTimeUnixNano"]
+    start, end = _long(x["startTimeUnixNano"]), _long(x["endTimeUnixNano"])
     events = F.transform(F.coalesce(x["events"], F.array()), lambda e: F.struct(
-        _ts_from_ns(e["timeUnixNano"]).alias("timestamp"),
+        _ts_from_ns(_long(e["timeUnixNano"])).alias("timestamp"),
         e["name"].alias("name"),
         attributes_to_map(e["attributes"]).alias("attributes")))
     links = F.transform(F.coalesce(x["links"], F.array()), lambda link: F.struct(
@@ -92,13 +97,13 @@ def exploded_spans(exports: DataFrame, ids: str = "bytes") -> DataFrame:
         _id(x["spanId"], ids).alias("span_id"),
         _id(x["parentSpanId"], ids).alias("parent_span_id"),
         x["name"].alias("span_name"),
-        label_of(F.coalesce(x["kind"], F.lit(0)), SPAN_KIND_LABELS).alias("span_kind"),
+        label_of(F.coalesce(x["kind"].try_cast("int"), F.lit(0)), SPAN_KIND_LABELS).alias("span_kind"),
         _ts_from_ns(start).alias("start_time"),
         _ts_from_ns(end).alias("end_time"),
         start.cast("long").alias("start_time_ns"),
         end.cast("long").alias("end_time_ns"),
         (end - start).cast("long").alias("duration_ns"),
-        F.coalesce(label_of(x["status"]["code"], STATUS_CODE_LABELS), F.lit("unset"))
+        F.coalesce(label_of(x["status"]["code"].try_cast("int"), STATUS_CODE_LABELS), F.lit("unset"))
         .alias("status_code"),
         F.coalesce(x["status"]["message"], F.lit("")).alias("status_message"),
         *_resource_columns("resource_attributes"),
@@ -125,8 +130,8 @@ def split_invalid_spans(exports: DataFrame, ids: str = "bytes") -> DataFrame:
 
 def log_reject_reason() -> Column:
     x = F.col("_x")
-    t = x["timeUnixNano"]
-    sev = x["severityNumber"]
+    t = _long(x["timeUnixNano"])
+    sev = x["severityNumber"].try_cast("int")
     return (F.when(t.isNull() | (t <= 0), F.lit("bad_time"))
             .when(sev.isNotNull() & ((sev < 0) | (sev > 24)), F.lit("bad_severity")))
 
@@ -147,18 +152,18 @@ def exploded_logs(exports: DataFrame, ids: str = "bytes") -> DataFrame:
     body, body_type = log_body(x["body"])
     return rows.select(
         "request_id",
-        _ts_from_ns(x["timeUnixNano"]).alias("timestamp"),
-        _ts_from_ns(x["observedTimeUnixNano"]).alias("observed_timestamp"),
-        x["timeUnixNano"].cast("long").alias("timestamp_ns"),
-        x["observedTimeUnixNano"].cast("long").alias("observed_timestamp_ns"),
-        F.coalesce(x["severityNumber"], F.lit(0)).cast("int").alias("severity_number"),
+        _ts_from_ns(_long(x["timeUnixNano"])).alias("timestamp"),
+        _ts_from_ns(_long(x["observedTimeUnixNano"])).alias("observed_timestamp"),
+        _long(x["timeUnixNano"]).alias("timestamp_ns"),
+        _long(x["observedTimeUnixNano"]).alias("observed_timestamp_ns"),
+        F.coalesce(x["severityNumber"].try_cast("int"), F.lit(0)).alias("severity_number"),
         F.coalesce(x["severityText"], F.lit("")).alias("severity_text"),
         body.alias("body"), body_type.alias("body_type"),
         *_resource_columns("resource_attributes"),
         resource_attr("resource_attributes", "host.name").alias("host_name"),
         _id(x["traceId"], ids).alias("trace_id"),
         _id(x["spanId"], ids).alias("span_id"),
-        F.pmod(F.coalesce(x["flags"].cast("long"), F.lit(0)), F.lit(256)).cast("int")
+        F.pmod(F.coalesce(_long(x["flags"]), F.lit(0)), F.lit(256)).cast("int")
         .alias("trace_flags"),
         attributes_to_map(x["attributes"]).alias("attributes"),
         "resource_attributes",
@@ -190,10 +195,10 @@ def _point(metric_type, reason, p, value, counts=None, bounds=None) -> Column:
         else metric_type.alias("metric_type"),
         F.lit(reason).cast("string").alias("reason"),
         attributes_to_map(p["attributes"]).alias("attributes"),
-        p["timeUnixNano"].cast("long").alias("time_ns"),
+        _long(p["timeUnixNano"]).alias("time_ns"),
         value.cast("double").alias("value"),
-        (counts if counts is not None else _empty("array<bigint>")).cast("array<bigint>")
-        .alias("bucket_counts"),
+        (F.transform(counts, lambda c: _long(c)) if counts is not None
+         else _empty("array<bigint>")).alias("bucket_counts"),
         (bounds if bounds is not None else _empty("array<double>")).cast("array<double>")
         .alias("explicit_bounds"))
 
@@ -210,7 +215,7 @@ def exploded_metric_points(exports: DataFrame) -> DataFrame:
         return F.coalesce(m[kind]["dataPoints"], F.array()) if kind in fields else F.array()
 
     def number(p):
-        return F.coalesce(p["asDouble"].cast("double"), p["asInt"].cast("double"))
+        return F.coalesce(p["asDouble"].try_cast("double"), _long(p["asInt"]).cast("double"))
 
     sum_type = F.when(F.coalesce(m["sum"]["isMonotonic"], F.lit(False)), F.lit("counter")) \
         .otherwise(F.lit("gauge"))

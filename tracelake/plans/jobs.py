@@ -17,8 +17,10 @@ from tracelake.functions.timeutil import to_utc
 from tracelake.operators import (logs as log_ops, metrics as metric_ops, search,
                                  span_stats, storage, timeseries, traces)
 from tracelake.operators import flatten
-from tracelake.sources.tables import read_table
-from tracelake.session import ensure_utc
+from tracelake.sources import log_files, otlp_json
+from tracelake.sources.tables import read_table, table_path
+from tracelake.session import ensure_utc, scratch_path
+from tracelake.streaming import ingest
 
 WEEK = dt.timedelta(days=7)
 
@@ -354,3 +356,102 @@ def received_counts(spark, root):
     return flatten.received_counts(_t(spark, root, "trace_exports"),
                                    _t(spark, root, "log_exports"),
                                    _t(spark, root, "metric_exports"))
+
+
+# ---------------------------------------------------------------- ingest
+
+def _out(spark: SparkSession, purpose: str) -> str:
+    return scratch_path(spark, purpose)
+
+
+def _ingest(spark, root, table, signal, restarts: int = 0, trigger=None,
+            max_files_per_trigger=None):
+    out = _out(spark, f"ingest-{signal}")
+    source = table_path(root, table)
+    for _ in range(restarts + 1):
+        query = ingest.start_export_ingest(
+            ingest.export_stream(spark, source, signal, max_files_per_trigger), signal,
+            ingest.IngestPaths(out), trigger)
+        _finish(query, trigger)
+    _, store, ddl, _, _ = ingest.SIGNALS[signal]
+    return ingest.read_ingested(spark, ingest.IngestPaths(out).store(store), ddl)
+
+
+def _finish(query, trigger) -> None:
+    """Run a started stream until it has consumed what has landed, then stop
+    it (a later start resumes from its checkpoint)."""
+    if trigger is None:
+        query.awaitTermination()
+    else:
+        query.processAllAvailable()
+        query.stop()
+
+
+def ingest_trace_exports(spark, root):
+    return _ingest(spark, root, "trace_exports", "traces")
+
+
+def ingest_log_exports(spark, root):
+    return _ingest(spark, root, "log_exports", "logs")
+
+
+def ingest_metric_exports(spark, root):
+    return _ingest(spark, root, "metric_exports", "metrics")
+
+
+STREAM_TRIGGER = {"processingTime": "10 seconds"}
+
+
+def stream_ingest_traces(spark, root, restarts=1):
+    return _ingest(spark, root, "trace_exports", "traces", restarts, STREAM_TRIGGER, 1)
+
+
+def stream_ingest_logs(spark, root, restarts=1):
+    return _ingest(spark, root, "log_exports", "logs", restarts, STREAM_TRIGGER, 1)
+
+
+def stream_ingest_metrics(spark, root, restarts=1):
+    return _ingest(spark, root, "metric_exports", "metrics", restarts, STREAM_TRIGGER, 1)
+
+
+def _json_lines_stream(spark, root):
+    return ingest.export_stream(spark, table_path(root, "otlp_json_lines"), "lines")
+
+
+def ingest_otlp_json_files(spark, root):
+    out = _out(spark, "ingest-otlp-json")
+    query = ingest.start_json_ingest(_json_lines_stream(spark, root), ingest.IngestPaths(out))
+    _finish(query, None)
+    return ingest.json_ingest_summary(spark, out)
+
+
+def stream_ingest_otlp_json(spark, root, restarts=1):
+    out = _out(spark, "stream-otlp-json")
+    for _ in range(restarts + 1):
+        query = ingest.start_json_ingest(_json_lines_stream(spark, root),
+                                         ingest.IngestPaths(out), STREAM_TRIGGER)
+        _finish(query, STREAM_TRIGGER)
+    return ingest.json_ingest_summary(spark, out)
+
+
+def parse_otlp_json_spans(spark, root):
+    parsed = otlp_json.parse_lines(_t(spark, root, "otlp_json_lines"))
+    return flatten.flatten_traces(otlp_json.envelopes(parsed, "traces"), ids="hex")
+
+
+def _log_files(spark, root, json_fields, restarts, trigger):
+    out = _out(spark, "ingest-log-files")
+    for _ in range(restarts + 1):
+        query = ingest.start_log_file_ingest(
+            ingest.export_stream(spark, table_path(root, "app_log_lines"), "lines"),
+            ingest.IngestPaths(out), json_fields, trigger)
+        _finish(query, trigger)
+    return ingest.read_log_file_rows(spark, out).select(*log_files.RESULT_COLUMNS)
+
+
+def ingest_log_files(spark, root, json_fields=True):
+    return _log_files(spark, root, json_fields, 0, None)
+
+
+def stream_ingest_log_files(spark, root, restarts=1):
+    return _log_files(spark, root, True, restarts, STREAM_TRIGGER)

@@ -18,9 +18,13 @@ from tracelake.operators import (logs as log_ops, metrics as metric_ops, search,
                                  span_stats, storage, timeseries, traces)
 from tracelake.operators import flatten
 from tracelake.sources import log_files, otlp_json
-from tracelake.sources.tables import read_table, table_path
+from tracelake.sources.tables import read_store, read_table, table_path
 from tracelake.session import ensure_utc, scratch_path
-from tracelake.streaming import ingest
+from tracelake import schemas
+from tracelake.operators import export
+from tracelake.plans import adhoc, compaction, retention, tables
+from tracelake.plans.store import OwnedStore
+from tracelake.streaming import ingest, live, rollups
 
 WEEK = dt.timedelta(days=7)
 
@@ -38,6 +42,14 @@ def latest_time(df: DataFrame, column: str = "timestamp") -> dt.datetime:
     return to_utc(value) if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
 
 
+def _materialize(spark, df: DataFrame, table: str, granularity: str = "month") -> DataFrame:
+    """Write a rollup table (partitioned by month, the trace index by day)
+    and return it as stored."""
+    ddl, time_col, sort_cols = schemas.STORES[table]
+    return tables.materialize(spark, df.select(*schemas.column_names(ddl)),
+                              _out(spark, table), ddl, time_col, granularity, sort_cols)
+
+
 def busiest(df: DataFrame, column: str) -> str:
     """The most frequent value of a column (ties by value): the default
     subject of single-entity views such as one trace or one service."""
@@ -81,7 +93,8 @@ def duration_histogram(spark, root):
 
 
 def span_stats_hourly(spark, root):
-    return span_stats.span_stats_hourly(_t(spark, root, "spans"))
+    return _materialize(spark, span_stats.span_stats_hourly(_t(spark, root, "spans")),
+                        "span_stats_1h")
 
 
 def span_stats_hourly_sketch(spark, root):
@@ -141,7 +154,8 @@ def correlate_logs(spark, root, on="trace"):
 # ------------------------------------------------------------ trace views
 
 def trace_index(spark, root):
-    return traces.trace_index(_t(spark, root, "spans"))
+    return _materialize(spark, traces.trace_index(_t(spark, root, "spans")), "trace_index",
+                        "day")
 
 
 def merge_trace_index(spark, root):
@@ -161,7 +175,8 @@ def error_traces_with_logs(spark, root):
 
 
 def service_dependencies_hourly(spark, root):
-    return traces.service_dependencies_hourly(_t(spark, root, "spans"))
+    return _materialize(spark, traces.service_dependencies_hourly(_t(spark, root, "spans")),
+                        "service_dependencies_1h")
 
 
 def service_map(spark, root):
@@ -201,11 +216,13 @@ def approx_span_counts(spark, root, fraction=0.1, seed=42):
 # ----------------------------------------------------------- metric views
 
 def metrics_rollup_5m(spark, root):
-    return metric_ops.rollup_metrics(_t(spark, root, "metric_points"), "5 minutes")
+    return _materialize(spark, metric_ops.rollup_metrics(_t(spark, root, "metric_points"),
+                                                         "5 minutes"), "metrics_5m")
 
 
 def metrics_rollup_1h(spark, root):
-    return metric_ops.rollup_metrics(_t(spark, root, "metric_points"), "1 hour")
+    return _materialize(spark, metric_ops.rollup_metrics(_t(spark, root, "metric_points"),
+                                                         "1 hour"), "metrics_1h")
 
 
 def merge_rollup_partials(spark, root, batch_rows=10000):
@@ -296,7 +313,8 @@ def success_rate(spark, root, step="5 minutes", range_="5 minutes", fill_zero=Fa
 # -------------------------------------------------------------- log views
 
 def log_errors_hourly(spark, root):
-    return log_ops.log_errors_hourly(_t(spark, root, "log_records"))
+    return _materialize(spark, log_ops.log_errors_hourly(_t(spark, root, "log_records")),
+                        "log_errors_1h")
 
 
 def upsert_resource_attributes(spark, root, values=None):
@@ -340,16 +358,25 @@ def flatten_metrics(spark, root):
     return flatten.flatten_metrics(_t(spark, root, "metric_exports"))
 
 
+def _rejects(spark, df, name, ddl):
+    path = _out(spark, name)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    return read_store(spark, path, ddl)
+
+
 def split_invalid_spans(spark, root):
-    return flatten.split_invalid_spans(_t(spark, root, "trace_exports"))
+    return _rejects(spark, flatten.split_invalid_spans(_t(spark, root, "trace_exports")),
+                    "span_rejects", schemas.SPAN_REJECTS_DDL)
 
 
 def split_invalid_logs(spark, root):
-    return flatten.split_invalid_logs(_t(spark, root, "log_exports"))
+    return _rejects(spark, flatten.split_invalid_logs(_t(spark, root, "log_exports")),
+                    "log_rejects", schemas.LOG_REJECTS_DDL)
 
 
 def split_invalid_metrics(spark, root):
-    return flatten.split_invalid_metrics(_t(spark, root, "metric_exports"))
+    return _rejects(spark, flatten.split_invalid_metrics(_t(spark, root, "metric_exports")),
+                    "metric_rejects", schemas.METRIC_REJECTS_DDL)
 
 
 def received_counts(spark, root):
@@ -455,3 +482,123 @@ def ingest_log_files(spark, root, json_fields=True):
 
 def stream_ingest_log_files(spark, root, restarts=1):
     return _log_files(spark, root, True, restarts, STREAM_TRIGGER)
+
+
+# ------------------------------------------------------------ live windows
+
+def _live(spark, root, table, op, delay="10 minutes"):
+    out = _out(spark, f"live-{op}")
+    stream = ingest.export_stream(spark, table_path(root, table), "rows")
+    query = live.start_live(stream, op, f"{out}/windows", f"{out}/_checkpoint", delay)
+    _finish(query, None)
+    schema = live.LIVE[op][0](stream, delay).schema
+    return live.read_live(spark, f"{out}/windows", op, schema)
+
+
+def live_ingest_rate(spark, root):
+    return _live(spark, root, "spans", "ingest_rate")
+
+
+def live_error_rate(spark, root):
+    return _live(spark, root, "spans", "error_rate")
+
+
+def live_route_rate(spark, root):
+    return _live(spark, root, "spans", "route_rate")
+
+
+def live_metrics_5m(spark, root):
+    return _live(spark, root, "metric_points", "metrics_5m")
+
+
+def stream_maintain_rollups(spark, root, restarts=1):
+    """Stream the three stores through rollup maintenance (stopping and
+    resuming from the checkpoints), then read the merged five-minute tier."""
+    out = _out(spark, "rollups")
+    streams = {name: table_path(root, name)
+               for name in ("metric_points", "spans", "log_records")}
+    for _ in range(restarts + 1):
+        queries = [
+            rollups.start_metric_rollups(
+                ingest.export_stream(spark, streams["metric_points"], "rows", 1), out,
+                STREAM_TRIGGER),
+            rollups.start_span_rollups(
+                ingest.export_stream(spark, streams["spans"], "rows", 1), out, STREAM_TRIGGER),
+            rollups.start_log_rollups(
+                ingest.export_stream(spark, streams["log_records"], "rows", 1), out,
+                STREAM_TRIGGER),
+        ]
+        for query in queries:
+            _finish(query, STREAM_TRIGGER)
+    merged = rollups.read_metric_rollup(spark, out, "5m")
+    if merged is None:
+        return spark.createDataFrame([], schemas.struct_of(schemas.METRICS_ROLLUP_DDL))
+    return merged
+
+
+# ------------------------------------------------------- export and upkeep
+
+def export_otlp_json(spark, root, max_spans=1000):
+    return export.write_otlp_json(spark, _t(spark, root, "spans"),
+                                  _out(spark, "otlp-json-export"), max_spans)
+
+
+def _owned_stores(spark, root) -> dict:
+    """Copies of the stores and their rollups, written by this run."""
+    base = _out(spark, "stores")
+    spans = _t(spark, root, "spans")
+    logs = _t(spark, root, "log_records")
+    metrics = _t(spark, root, "metric_points")
+    layout = {
+        "spans": (spans, schemas.SPANS_DDL, "timestamp", "day"),
+        "log_records": (logs, schemas.LOGS_DDL, "timestamp", "day"),
+        "metric_points": (metrics, schemas.METRICS_DDL, "timestamp", "day"),
+        "trace_index": (traces.trace_index(spans), schemas.TRACE_INDEX_DDL, "min_timestamp",
+                        "day"),
+        "metrics_5m": (metric_ops.rollup_metrics(metrics, "5 minutes"),
+                       schemas.METRICS_ROLLUP_DDL, "timestamp", "month"),
+        "metrics_1h": (metric_ops.rollup_metrics(metrics, "1 hour"),
+                       schemas.METRICS_ROLLUP_DDL, "timestamp", "month"),
+        "log_errors_1h": (log_ops.log_errors_hourly(logs), schemas.LOG_ERRORS_DDL,
+                          "timestamp", "month"),
+    }
+    stores = {}
+    for name, (df, ddl, time_col, granularity) in layout.items():
+        store = OwnedStore(spark, f"{base}/{name}", ddl, time_col, granularity,
+                           schemas.STORES[name][2])
+        store.write(df.select(*schemas.column_names(ddl)))
+        stores[name] = store
+    return stores
+
+
+def apply_retention(spark, root, now=None, ttls=None):
+    """Expire copies of every store and rollup, with ``now`` by default set so
+    that the oldest days of the stored week are past the 30-day limit and the
+    cut falls inside one day."""
+    stores = _owned_stores(spark, root)
+    spans = stores["spans"].read()
+    if now is None:
+        first = to_utc(spans.agg(F.min("timestamp")).first()[0])
+        now = first + dt.timedelta(days=30, hours=84)
+    retention.apply_retention_all(stores, now, ttls)
+    return stores["spans"].read()
+
+
+def compact_partition(spark, root, date=None, files=4):
+    """Write the spans as many small files per day, then compact one day."""
+    spans = _t(spark, root, "spans")
+    store = OwnedStore(spark, _out(spark, "compact") + "/spans", schemas.SPANS_DDL,
+                       "timestamp", "day", schemas.STORES["spans"][2])
+    store.write(spans.repartition(16))
+    day = date or busiest(spans.select(F.to_date("timestamp").cast("string").alias("d")), "d")
+    return compaction.compact_partition(store, day, files)
+
+
+def adhoc_sql(spark, root, query=None, args=None):
+    """Register the stores and rollups as views and run a parameterised query."""
+    tables = adhoc.register_store_views(spark, root)
+    if query is None:
+        end = latest_time(tables["spans"])
+        query = adhoc.EXAMPLE_QUERY
+        args = {"start": end - WEEK, "min_calls": 1}
+    return spark.sql(query, args=args or {})

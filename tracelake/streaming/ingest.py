@@ -27,14 +27,16 @@ BATCH_COLUMN = "batch"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, time_col: str | None = "timestamp",
-                sort_cols: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows under ``date=<UTC day>/batch=<id>``,
-    replacing only those partitions."""
+                sort_cols: tuple[str, ...] = (), granularity: str = "day") -> None:
+    """Write one micro-batch's rows under ``date=<UTC day>/batch=<id>`` (or
+    ``month=<first day>/batch=<id>``), replacing only those partitions."""
     out = df
     parts = [BATCH_COLUMN]
     if time_col is not None:
-        out = out.withColumn("date", F.to_date(F.col(time_col)))
-        parts = ["date", BATCH_COLUMN]
+        part = "date" if granularity == "day" else "month"
+        value = F.to_date(F.col(time_col))
+        out = out.withColumn(part, value if granularity == "day" else F.trunc(value, "month"))
+        parts = [part, BATCH_COLUMN]
     out = out.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
     if sort_cols:
         out = out.sortWithinPartitions(*parts, *sort_cols)

@@ -66,7 +66,8 @@ def any_value_text(v: str | Column) -> Column:
         double_text(v["doubleValue"]),
         F.when(v["boolValue"].isNotNull(),
                F.when(v["boolValue"], F.lit("true")).otherwise(F.lit("false"))),
-        F.base64(v["bytesValue"]),
+        # standard base64: no MIME line breaks in long values
+        F.regexp_replace(F.base64(v["bytesValue"]), "[\r\n]", ""),
         v["arrayValue"],
         v["kvlistValue"],
     )

@@ -62,10 +62,29 @@ def span_json_struct():
         .alias("status"))
 
 
+PROMOTED = {"service.name": "service_name", "service.namespace": "service_namespace",
+            "service.instance.id": "service_instance_id",
+            "deployment.environment": "deployment_environment"}
+
+
+def export_resource():
+    """The resource attributes to export: the stored map, with the promoted
+    keys taken from their columns (the stored values) and left out when the
+    column is ''."""
+    kept = F.map_filter(F.coalesce(F.col("resource_attributes"),
+                                   F.create_map().cast("map<string,string>")),
+                        lambda k, v: ~k.isin(list(PROMOTED)))
+    promoted = F.map_from_entries(F.filter(
+        F.array(*[F.struct(F.lit(key).alias("key"), F.col(col).alias("value"))
+                  for key, col in PROMOTED.items()]),
+        lambda e: e["value"].isNotNull() & (e["value"] != "")))
+    return F.map_concat(kept, promoted)
+
+
 def export_lines(spans: DataFrame, max_spans: int = 1000) -> DataFrame:
     """One OTLP/JSON export request per line (column ``value``) plus the
     number of spans it carries (``spans``)."""
-    group = [series_key("resource_attributes").alias("_res"),
+    group = [series_key(export_resource()).alias("_res"),
              F.col("instrumentation_scope_name").alias("_scope"),
              F.col("instrumentation_scope_version").alias("_version")]
     keyed = (spans.select(*group, span_json_struct().alias("_span"),

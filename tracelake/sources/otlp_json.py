@@ -88,7 +88,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                                       {"mode": "PERMISSIVE"}).alias("_req"))
     present = [F.col("_req")[f].isNotNull().cast("int") for f in SIGNAL_FIELDS.values()]
     kinds = present[0] + present[1] + present[2]
-    signal = F.when(kinds != 1, F.lit(None))
+    # the JSON reader ignores text after the first value; such lines are bad
+    whole = F.rtrim(F.col("value")).endswith("}")
+    signal = F.when((kinds != 1) | ~whole, F.lit(None))
     for name, field in SIGNAL_FIELDS.items():
         signal = signal.when(F.col("_req")[field].isNotNull(), F.lit(name))
     return parsed.select(

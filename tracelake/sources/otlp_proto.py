@@ -1,0 +1,246 @@
+"""Binary OTLP export requests (protobuf) landed as files.
+
+The message types are declared here from the public OTLP protocol
+definitions (only the fields the stores use), and decoded with the
+``protobuf`` runtime. Files are listed by Spark's ``binaryFile`` source and
+decoded inside tasks with ``mapInArrow``, one request per file, into the
+same envelope layout as decoded requests, so the flatten and validation
+steps are shared with every other ingest path.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+import sys
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The decoder runs in Python workers: ship this module's code with the task
+# rather than requiring the package to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PACKAGE = "otlp"
+
+# Field tables: message -> [(name, number, type, label, message type)].
+# Types: "string", "bytes", "bool", "int64", "sfixed64", "fixed64", "fixed32",
+# "uint32", "int32", "double", "enum", or "message" with the type name.
+_R, _O = "repeated", "optional"
+MESSAGES = {
+    "AnyValue": [("string_value", 1, "string", _O, None), ("bool_value", 2, "bool", _O, None),
+                 ("int_value", 3, "int64", _O, None), ("double_value", 4, "double", _O, None),
+                 ("array_value", 5, "message", _O, "ArrayValue"),
+                 ("kvlist_value", 6, "message", _O, "KeyValueList"),
+                 ("bytes_value", 7, "bytes", _O, None)],
+    "ArrayValue": [("values", 1, "message", _R, "AnyValue")],
+    "KeyValueList": [("values", 1, "message", _R, "KeyValue")],
+    "KeyValue": [("key", 1, "string", _O, None), ("value", 2, "message", _O, "AnyValue")],
+    "InstrumentationScope": [("name", 1, "string", _O, None), ("version", 2, "string", _O, None),
+                             ("attributes", 3, "message", _R, "KeyValue"),
+                             ("dropped_attributes_count", 4, "uint32", _O, None)],
+    "Resource": [("attributes", 1, "message", _R, "KeyValue"),
+                 ("dropped_attributes_count", 2, "uint32", _O, None)],
+    # traces
+    "ExportTraceServiceRequest": [("resource_spans", 1, "message", _R, "ResourceSpans")],
+    "ResourceSpans": [("resource", 1, "message", _O, "Resource"),
+                      ("scope_spans", 2, "message", _R, "ScopeSpans"),
+                      ("schema_url", 3, "string", _O, None)],
+    "ScopeSpans": [("scope", 1, "message", _O, "InstrumentationScope"),
+                   ("spans", 2, "message", _R, "Span"), ("schema_url", 3, "string", _O, None)],
+    "Span": [("trace_id", 1, "bytes", _O, None), ("span_id", 2, "bytes", _O, None),
+             ("trace_state", 3, "string", _O, None), ("parent_span_id", 4, "bytes", _O, None),
+             ("name", 5, "string", _O, None), ("kind", 6, "int32", _O, None),
+             ("start_time_unix_nano", 7, "fixed64", _O, None),
+             ("end_time_unix_nano", 8, "fixed64", _O, None),
+             ("attributes", 9, "message", _R, "KeyValue"),
+             ("events", 11, "message", _R, "Event"), ("links", 13, "message", _R, "Link"),
+             ("status", 15, "message", _O, "Status")],
+    "Event": [("time_unix_nano", 1, "fixed64", _O, None), ("name", 2, "string", _O, None),
+              ("attributes", 3, "message", _R, "KeyValue")],
+    "Link": [("trace_id", 1, "bytes", _O, None), ("span_id", 2, "bytes", _O, None),
+             ("trace_state", 3, "string", _O, None),
+             ("attributes", 4, "message", _R, "KeyValue")],
+    "Status": [("message", 2, "string", _O, None), ("code", 3, "int32", _O, None)],
+    # logs
+    "ExportLogsServiceRequest": [("resource_logs", 1, "message", _R, "ResourceLogs")],
+    "ResourceLogs": [("resource", 1, "message", _O, "Resource"),
+                     ("scope_logs", 2, "message", _R, "ScopeLogs"),
+                     ("schema_url", 3, "string", _O, None)],
+    "ScopeLogs": [("scope", 1, "message", _O, "InstrumentationScope"),
+                  ("log_records", 2, "message", _R, "LogRecord"),
+                  ("schema_url", 3, "string", _O, None)],
+    "LogRecord": [("time_unix_nano", 1, "fixed64", _O, None),
+                  ("severity_number", 2, "int32", _O, None),
+                  ("severity_text", 3, "string", _O, None),
+                  ("body", 5, "message", _O, "AnyValue"),
+                  ("attributes", 6, "message", _R, "KeyValue"),
+                  ("dropped_attributes_count", 7, "uint32", _O, None),
+                  ("flags", 8, "fixed32", _O, None), ("trace_id", 9, "bytes", _O, None),
+                  ("span_id", 10, "bytes", _O, None),
+                  ("observed_time_unix_nano", 11, "fixed64", _O, None)],
+    # metrics
+    "ExportMetricsServiceRequest": [("resource_metrics", 1, "message", _R, "ResourceMetrics")],
+    "ResourceMetrics": [("resource", 1, "message", _O, "Resource"),
+                        ("scope_metrics", 2, "message", _R, "ScopeMetrics"),
+                        ("schema_url", 3, "string", _O, None)],
+    "ScopeMetrics": [("scope", 1, "message", _O, "InstrumentationScope"),
+                     ("metrics", 2, "message", _R, "Metric"),
+                     ("schema_url", 3, "string", _O, None)],
+    "Metric": [("name", 1, "string", _O, None), ("description", 2, "string", _O, None),
+               ("unit", 3, "string", _O, None), ("gauge", 5, "message", _O, "Gauge"),
+               ("sum", 7, "message", _O, "Sum"), ("histogram", 9, "message", _O, "Histogram"),
+               ("exponential_histogram", 10, "message", _O, "ExponentialHistogram"),
+               ("summary", 11, "message", _O, "Summary")],
+    "Gauge": [("data_points", 1, "message", _R, "NumberDataPoint")],
+    "Sum": [("data_points", 1, "message", _R, "NumberDataPoint"),
+            ("aggregation_temporality", 2, "int32", _O, None),
+            ("is_monotonic", 3, "bool", _O, None)],
+    "Histogram": [("data_points", 1, "message", _R, "HistogramDataPoint"),
+                  ("aggregation_temporality", 2, "int32", _O, None)],
+    "ExponentialHistogram": [("data_points", 1, "message", _R, "ExponentialHistogramDataPoint"),
+                             ("aggregation_temporality", 2, "int32", _O, None)],
+    "Summary": [("data_points", 1, "message", _R, "SummaryDataPoint")],
+    "NumberDataPoint": [("attributes", 7, "message", _R, "KeyValue"),
+                        ("start_time_unix_nano", 2, "fixed64", _O, None),
+                        ("time_unix_nano", 3, "fixed64", _O, None),
+                        ("as_double", 4, "double", _O, None), ("as_int", 6, "sfixed64", _O, None),
+                        ("flags", 8, "uint32", _O, None)],
+    "HistogramDataPoint": [("attributes", 9, "message", _R, "KeyValue"),
+                           ("start_time_unix_nano", 2, "fixed64", _O, None),
+                           ("time_unix_nano", 3, "fixed64", _O, None),
+                           ("count", 4, "fixed64", _O, None), ("sum", 5, "double", _O, None),
+                           ("bucket_counts", 6, "fixed64", _R, None),
+                           ("explicit_bounds", 7, "double", _R, None),
+                           ("flags", 10, "uint32", _O, None), ("min", 11, "double", _O, None),
+                           ("max", 12, "double", _O, None)],
+    "ExponentialHistogramDataPoint": [("attributes", 1, "message", _R, "KeyValue"),
+                                      ("start_time_unix_nano", 2, "fixed64", _O, None),
+                                      ("time_unix_nano", 3, "fixed64", _O, None),
+                                      ("count", 4, "fixed64", _O, None),
+                                      ("sum", 5, "double", _O, None)],
+    "SummaryDataPoint": [("attributes", 7, "message", _R, "KeyValue"),
+                         ("start_time_unix_nano", 2, "fixed64", _O, None),
+                         ("time_unix_nano", 3, "fixed64", _O, None),
+                         ("count", 4, "fixed64", _O, None), ("sum", 5, "double", _O, None)],
+}
+# Fields declared with explicit presence (proto3 ``optional`` or oneof members).
+PRESENCE = {"AnyValue": {"string_value", "bool_value", "int_value", "double_value",
+                         "array_value", "kvlist_value", "bytes_value"},
+            "NumberDataPoint": {"as_double", "as_int"},
+            "HistogramDataPoint": {"sum", "min", "max"},
+            "ExponentialHistogramDataPoint": {"sum"}}
+REQUESTS = {"traces": "ExportTraceServiceRequest", "logs": "ExportLogsServiceRequest",
+            "metrics": "ExportMetricsServiceRequest"}
+ENVELOPE_FIELD = {"traces": "resourceSpans", "logs": "resourceLogs",
+                  "metrics": "resourceMetrics"}
+
+
+_CLASSES: dict = {}
+
+
+def message_classes() -> dict:
+    """Message classes built from :data:`MESSAGES` (once per process)."""
+    if _CLASSES:
+        return _CLASSES
+    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+    fdp = descriptor_pb2.FileDescriptorProto(name="tracelake_otlp.proto", package=PACKAGE,
+                                             syntax="proto3")
+    kinds = descriptor_pb2.FieldDescriptorProto
+    type_of = {"string": kinds.TYPE_STRING, "bytes": kinds.TYPE_BYTES, "bool": kinds.TYPE_BOOL,
+               "int64": kinds.TYPE_INT64, "sfixed64": kinds.TYPE_SFIXED64,
+               "fixed64": kinds.TYPE_FIXED64, "fixed32": kinds.TYPE_FIXED32,
+               "uint32": kinds.TYPE_UINT32, "int32": kinds.TYPE_INT32,
+               "double": kinds.TYPE_DOUBLE, "message": kinds.TYPE_MESSAGE}
+    for name, fields in MESSAGES.items():
+        msg = fdp.message_type.add(name=name)
+        present = PRESENCE.get(name, set())
+        for fname, number, ftype, label, mtype in fields:
+            f = msg.field.add(name=fname, number=number, type=type_of[ftype],
+                              label=kinds.LABEL_REPEATED if label == _R
+                              else kinds.LABEL_OPTIONAL)
+            if mtype:
+                f.type_name = f".{PACKAGE}.{mtype}"
+            if fname in present and ftype != "message":
+                f.proto3_optional = True
+                oneof = msg.oneof_decl.add(name=f"_{fname}")
+                f.oneof_index = len(msg.oneof_decl) - 1
+                del oneof
+    pool = descriptor_pool.DescriptorPool()
+    pool.Add(fdp)
+    _CLASSES.update({name: message_factory.GetMessageClass(
+        pool.FindMessageTypeByName(f"{PACKAGE}.{name}")) for name in MESSAGES})
+    return _CLASSES
+
+
+def _camel(name: str) -> str:
+    head, *rest = name.split("_")
+    return head + "".join(p[:1].upper() + p[1:] for p in rest)
+
+
+def _to_json_text(msg) -> str:
+    from google.protobuf import json_format
+    return json.dumps(json_format.MessageToDict(msg), separators=(",", ":"), ensure_ascii=False)
+
+
+def to_envelope(msg):
+    """A decoded message as nested Python values in the envelope layout
+    (camelCase names; arrays and key/value lists inside AnyValue as JSON)."""
+    kind = type(msg).DESCRIPTOR.name
+    out = {}
+    for fname, _, ftype, label, mtype in MESSAGES[kind]:
+        key = _camel(fname)
+        if kind == "AnyValue" and fname in ("array_value", "kvlist_value"):
+            out[key] = _to_json_text(getattr(msg, fname)) if msg.HasField(fname) else None
+            continue
+        value = getattr(msg, fname)
+        if label == _R:
+            out[key] = [to_envelope(v) for v in value] if ftype == "message" else list(value)
+        elif ftype == "message":
+            out[key] = to_envelope(value) if msg.HasField(fname) else None
+        elif fname in PRESENCE.get(kind, set()):
+            out[key] = value if msg.HasField(fname) else None
+        else:
+            out[key] = value
+    if kind == "Status" and out.get("code") is None:
+        out["code"] = 0
+    return out
+
+
+def request_id_of(path: str) -> int:
+    """A stable 63-bit id for a landed file."""
+    return int.from_bytes(hashlib.blake2b(path.encode(), digest_size=8).digest(), "big") >> 1
+
+
+def read_otlp_proto(spark: SparkSession, path: str, signal: str,
+                    schema_like: DataFrame) -> DataFrame:
+    """Decode every landed binary request of one signal under ``path``.
+
+    ``schema_like`` gives the envelope schema (a decoded export table). Each
+    file holds one request; ``request_id`` is a stable hash of the file path
+    and ``received_at`` the file's modification time.
+    """
+    field = ENVELOPE_FIELD[signal]
+    schema = schema_like.select(F.lit(0).cast("long").alias("request_id"),
+                                F.current_timestamp().alias("received_at"),
+                                F.lit("file").alias("transport"), field).schema
+    request_type = REQUESTS[signal]
+    files = (spark.read.format("binaryFile").load(path)
+             .select("path", "modificationTime", "content"))
+
+    def decode(batches):
+        import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
+        arrow_schema = to_arrow_schema(schema)
+        cls = message_classes()[request_type]
+        for batch in batches:
+            rows = []
+            for rec in batch.to_pylist():
+                top = to_envelope(cls.FromString(rec["content"]))
+                rows.append({"request_id": request_id_of(rec["path"]),
+                             "received_at": rec["modificationTime"], "transport": "file",
+                             field: next(iter(top.values()))})
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+
+    return files.mapInArrow(decode, schema)

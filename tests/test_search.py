@@ -84,7 +84,10 @@ def test_span_search_rules(spark):
     got = [(r.trace_id, r.span_id) for r in search.search_spans(spans).collect()]
     assert got == [("a", "1"), ("a", "9"), ("b", "2")]
     assert [r.span_id for r in search.search_spans(spans, min_duration=6).collect()] == ["9"]
-    assert [r.span_id for r in search.search_spans(spans, span_name="café").collect()] == []
+    # a composed accent does not match the stored decomposed one
+    assert [r.span_id for r in search.search_spans(spans, span_name="caf\u00e9").collect()] == []
+    assert [r.span_id for r in search.search_spans(spans, span_name="cafe\u0301")
+            .collect()] == ["1"]
     assert [r.span_id for r in search.search_spans(spans, status_code="error").collect()] == ["9"]
     with pytest.raises(ValueError):
         search.search_spans(spans, status_code="bad")

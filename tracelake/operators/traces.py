@@ -10,8 +10,6 @@ all tasks instead of landing in one.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -201,51 +199,51 @@ def dedupe_spans(spans: DataFrame) -> DataFrame:
     return spans.dropDuplicates(["trace_id", "span_id"])
 
 
-def trace_tree_depth(spans: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def trace_tree_depth(spans: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Depth of every span in its trace tree by pointer doubling.
 
     Each round joins every span's current ancestor pointer with that
     ancestor's own pointer, doubling the distance covered, so a chain of
     depth d needs about log2(d) rounds of one (trace_id, span_id) join each.
-    Spans still unresolved after enough rounds to cross the largest trace
-    lie on a cycle and get NULL depth. Each round's state is checkpointed to
-    the shared folder to keep the plan short.
+    A pointer that has travelled further than its trace has spans is on a
+    cycle: it gets NULL depth and is no longer followed, so the loop ends as
+    soon as every other span has reached its top. Each round's state is
+    checkpointed to the shared folder to keep the plan short.
     """
     nodes = (spans.select("trace_id", "span_id", "parent_span_id")
              .dropDuplicates(["trace_id", "span_id"]))
+    sizes = nodes.groupBy("trace_id").agg(F.count(F.lit(1)).alias("_size"))
     ids = nodes.select(F.col("trace_id").alias("_t"), F.col("span_id").alias("_p"))
     # step 0: one hop to the stored parent, or stay put at a top span
     state = (nodes.join(ids, (F.col("trace_id") == F.col("_t"))
                         & (F.col("parent_span_id") == F.col("_p")), "left")
-             .select("trace_id", "span_id", "parent_span_id",
+             .join(sizes, "trace_id")
+             .select("trace_id", "span_id", "parent_span_id", "_size",
                      F.coalesce(F.col("_p"), F.col("span_id")).alias("up"),
                      F.when(F.col("_p").isNotNull(), 1).otherwise(0).alias("dist"))
              .checkpoint())
-    if max_rounds is None:
-        biggest = nodes.groupBy("trace_id").count().agg(F.max("count")).first()[0] or 1
-        max_rounds = int(math.ceil(math.log2(biggest + 1))) + 1
-
-    def hop_of(df: DataFrame) -> DataFrame:
-        return df.select(F.col("trace_id").alias("_t"), F.col("span_id").alias("_s"),
-                         F.col("up").alias("_up2"), F.col("dist").alias("_d2"),
-                         F.col("parent_span_id").alias("_top_parent"))
 
     def follow(df: DataFrame) -> DataFrame:
-        hop = hop_of(df)
+        hop = df.select(F.col("trace_id").alias("_t"), F.col("span_id").alias("_s"),
+                        F.col("up").alias("_up2"), F.col("dist").alias("_d2"),
+                        F.col("parent_span_id").alias("_top_parent"))
         return df.join(hop, (F.col("trace_id") == F.col("_t")) & (F.col("up") == F.col("_s")),
                        "left")
 
+    on_cycle = F.col("dist") > F.col("_size")
     for _ in range(max_rounds):
         joined = follow(state)
-        if joined.where(F.col("_d2") > 0).limit(1).count() == 0:
+        moving = (F.col("_d2") > 0) & ~on_cycle
+        if joined.where(moving).limit(1).count() == 0:
             break
-        state = (joined.select("trace_id", "span_id", "parent_span_id",
-                               F.coalesce("_up2", "up").alias("up"),
-                               (F.col("dist") + F.coalesce("_d2", F.lit(0))).alias("dist"))
+        state = (joined.select("trace_id", "span_id", "parent_span_id", "_size",
+                               F.when(moving, F.col("_up2")).otherwise(F.col("up")).alias("up"),
+                               F.when(moving, F.col("dist") + F.col("_d2"))
+                               .otherwise(F.col("dist")).alias("dist"))
                  .checkpoint())
     # a span is resolved when its pointer reached a span with no stored parent
     final = follow(state)
-    resolved = F.col("_d2") == 0
+    resolved = (F.col("_d2") == 0) & ~on_cycle
     return final.select(
         "trace_id", "span_id",
         F.when(resolved, F.col("dist")).cast("int").alias("depth"),

@@ -75,3 +75,29 @@ def upsert_resource_attributes(logs: DataFrame, values: dict[str, str]) -> DataF
                                    F.create_map().cast("map<string,string>")),
                         lambda k, v: ~k.isin(keys))
     return logs.withColumn("resource_attributes", F.map_concat(kept, fixed))
+
+
+# OTLP severity number ranges -> level names, used when the text is empty.
+SEVERITY_RANGES = [(1, 4, "TRACE"), (5, 8, "DEBUG"), (9, 12, "INFO"), (13, 16, "WARN"),
+                   (17, 20, "ERROR"), (21, 24, "FATAL")]
+
+
+def normalised_severity():
+    """Severity text with case and surrounding spaces folded and WARNING as
+    WARN; an empty text is named from the severity number's range."""
+    text = F.upper(F.trim(F.col("severity_text")))
+    text = F.when(text == "WARNING", F.lit("WARN")).otherwise(text)
+    by_number = F.lit("UNSPECIFIED")
+    for lo, hi, name in reversed(SEVERITY_RANGES):
+        by_number = F.when(F.col("severity_number").between(lo, hi), F.lit(name)) \
+            .otherwise(by_number)
+    return F.when(F.coalesce(text, F.lit("")) == "", by_number).otherwise(text)
+
+
+def log_volume_hourly(logs: DataFrame) -> DataFrame:
+    """Log records and body bytes per UTC hour, service and normalised
+    severity, to spot noisy services and levels."""
+    return (logs.groupBy(bucket_start("timestamp", "1 hour").alias("timestamp"),
+                         "service_name", normalised_severity().alias("severity"))
+            .agg(F.count(F.lit(1)).alias("log_count"),
+                 F.sum(F.octet_length("body")).cast("long").alias("body_bytes")))

@@ -283,3 +283,31 @@ def approx_span_counts(spans: DataFrame, fraction: float = 0.1, seed: int = 42)
         raise ValueError("fraction must lie in (0, 1]")
     return (sample_rows(spans, fraction, seed).groupBy("service_name")
             .agg((F.count(F.lit(1)) / F.lit(float(fraction))).alias("est_span_count")))
+
+
+def span_self_time(spans: DataFrame) -> DataFrame:
+    """Per service and operation: span count, total duration and self time,
+    the part of each span's duration not covered by its direct children
+    (duration minus the children's summed durations, at least 0).
+
+    Spans are de-duplicated first; children are summed per (trace_id,
+    parent_span_id) with partial aggregation and joined back on
+    (trace_id, span_id), so no trace is gathered in one place.
+    """
+    distinct = dedupe_spans(spans).select("trace_id", "span_id", "parent_span_id",
+                                          "service_name", "span_name", "duration_ns")
+    child_time = (distinct.where(~is_root())
+                  .groupBy("trace_id", F.col("parent_span_id").alias("span_id"))
+                  .agg(F.sum(F.col("duration_ns").cast("decimal(38,0)")).alias("_children")))
+    joined = distinct.join(child_time, ["trace_id", "span_id"], "left")
+    self_ns = F.greatest(F.lit(0), F.col("duration_ns").cast("decimal(38,0)")
+                         - F.coalesce("_children", F.lit(0)))
+    out = joined.groupBy("service_name", "span_name").agg(
+        F.count(F.lit(1)).alias("span_count"),
+        F.sum(F.col("duration_ns").cast("decimal(38,0)")).alias("_total"),
+        F.sum(self_ns).alias("_self"))
+    return out.select("service_name", "span_name", "span_count",
+                      F.col("_total").cast("long").alias("total_duration_ns"),
+                      F.col("_self").cast("long").alias("self_duration_ns"),
+                      F.when(F.col("_total") > 0, (F.col("_self") / F.col("_total"))
+                             .cast("double")).alias("self_share"))

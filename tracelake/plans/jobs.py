@@ -602,3 +602,13 @@ def adhoc_sql(spark, root, query=None, args=None):
         query = adhoc.EXAMPLE_QUERY
         args = {"start": end - WEEK, "min_calls": 1}
     return spark.sql(query, args=args or {})
+
+
+# ------------------------------------------------------- further views
+
+def log_volume_hourly(spark, root):
+    return log_ops.log_volume_hourly(_t(spark, root, "log_records"))
+
+
+def span_self_time(spark, root):
+    return traces.span_self_time(_t(spark, root, "spans"))

@@ -11,15 +11,13 @@ from separate batches merge exactly into the one-shot result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.functions.columns import series_key
 from tracelake.functions.timeutil import bucket_start, time_filter, to_duration, to_utc
 
 ROLLUP_KEYS = ["timestamp", "metric_name", "service_name", "metric_type", "_series"]
-ROLLUP_COLUMNS = ["timestamp", "metric_name", "service_name", "metric_type", "attributes",
-                  "value_avg", "value_min", "value_max", "value_sum", "value_count"]
 AGGREGATIONS = ("avg", "min", "max", "sum", "count")
 TIER_WIDTHS = {"5m": "5 minutes", "1h": "1 hour"}
 
@@ -67,25 +65,20 @@ def merge_rollup_partials(metrics: DataFrame, batch_rows: int = 10000) -> DataFr
     """Rollups of consecutive batches of ``batch_rows`` stored rows (in scan
     order), merged into one row per key; equal to the one-shot rollup.
 
-    The batch number comes from the row's position in the scan, which the
-    zipWithIndex-style ``monotonically_increasing_id`` cannot give densely,
-    so partition row counts are turned into offsets first (one small job).
+    A row's position is its partition's offset (a running sum over per-
+    partition counts, one small row per partition, broadcast) plus its index
+    inside the partition.
     """
-    indexed = metrics.withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_mid", F.monotonically_increasing_id())
-    counts = {r["_pid"]: r["n"] for r in
-              indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = {}, 0
-    for pid in sorted(counts):
-        offsets[pid] = running
-        running += counts[pid]
-    offset_map = F.create_map(*[x for pid, off in offsets.items()
-                                for x in (F.lit(pid), F.lit(off))]) if offsets else None
-    if offset_map is None:
-        return rollup_metrics(metrics)
-    position = (F.element_at(offset_map, F.col("_pid"))
-                + F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    batched = indexed.withColumn("_batch", F.floor(position / F.lit(int(batch_rows))))
+    indexed = (metrics.withColumn("_pid", F.spark_partition_id())
+               .withColumn("_mid", F.monotonically_increasing_id()))
+    counts = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"),
+                                         F.min("_mid").alias("_m0"))
+    offsets = counts.withColumn(
+        "_off", F.coalesce(F.sum("_n").over(
+            Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    position = F.col("_off") + F.col("_mid") - F.col("_m0")
+    batched = (indexed.join(F.broadcast(offsets.select("_pid", "_off", "_m0")), "_pid")
+               .withColumn("_batch", F.floor(position / F.lit(int(batch_rows)))))
     rows = batched.select(bucket_start("timestamp", "5 minutes").alias("timestamp"),
                           "metric_name", "service_name", "metric_type",
                           series_key("attributes").alias("_series"), "value", "_batch")

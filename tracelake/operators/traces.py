@@ -26,9 +26,6 @@ def is_root():
 def is_error():
     return F.col("status_code") == "error"
 
-TRACE_INDEX_COLUMNS = ["trace_id", "min_timestamp", "max_timestamp", "service_names",
-                       "root_service_name", "root_span_name", "duration_ns", "span_count",
-                       "has_errors"]
 
 
 def _root_candidate():

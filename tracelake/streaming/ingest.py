@@ -12,7 +12,7 @@ nothing. The batch jobs are the same queries run with ``availableNow``.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,6 @@ def read_ingested(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 class IngestPaths:
     """Where one ingest job keeps its outputs and its stream checkpoint."""
     root: str
-    stores: dict = field(default_factory=dict)
 
     def store(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -74,7 +73,6 @@ SIGNALS = {
                 schemas.METRICS_DDL, schemas.METRIC_REJECTS_DDL,
                 ("timestamp", "metric_name", "service_name")),
 }
-EXPORT_FIELD = {"traces": "resourceSpans", "logs": "resourceLogs", "metrics": "resourceMetrics"}
 
 
 def _store_signal_batch(exploded: DataFrame, signal: str, paths: IngestPaths,

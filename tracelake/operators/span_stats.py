@@ -96,23 +96,32 @@ def route_rate_1m(spans: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("request_count")))
 
 
-def duration_histogram(spans: DataFrame, bounds=DEFAULT_DURATION_BOUNDS) -> DataFrame:
-    """Cumulative ``le`` buckets of span durations in seconds per service, with
-    sum and count. One pass: a conditional count per bound."""
-    les = sorted(float(b) for b in bounds) + [float("inf")]
-    seconds = F.col("duration_ns") / F.lit(1e9)
-    aggs = [F.count_if(seconds <= F.lit(le)).alias(f"_b{i}") for i, le in enumerate(les[:-1])]
-    per_service = spans.groupBy("service_name").agg(
-        *aggs,
-        (F.sum(F.col("duration_ns").cast("decimal(38,0)")) / F.lit(1e9)).cast("double")
-        .alias("sum_seconds"),
-        F.count(F.lit(1)).alias("count"))
+def cumulative_histogram(df: DataFrame, value: Column, bounds, by: list[str],
+                         sum_of: Column | None = None) -> DataFrame:
+    """Observations as cumulative ``le`` buckets per group, with ``_sum`` (of
+    ``sum_of``, default the value) and ``count``: one row per bound plus
+    ``le = +Inf`` (all observations). One pass of conditional counts,
+    aggregated map-side before the shuffle."""
+    les = sorted(float(b) for b in bounds)
+    aggs = [F.count_if(value <= F.lit(le)).alias(f"_b{i}") for i, le in enumerate(les)]
+    per_group = df.groupBy(*by).agg(
+        *aggs, F.sum(value if sum_of is None else sum_of).alias("_sum"),
+        F.count(value).alias("count"))
     buckets = [F.struct(F.lit(le).alias("le"), F.col(f"_b{i}").alias("bucket_count"))
-               for i, le in enumerate(les[:-1])]
-    buckets.append(F.struct(F.lit(les[-1]).alias("le"), F.col("count").alias("bucket_count")))
-    return (per_service.select("service_name", "sum_seconds", "count",
-                               F.inline(F.array(*buckets)))
-            .select("service_name", "le", "bucket_count", "sum_seconds", "count"))
+               for i, le in enumerate(les)]
+    buckets.append(F.struct(F.lit(float("inf")).alias("le"),
+                            F.col("count").alias("bucket_count")))
+    return per_group.select(*by, "_sum", "count", F.inline(F.array(*buckets)))
+
+
+def duration_histogram(spans: DataFrame, bounds=DEFAULT_DURATION_BOUNDS) -> DataFrame:
+    """Cumulative histogram of span durations in seconds per service, with
+    sum and count (the sum is taken over exact nanoseconds)."""
+    hist = cumulative_histogram(spans, F.col("duration_ns") / F.lit(1e9), bounds,
+                                ["service_name"], F.col("duration_ns").cast("decimal(38,0)"))
+    return hist.select("service_name", "le", "bucket_count",
+                       (F.col("_sum") / F.lit(1e9)).cast("double").alias("sum_seconds"),
+                       "count")
 
 
 SPAN_STATS_KEYS = ["timestamp", "service_name", "span_name", "span_kind"]

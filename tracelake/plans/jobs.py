@@ -512,8 +512,9 @@ def live_metrics_5m(spark, root):
 
 
 def stream_maintain_rollups(spark, root, restarts=1):
-    """Stream the three stores through rollup maintenance (stopping and
-    resuming from the checkpoints), then read the merged five-minute tier."""
+    """Stream the three stores through rollup maintenance, one file per
+    micro-batch, run to the end of the landed data and started again from
+    the checkpoints; then read the merged five-minute tier."""
     out = _out(spark, "rollups")
     streams = {name: table_path(root, name)
                for name in ("metric_points", "spans", "log_records")}
@@ -521,15 +522,15 @@ def stream_maintain_rollups(spark, root, restarts=1):
         queries = [
             rollups.start_metric_rollups(
                 ingest.export_stream(spark, streams["metric_points"], "rows", 1), out,
-                STREAM_TRIGGER),
+                None),
             rollups.start_span_rollups(
-                ingest.export_stream(spark, streams["spans"], "rows", 1), out, STREAM_TRIGGER),
+                ingest.export_stream(spark, streams["spans"], "rows", 1), out, None),
             rollups.start_log_rollups(
                 ingest.export_stream(spark, streams["log_records"], "rows", 1), out,
-                STREAM_TRIGGER),
+                None),
         ]
         for query in queries:
-            _finish(query, STREAM_TRIGGER)
+            _finish(query, None)
     merged = rollups.read_metric_rollup(spark, out, "5m")
     if merged is None:
         return spark.createDataFrame([], schemas.struct_of(schemas.METRICS_ROLLUP_DDL))

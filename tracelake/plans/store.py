@@ -43,7 +43,6 @@ class OwnedStore:
     time_col: str
     granularity: str = "day"
     sort_cols: tuple = ()
-    key_cols: tuple = ()
     written: set = field(default_factory=set)
 
     @property
@@ -61,8 +60,11 @@ class OwnedStore:
             out = out.repartitionByRange(files_per_partition, self.part_col, *self.sort_cols)
         if self.sort_cols:
             out = out.sortWithinPartitions(self.part_col, *self.sort_cols)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("compression", "zstd").partitionBy(self.part_col).parquet(self.path))
+        writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                  .option("compression", "zstd"))
+        if "trace_id" in df.columns:
+            writer = writer.option("parquet.bloom.filter.enabled#trace_id", "true")
+        writer.partitionBy(self.part_col).parquet(self.path)
         self.written.update(list_partitions(self.spark, self.path, self.part_col))
 
     def read(self) -> DataFrame:
@@ -100,7 +102,10 @@ class OwnedStore:
             else rows.repartition(files)
         if self.sort_cols:
             out = out.sortWithinPartitions(*self.sort_cols)
-        out.write.mode("errorifexists").option("compression", "zstd").parquet(staging)
+        writer = out.write.mode("errorifexists").option("compression", "zstd")
+        if "trace_id" in rows.columns:
+            writer = writer.option("parquet.bloom.filter.enabled#trace_id", "true")
+        writer.parquet(staging)
         fs, old = _fs(self.spark, folder)
         jvm = self.spark.sparkContext._jvm
         retired = jvm.org.apache.hadoop.fs.Path(

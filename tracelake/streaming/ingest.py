@@ -40,8 +40,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int, time_col: str | None =
     out = out.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
     if sort_cols:
         out = out.sortWithinPartitions(*parts, *sort_cols)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", "zstd").partitionBy(*parts).parquet(path))
+    writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .option("compression", "zstd"))
+    if "trace_id" in df.columns:
+        # point lookups by trace id skip row groups through a Bloom filter
+        writer = writer.option("parquet.bloom.filter.enabled#trace_id", "true")
+    writer.partitionBy(*parts).parquet(path)
 
 
 def read_ingested(spark: SparkSession, path: str, ddl: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Plain-Python versions of the flattening rules, used as test oracles."""
+"""Plain-Python versions of the flattening rules, to test the Spark code against."""
 
 from __future__ import annotations
 

@@ -1,13 +1,9 @@
 import os
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from tracelake.session import build_session, use_checkpoint_dir_if_unset  # noqa: E402
+from tracelake.session import build_session, use_checkpoint_dir_if_unset
 
 
 def data_dir(sf: str) -> str:

@@ -27,14 +27,17 @@ from tracelake.session import checkpoint_root
 
 
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
-                      probs: dict[str, float], num_partitions: int | None = None
-                      ) -> DataFrame:
+                      probs: dict[str, float], num_partitions: int | None = None,
+                      broadcast_targets: bool = False) -> DataFrame:
     """One row per group with one double column per entry of ``probs``.
 
     NULL values are ignored; a group whose values are all NULL gets no row.
     The sorted values are checkpointed to the session's shared checkpoint
     folder so that partition ids and row positions are stable between the
-    counting pass and the read-back pass.
+    counting pass and the read-back pass. The wanted ranks are two rows per
+    group and probability; with ``broadcast_targets`` (a bounded number of
+    groups) they are broadcast, so the read-back pass filters the sorted
+    values without shuffling them.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -71,7 +74,9 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
                .select(*g, "_i", "_side", "_pos",
                        (F.col("_m0") + F.col("_r") - F.col("_off")).alias("_mid")))
 
-    picked = targets.join(located.select("_mid", "_v"), "_mid")
+    if broadcast_targets:
+        targets = F.broadcast(targets)
+    picked = located.select("_mid", "_v").join(targets, "_mid")
     per_prob = (picked.groupBy(*g, "_i")
                 .agg(F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_lo"),
                      F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_hi"),
@@ -95,7 +100,9 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str],
     return out.drop(*[f"_rk_{i}" for i in range(len(keys))])
 
 
-MAX_GROUP_ROWS = 1_000_000
+# Largest group given to the built-in percentile (its buffer holds every
+# distinct value, boxed); above it, groups are range-partitioned.
+MAX_GROUP_ROWS = 250_000
 MAX_LARGE_GROUPS = 100_000
 
 
@@ -129,5 +136,6 @@ def aggregate_with_percentiles(df: DataFrame, group_cols: list[str], value_col:
     small_rows = tagged.where(F.col("_large").isNull()).drop("_large")
     large_rows = tagged.where(F.col("_large")).drop("_large")
     big = join_on_keys(large_rows.groupBy(*g).agg(*aggs),
-                       exact_percentiles(large_rows, g, value_col, probs), g)
+                       exact_percentiles(large_rows, g, value_col, probs,
+                                         broadcast_targets=True), g)
     return builtin(small_rows).unionByName(big)

@@ -96,14 +96,17 @@ def error_traces_with_logs(spans: DataFrame, logs: DataFrame, start, end) -> Dat
     """Traces with error spans in [start, end]: their error span count, root
     service and the number of (error) logs carrying their trace id.
 
-    Each side is aggregated to one row per trace before joining, so the joins
-    are one-to-one and a hot trace costs no more than any other.
+    Roots and logs are first reduced to the failed traces (a semi-join on
+    trace_id, broadcast when the set of failed traces is small) and then
+    aggregated to one row per trace, so the final joins are one-to-one and a
+    hot trace is combined map-side like any other.
     """
     errors = (time_filter(spans, "timestamp", start, end).where(is_error())
               .groupBy("trace_id").agg(F.count(F.lit(1)).alias("error_span_count")))
-    roots = (spans.where(is_root()).groupBy("trace_id")
-             .agg(_root_candidate().alias("root")))
-    log_counts = (logs.where(F.col("trace_id").isNotNull() & (F.col("trace_id") != ""))
+    failed = errors.select("trace_id")
+    roots = (spans.where(is_root()).join(failed, "trace_id", "left_semi")
+             .groupBy("trace_id").agg(_root_candidate().alias("root")))
+    log_counts = (logs.join(failed, "trace_id", "left_semi")
                   .groupBy("trace_id").agg(
                       F.count(F.lit(1)).alias("log_count"),
                       F.count_if(F.col("severity_number") >= 17).alias("error_log_count")))
@@ -176,16 +179,23 @@ def span_events_flat(spans: DataFrame) -> DataFrame:
 
 
 def span_links_flat(spans: DataFrame) -> DataFrame:
-    """One row per span link, flagged when the linked span is stored."""
+    """One row per span link, flagged when the linked span is stored.
+
+    Only the linked ids are looked up: the (usually small) set of distinct
+    link targets is joined with the span ids, so the stored spans are scanned
+    but not shuffled when that set is small enough to broadcast.
+    """
     links = (spans.select("trace_id", "span_id", F.explode("links").alias("l"))
              .select("trace_id", "span_id",
                      F.col("l.trace_id").alias("linked_trace_id"),
                      F.col("l.span_id").alias("linked_span_id"),
                      F.col("l.trace_state").alias("trace_state")))
-    stored = (spans.select(F.col("trace_id").alias("linked_trace_id"),
-                           F.col("span_id").alias("linked_span_id"))
-              .distinct().withColumn("linked_found", F.lit(True)))
-    return (links.join(stored, ["linked_trace_id", "linked_span_id"], "left")
+    targets = links.select("linked_trace_id", "linked_span_id").distinct()
+    found = (spans.select(F.col("trace_id").alias("linked_trace_id"),
+                          F.col("span_id").alias("linked_span_id"))
+             .join(targets, ["linked_trace_id", "linked_span_id"], "left_semi")
+             .distinct().withColumn("linked_found", F.lit(True)))
+    return (links.join(found, ["linked_trace_id", "linked_span_id"], "left")
             .select("trace_id", "span_id", "linked_trace_id", "linked_span_id",
                     "trace_state",
                     F.coalesce("linked_found", F.lit(False)).alias("linked_found")))

@@ -14,7 +14,8 @@ from tracelake.schemas import SPANS_DDL, column_names
 from tracelake.sources import otlp_json
 from tracelake.sources.tables import read_table
 
-INT_FIELDS = {"startTimeUnixNano", "endTimeUnixNano", "timeUnixNano", "intValue"}
+INT_FIELDS = {"startTimeUnixNano", "endTimeUnixNano", "timeUnixNano", "intValue",
+              "observedTimeUnixNano", "asInt", "count", "flags"}
 
 
 def to_decoded(obj):
@@ -27,6 +28,8 @@ def to_decoded(obj):
     for k, v in obj.items():
         if k in INT_FIELDS and v is not None:
             out[k] = int(v)
+        elif k == "bucketCounts" and v is not None:
+            out[k] = [int(x) for x in v]
         elif k == "bytesValue" and v is not None:
             out[k] = base64.b64decode(v)
         elif k in ("arrayValue", "kvlistValue") and v is not None:
@@ -36,7 +39,7 @@ def to_decoded(obj):
     return out
 
 
-def python_requests(path):
+def python_requests(path, field="resourceSpans"):
     requests = []
     for row in pq.read_table(path).to_pylist():
         text = row["value"][:-1] if row["value"].endswith("\r") else row["value"]
@@ -44,11 +47,11 @@ def python_requests(path):
             obj = json.loads(text)
         except ValueError:
             continue
-        if not isinstance(obj, dict) or obj.get("resourceSpans") is None:
+        if not isinstance(obj, dict) or obj.get(field) is None:
             continue
         if sum(obj.get(k) is not None for k in otlp_json.SIGNAL_FIELDS.values()) != 1:
             continue
-        requests.append({"request_id": 0, "resourceSpans": to_decoded(obj["resourceSpans"])})
+        requests.append({"request_id": 0, field: to_decoded(obj[field])})
     return requests
 
 
@@ -90,3 +93,49 @@ def test_export_then_read_back_is_identity(spark):
           if c == "attributes" else F.col(c) for c in cols])
     a, b = multiset_diff(spark_rows(back.select(*cols)), spark_rows(expected))
     assert not a and not b, (a, b)
+
+
+def python_bad_lines(path):
+    counts = {"traces": 0, "logs": 0, "metrics": 0}
+    for row in pq.read_table(path).to_pylist():
+        text = row["value"][:-1] if row["value"].endswith("\r") else row["value"]
+        try:
+            obj = json.loads(text)
+        except ValueError:
+            obj = None
+        good = isinstance(obj, dict) and sum(
+            obj.get(k) is not None for k in otlp_json.SIGNAL_FIELDS.values()) == 1
+        if not good:
+            for signal in counts:
+                if f"/{signal}/" in row["path"]:
+                    counts[signal] += 1
+    return counts
+
+
+def test_json_file_ingest_summary(spark, tmp_dir):
+    from tracelake.sources.tables import table_path
+    from tracelake.streaming import ingest
+    root = data_dir("odd")
+    path = f"{root}/otlp_json_lines.parquet"
+    for _ in range(2):  # the second run resumes from the checkpoint and adds nothing
+        query = ingest.start_json_ingest(
+            ingest.export_stream(spark, table_path(root, "otlp_json_lines"), "lines"),
+            ingest.IngestPaths(tmp_dir))
+        query.awaitTermination()
+    got = {r.signal: (r.stored_rows, r.rejected_rows, r.bad_lines)
+           for r in ingest.json_ingest_summary(spark, tmp_dir).collect()}
+    spans, span_rejects = brute.flatten_spans(python_requests(path, "resourceSpans"))
+    logs, log_rejects = brute.flatten_logs(python_requests(path, "resourceLogs"))
+    points, point_rejects = brute.flatten_metric_points(python_requests(path, "resourceMetrics"))
+    bad = python_bad_lines(path)
+    assert got == {"traces": (len(spans), len(span_rejects), bad["traces"]),
+                   "logs": (len(logs), len(log_rejects), bad["logs"]),
+                   "metrics": (len(points), len(point_rejects), bad["metrics"])}
+
+
+def test_export_job_writes_all_spans(spark):
+    from tracelake.plans import jobs
+    written = jobs.export_otlp_json(spark, data_dir("odd"))
+    counts = [r.spans for r in written.collect()]
+    assert sum(counts) == read_table(spark, data_dir("odd"), "spans").count()
+    assert max(counts) <= 1000

@@ -103,3 +103,47 @@ def test_live_route_rate_bounds(spark):
     on_time, full = on_time_and_full(f"{root}/spans.parquet", key)
     for k, n in got.items():
         assert on_time[k] <= n <= full[k]
+
+
+def test_live_error_rate_and_metric_bounds(spark):
+    root = data_dir("odd")
+    got = {(r.time.replace(tzinfo=None), r.service_name): (r.span_count, r.error_count,
+                                                           r.error_rate)
+           for r in jobs.live_error_rate(spark, root).collect()}
+    on_time, full = on_time_and_full(
+        f"{root}/spans.parquet",
+        lambda r: (r["timestamp"].replace(second=0, microsecond=0, tzinfo=None),
+                   r["service_name"]))
+    for k, (n, errors, rate) in got.items():
+        assert on_time[k] <= n <= full[k]
+        assert rate == pytest.approx(errors / n * 100.0)
+    metrics = {(r.timestamp.replace(tzinfo=None), r.metric_name, r.service_name, r.metric_type,
+                tuple(sorted(r.attributes.items()))): r.value_count
+               for r in jobs.live_metrics_5m(spark, root).collect()}
+
+    def metric_key(r):
+        t = r["timestamp"].replace(tzinfo=None)
+        t = t.replace(minute=t.minute - t.minute % 5, second=0, microsecond=0)
+        return (t, r["metric_name"], r["service_name"], r["metric_type"],
+                tuple(sorted(dict(r["attributes"] or []).items())))
+    on_time, full = on_time_and_full(f"{root}/metric_points.parquet", metric_key)
+    for k, n in metrics.items():
+        assert on_time[k] <= n <= full[k]
+    assert set(on_time) <= set(metrics)
+
+
+def test_compaction_merges_rollup_partials(spark, tmp_dir):
+    from tracelake import schemas
+    from tracelake.plans import compaction
+    from tracelake.plans.store import OwnedStore, list_partitions
+    metrics = read_table(spark, data_dir("odd"), "metric_points")
+    halves = metrics.randomSplit([0.5, 0.5], seed=11)
+    store = OwnedStore(spark, f"{tmp_dir}/metrics_5m", schemas.METRICS_ROLLUP_DDL,
+                       "timestamp", "month", schemas.STORES["metrics_5m"][2])
+    partials = metric_ops.rollup_metrics(halves[0], "5 minutes").unionByName(
+        metric_ops.rollup_metrics(halves[1], "5 minutes"))
+    store.write(partials)
+    month = list_partitions(spark, store.path, "month")[0]
+    compacted = compaction.compact_partition(store, month, files=2,
+                                             merge=metric_ops.merge_rollups)
+    same(compacted, metric_ops.rollup_metrics(metrics, "5 minutes"))

@@ -3,9 +3,9 @@
 Range functions evaluate at ``t = start + i * step`` over the samples in
 ``(t - range, t]``. Instead of a self-join per evaluation time, each sample is
 copied onto the (at most ``range / step``) evaluation times whose window
-holds it, carrying the difference to its predecessor in the series; every
-window statistic is then a plain grouped aggregate with partial aggregation.
-The only ordered pass is one ``lag`` per series.
+holds it; differences between consecutive samples are taken inside each
+(series, evaluation time) window and every window statistic is then a plain
+grouped aggregate.
 """
 
 from __future__ import annotations
@@ -51,29 +51,33 @@ def _samples(metrics: DataFrame, metric_name: str, start, end, range_) -> DataFr
 def _windowed_increase(samples: DataFrame, keys: list[str], start_ns, end_ns, step_ns,
                        range_ns, n_steps) -> DataFrame:
     """Per series ``keys`` and evaluation time: sample count, first/last time,
-    first value and the reset-aware increase inside ``(t - range, t]``."""
-    order = Window.partitionBy(*keys).orderBy("timestamp_ns", "value")
-    with_prev = (samples.withColumn("_prev_ns", F.lag("timestamp_ns").over(order))
-                 .withColumn("_prev_v", F.lag("value").over(order)))
-    delta = F.when(F.col("value") >= F.col("_prev_v"), F.col("value") - F.col("_prev_v")) \
-        .otherwise(F.col("value"))
+    first value and the reset-aware increase inside ``(t - range, t]``.
+
+    Samples are first copied onto the evaluation times whose window holds
+    them; consecutive differences are then taken inside each (series, t)
+    window, whose size is bounded by range / sample interval, so no series
+    is ever ordered as a whole in one task.
+    """
     ts = F.col("timestamp_ns")
     # evaluation indexes i with t_i >= ts and t_i - range < ts
     i_lo = F.greatest(F.lit(0), F.ceil((ts - F.lit(start_ns)) / F.lit(step_ns)).cast("long"))
     i_hi = F.least(F.lit(n_steps),
                    F.floor((ts + F.lit(range_ns - 1) - F.lit(start_ns)) / F.lit(step_ns))
                    .cast("long"))
-    spread = (with_prev.withColumn("_delta", delta)
-              .where(i_lo <= i_hi)
+    spread = (samples.where(i_lo <= i_hi)
               .withColumn("_i", F.explode(F.sequence(i_lo, i_hi)))
               .withColumn("_t", F.lit(start_ns) + F.col("_i") * F.lit(step_ns)))
-    in_window_pair = F.col("_prev_ns") > (F.col("_t") - F.lit(range_ns))
-    return spread.groupBy(*keys, "_t").agg(
+    order = Window.partitionBy(*keys, "_t").orderBy("timestamp_ns", "value")
+    prev = F.lag("value").over(order)
+    delta = F.when(prev.isNull(), F.lit(0.0)) \
+        .when(F.col("value") >= prev, F.col("value") - prev).otherwise(F.col("value"))
+    with_delta = spread.withColumn("_delta", delta)
+    return with_delta.groupBy(*keys, "_t").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("timestamp_ns").alias("_first_ns"),
         F.max("timestamp_ns").alias("_last_ns"),
         F.min_by("value", F.struct("timestamp_ns", "value")).alias("_first_v"),
-        F.sum(F.when(in_window_pair, F.col("_delta")).otherwise(F.lit(0.0))).alias("_inc"),
+        F.sum("_delta").alias("_inc"),
         F.max("explicit_bounds").alias("_bounds") if "explicit_bounds" in samples.columns
         else F.lit(None).alias("_bounds"))
 

@@ -64,17 +64,24 @@ def trace_index(spans: DataFrame) -> DataFrame:
 
 
 def merge_trace_index_partials(partials: DataFrame) -> DataFrame:
-    """Merge partial index rows (with their ``root`` struct) per trace."""
+    """Merge partial index rows (with their ``root`` struct) per trace.
+
+    Service names are merged as a set from exploded rows, so a trace written
+    by many batches never gathers one list per batch.
+    """
     merged = partials.groupBy("trace_id").agg(
         F.min("min_timestamp").alias("min_timestamp"),
         F.max("max_timestamp").alias("max_timestamp"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("service_names"))))
-        .alias("service_names"),
         F.min("root").alias("root"),
         F.max("duration_ns").alias("duration_ns"),
         F.sum("span_count").alias("span_count"),
         F.bool_or("has_errors").alias("has_errors"))
-    return _finish_index(merged)
+    services = (partials.select("trace_id", F.explode("service_names").alias("_svc"))
+                .groupBy("trace_id")
+                .agg(F.array_sort(F.collect_set("_svc")).alias("service_names")))
+    out = merged.join(services, "trace_id", "left").withColumn(
+        "service_names", F.coalesce("service_names", F.array().cast("array<string>")))
+    return _finish_index(out)
 
 
 def merge_trace_index(spans: DataFrame) -> DataFrame:

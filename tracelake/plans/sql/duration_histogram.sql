@@ -1,9 +1,11 @@
 -- Cumulative duration buckets in seconds per service.
-WITH bounds(le) AS (VALUES (0.001::DOUBLE), (0.01), (0.1), (0.5), (1.0), (5.0), (10.0),
-                           ('inf'::DOUBLE))
-SELECT s.service_name, b.le,
-       count(*) FILTER (WHERE s.duration_ns / 1e9 <= b.le) AS bucket_count,
-       sum(s.duration_ns) / 1e9 AS sum_seconds,
+WITH s AS (
+  SELECT service_name, duration_ns,
+         unnest([0.001::DOUBLE, 0.01, 0.1, 0.5, 1.0, 5.0, 10.0, 'inf'::DOUBLE]) AS le
+  FROM spans)
+SELECT service_name, le,
+       count(*) FILTER (WHERE duration_ns / 1e9 <= le) AS bucket_count,
+       sum(duration_ns) / 1e9 AS sum_seconds,
        count(*) AS count
-FROM spans s CROSS JOIN bounds b
-GROUP BY s.service_name, b.le
+FROM s
+GROUP BY service_name, le

@@ -170,22 +170,30 @@ def start_json_ingest(lines: DataFrame, paths: IngestPaths,
 def json_ingest_summary(spark: SparkSession, out_root: str) -> DataFrame:
     """Per signal: rows stored, records rejected and bad lines in its folder."""
     paths = IngestPaths(out_root)
-    bad = read_ingested(spark, paths.store("bad_lines"), "path string, value string")
-    rows = []
+    parts = []
     for signal, (_, store, ddl, reject_ddl, _) in SIGNALS.items():
-        stored = read_ingested(spark, paths.store(store), ddl).agg(
-            F.count(F.lit(1)).alias("n"))
-        rejected = read_ingested(spark, paths.store(f"{store}_rejects"), reject_ddl).agg(
-            F.count(F.lit(1)).alias("n"))
-        lines = bad.where(F.col("path").contains(f"/{signal}/")).agg(
-            F.count(F.lit(1)).alias("n"))
-        rows.append(stored.select(F.lit(signal).alias("signal"), F.col("n").alias("stored_rows"))
-                    .crossJoin(rejected.select(F.col("n").alias("rejected_rows")))
-                    .crossJoin(lines.select(F.col("n").alias("bad_lines"))))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        parts.append(read_ingested(spark, paths.store(store), ddl)
+                     .select(F.lit(signal).alias("signal"), F.lit("stored").alias("kind")))
+        parts.append(read_ingested(spark, paths.store(f"{store}_rejects"), reject_ddl)
+                     .select(F.lit(signal).alias("signal"), F.lit("rejected").alias("kind")))
+    bad = read_ingested(spark, paths.store("bad_lines"), "path string, value string")
+    signal_of = F.lit(None).cast("string")
+    for signal in SIGNALS:
+        signal_of = F.when(F.col("path").contains(f"/{signal}/"), F.lit(signal)) \
+            .otherwise(signal_of)
+    parts.append(bad.select(signal_of.alias("signal"), F.lit("bad").alias("kind"))
+                 .where(F.col("signal").isNotNull()))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    counted = rows.groupBy("signal").agg(
+        F.count_if(F.col("kind") == "stored").alias("stored_rows"),
+        F.count_if(F.col("kind") == "rejected").alias("rejected_rows"),
+        F.count_if(F.col("kind") == "bad").alias("bad_lines"))
+    names = spark.createDataFrame([(s,) for s in SIGNALS], "signal string")
+    return names.join(counted, "signal", "left").select(
+        "signal", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                    for c in ("stored_rows", "rejected_rows", "bad_lines")])
 
 
 def ingest_json_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFrame:

@@ -75,19 +75,18 @@ def any_value_text(v: str | Column) -> Column:
 
 def attributes_to_map(kvs: str | Column) -> Column:
     """A list of {key, value} attributes as a string map; the last repeated key
-    wins and a value with no variant set becomes ''."""
-    entries = F.transform(
-        F.coalesce(col_of(kvs), F.array()),
-        lambda kv: F.struct(kv["key"].alias("key"),
-                            F.coalesce(any_value_text(kv["value"]), F.lit("")).alias("value")))
-    entries = F.filter(entries, lambda e: e["key"].isNotNull())
-    # keep only the last occurrence of each key: reverse, then keep the first
-    reversed_entries = F.reverse(entries)
-    deduped = F.filter(
-        reversed_entries,
-        lambda e, i: F.array_position(F.transform(reversed_entries, lambda x: x["key"]),
-                                      e["key"]) == i + 1)
-    return F.map_from_entries(F.reverse(deduped))
+    wins and a value with no variant set becomes ''.
+
+    Repeats are removed on the raw keys first (an entry is kept when it is the
+    last one with its key), so each kept value is converted to text once.
+    """
+    listed = F.filter(F.coalesce(col_of(kvs), F.array()), lambda kv: kv["key"].isNotNull())
+    keys = F.transform(listed, lambda kv: kv["key"])
+    last = F.filter(listed, lambda kv, i: i == F.size(keys)
+                    - F.array_position(F.reverse(keys), kv["key"]))
+    return F.map_from_entries(F.transform(last, lambda kv: F.struct(
+        kv["key"].alias("key"),
+        F.coalesce(any_value_text(kv["value"]), F.lit("")).alias("value"))))
 
 
 def resource_attr(attrs: str | Column, key: str) -> Column:

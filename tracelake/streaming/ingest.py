@@ -79,6 +79,17 @@ SIGNALS = {
 }
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """Spread a micro-batch over all cores when it arrives in fewer
+    partitions (a few large request files): flattening is CPU-bound per
+    record, and requests are independent, so a round-robin shuffle of the
+    raw requests buys full parallelism for the explode."""
+    parallelism = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() < parallelism:
+        return batch.repartition(parallelism)
+    return batch
+
+
 def _store_signal_batch(exploded: DataFrame, signal: str, paths: IngestPaths,
                         batch_id: int) -> None:
     _, store, ddl, reject_ddl, sort_cols = SIGNALS[signal]
@@ -116,9 +127,11 @@ def start_export_ingest(requests: DataFrame, signal: str, paths: IngestPaths,
                         trigger: dict | None = None) -> StreamingQuery:
     """Continuously flatten, validate and store export requests of one signal."""
     explode = SIGNALS[signal][0]
+    # received requests per micro-batch show up in the query's progress
+    requests = requests.observe(f"received_{signal}", F.count(F.lit(1)).alias("requests"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        exploded = explode(batch).persist()
+        exploded = explode(spread(batch)).persist()
         try:
             if not exploded.isEmpty():
                 _store_signal_batch(exploded, signal, paths, batch_id)
@@ -153,7 +166,7 @@ def start_json_ingest(lines: DataFrame, paths: IngestPaths,
     quarantining bad lines with their path and text."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = otlp_json.parse_lines(batch).persist()
+        parsed = otlp_json.parse_lines(spread(batch)).persist()
         try:
             if parsed.isEmpty():
                 return

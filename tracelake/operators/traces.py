@@ -325,3 +325,45 @@ def span_self_time(spans: DataFrame) -> DataFrame:
                       F.col("_self").cast("long").alias("self_duration_ns"),
                       F.when(F.col("_total") > 0, (F.col("_self") / F.col("_total"))
                              .cast("double")).alias("self_share"))
+
+
+def critical_path(spans: DataFrame) -> DataFrame:
+    """Per trace with a root: the chain of spans that determines when it
+    ends. From the earliest root, each step goes to the direct child that
+    ends last (ties by span id) until a span without children.
+
+    Each span points to its parent only when it is that parent's last-ending
+    child; walking those links upwards with :func:`trace_tree_depth` gives
+    every span's position on its chain, and the spans whose chain tops out at
+    the trace's root form its critical path. No trace is walked in one task.
+    """
+    distinct = dedupe_spans(spans).select("trace_id", "span_id", "parent_span_id",
+                                          "service_name", "span_name", "start_time_ns",
+                                          "end_time_ns", "duration_ns")
+    critical_child = (distinct.where(~is_root())
+                      .groupBy(F.col("trace_id").alias("_trace"),
+                               F.col("parent_span_id").alias("_parent"))
+                      .agg(F.min_by("span_id", F.struct((-F.col("end_time_ns")).alias("e"),
+                                                        F.col("span_id").alias("s")))
+                           .alias("_child")))
+    links = (distinct.join(critical_child,
+                           (F.col("trace_id") == F.col("_trace"))
+                           & (F.col("span_id") == F.col("_child")), "left")
+             .select("trace_id", "span_id",
+                     F.coalesce(F.col("_parent"), F.lit("")).alias("parent_span_id")))
+    positions = trace_tree_depth(links).select("trace_id", "span_id", "depth", "top_id")
+    roots = (distinct.where(is_root()).groupBy("trace_id")
+             .agg(F.min(F.struct("start_time_ns", "span_id", "duration_ns")).alias("_root")))
+    on_path = (positions.join(roots, "trace_id")
+               .where(F.col("top_id") == F.col("_root.span_id"))
+               .join(distinct.select("trace_id", "span_id", "service_name", "span_name"),
+                     ["trace_id", "span_id"]))
+    ordered = F.array_sort(F.collect_list(F.struct("depth", "service_name", "span_name")))
+    return on_path.groupBy("trace_id").agg(
+        F.first(F.col("_root.span_id")).alias("root_span_id"),
+        F.first(F.col("_root.duration_ns")).alias("duration_ns"),
+        F.count(F.lit(1)).alias("path_length"),
+        ordered.alias("_path")).select(
+        "trace_id", "root_span_id", "duration_ns", "path_length",
+        F.transform("_path", lambda p: p["service_name"]).alias("path_services"),
+        F.element_at("_path", -1)["span_name"].alias("leaf_span_name"))

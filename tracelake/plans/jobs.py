@@ -613,3 +613,7 @@ def log_volume_hourly(spark, root):
 
 def span_self_time(spark, root):
     return traces.span_self_time(_t(spark, root, "spans"))
+
+
+def critical_path(spark, root):
+    return traces.critical_path(_t(spark, root, "spans"))

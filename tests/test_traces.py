@@ -133,3 +133,19 @@ def test_service_stats_approx_within_rank_error(spark):
     for r in got:
         assert r.span_count == len(values[r.service_name])
         assert rank_ok(values[r.service_name], 0.95, r.p95_duration_ns)
+
+
+def test_attribute_cardinality_within_sketch_error(spark):
+    spans = read_table(spark, data_dir("sf0.01"), "spans")
+    exact = {}
+    for r in spans.select("service_name", "attributes").collect():
+        for k, v in (r.attributes or {}).items():
+            rows, values = exact.setdefault((r.service_name, k), [0, set()])
+            exact[(r.service_name, k)][0] = rows + 1
+            values.add(v)
+    got = traces.span_attribute_cardinality(spans).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        rows, values = exact[(r.service_name, r.key)]
+        assert r.rows == rows
+        assert abs(r.approx_distinct_values - len(values)) <= max(2, 0.1 * len(values))

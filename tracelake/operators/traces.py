@@ -367,3 +367,15 @@ def critical_path(spans: DataFrame) -> DataFrame:
         "trace_id", "root_span_id", "duration_ns", "path_length",
         F.transform("_path", lambda p: p["service_name"]).alias("path_services"),
         F.element_at("_path", -1)["span_name"].alias("leaf_span_name"))
+
+
+def span_attribute_cardinality(spans: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Per service and span attribute key: rows carrying the key and the
+    approximate number of distinct values (HyperLogLog with relative standard
+    deviation ``rsd``), to find attributes whose values explode storage.
+    The sketch state per group is a few kilobytes whatever the cardinality."""
+    entries = spans.select("service_name", F.explode(F.coalesce(
+        F.col("attributes"), F.create_map().cast("map<string,string>"))).alias("key", "value"))
+    return entries.groupBy("service_name", "key").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct("value", rsd).alias("approx_distinct_values"))

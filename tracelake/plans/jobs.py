@@ -617,3 +617,7 @@ def span_self_time(spark, root):
 
 def critical_path(spark, root):
     return traces.critical_path(_t(spark, root, "spans"))
+
+
+def span_attribute_cardinality(spark, root):
+    return traces.span_attribute_cardinality(_t(spark, root, "spans"))

@@ -246,15 +246,16 @@ def trace_tree_depth(spans: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     on_cycle = F.col("dist") > F.col("_size")
     for _ in range(max_rounds):
-        joined = follow(state)
+        # one join per round: the new pointers and whether any of them moved
         moving = (F.col("_d2") > 0) & ~on_cycle
-        if joined.where(moving).limit(1).count() == 0:
+        state = (follow(state).select(
+            "trace_id", "span_id", "parent_span_id", "_size",
+            F.when(moving, F.col("_up2")).otherwise(F.col("up")).alias("up"),
+            F.when(moving, F.col("dist") + F.col("_d2")).otherwise(F.col("dist")).alias("dist"),
+            moving.alias("_moved"))
+            .checkpoint())
+        if state.where(F.col("_moved")).limit(1).count() == 0:
             break
-        state = (joined.select("trace_id", "span_id", "parent_span_id", "_size",
-                               F.when(moving, F.col("_up2")).otherwise(F.col("up")).alias("up"),
-                               F.when(moving, F.col("dist") + F.col("_d2"))
-                               .otherwise(F.col("dist")).alias("dist"))
-                 .checkpoint())
     # a span is resolved when its pointer reached a span with no stored parent
     final = follow(state)
     resolved = (F.col("_d2") == 0) & ~on_cycle

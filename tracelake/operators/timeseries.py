@@ -20,6 +20,9 @@ from tracelake.functions.timeutil import (bucket_start, duration_micros, time_fi
                                           to_utc)
 
 SERIES = ["metric_name", "service_name", "metric_type", "_series"]
+# the remaining stored columns, so that only whole repeated rows count once
+_ROW_IDENTITY = ["service_namespace", "service_instance_id", "deployment_environment",
+                 "instrumentation_scope_name", "instrumentation_scope_version", "_resource"]
 
 
 def _ns(value) -> int:
@@ -42,10 +45,12 @@ def _samples(metrics: DataFrame, metric_name: str, start, end, range_) -> DataFr
     """Points of the metric that can fall into any window, exact repeats once."""
     lo = to_utc(start) - dt.timedelta(microseconds=duration_micros(range_))
     rows = time_filter(metrics, "timestamp", lo, end) \
-        .where(F.col("metric_name") == F.lit(metric_name))
+        .where(F.col("metric_name") == F.lit(metric_name)) \
+        .withColumn("_resource", series_key("resource_attributes"))
     return rows.select("metric_name", "service_name", "metric_type",
                        series_key("attributes").alias("_series"), "timestamp_ns", "value",
-                       "bucket_counts", "explicit_bounds")
+                       "bucket_counts", "explicit_bounds", *_ROW_IDENTITY)
+
 
 
 def _windowed_increase(samples: DataFrame, keys: list[str], start_ns, end_ns, step_ns,
@@ -109,7 +114,7 @@ def _keyed_counter_rate(metrics, metric_name, start, end, step, range_) -> DataF
     grid = _eval_grid(start, end, step, range_)
     samples = _samples(metrics, metric_name, start, end, range_) \
         .drop("bucket_counts", "explicit_bounds") \
-        .dropDuplicates(SERIES + ["timestamp_ns", "value"])
+        .dropDuplicates(SERIES + ["timestamp_ns", "value"] + _ROW_IDENTITY)
     stats = _windowed_increase(samples, SERIES, *grid)
     return (stats.where(F.col("_last_ns") > F.col("_first_ns"))
             .select(F.timestamp_micros(F.expr("cast(_t div 1000 as bigint)")).alias("ts"),
@@ -164,7 +169,7 @@ def latency_quantile_over_rate(metrics: DataFrame, metric_name: str, q: float, s
     grid = _eval_grid(start, end, step, range_)
     points = _samples(metrics, metric_name, start, end, range_) \
         .dropDuplicates(SERIES + ["timestamp_ns", "value", "bucket_counts",
-                                  "explicit_bounds"])
+                                  "explicit_bounds"] + _ROW_IDENTITY)
     per_bucket = (points.select(*SERIES, "timestamp_ns", "explicit_bounds",
                                 F.posexplode("bucket_counts").alias("_b", "value"))
                   .withColumn("value", F.col("value").cast("double")))

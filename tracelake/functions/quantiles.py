@@ -104,6 +104,8 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str],
 # distinct value, boxed); above it, groups are range-partitioned.
 MAX_GROUP_ROWS = 250_000
 MAX_LARGE_GROUPS = 100_000
+# Rows per task when oversized groups are range-partitioned.
+ROWS_PER_RANGE_PARTITION = 2_000_000
 
 
 def aggregate_with_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
@@ -113,7 +115,7 @@ def aggregate_with_percentiles(df: DataFrame, group_cols: list[str], value_col:
     per entry of ``probs``, safe for groups of any size (see module notes)."""
     g = list(group_cols)
     sizes = df.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.where(F.col("_n") > max_group_rows).select(*g) \
+    large = sizes.where(F.col("_n") > max_group_rows) \
         .limit(MAX_LARGE_GROUPS + 1).collect()
 
     def builtin(rows: DataFrame) -> DataFrame:
@@ -129,13 +131,17 @@ def aggregate_with_percentiles(df: DataFrame, group_cols: list[str], value_col:
         base = df.groupBy(*g).agg(*aggs)
         return join_on_keys(base, exact_percentiles(df, g, value_col, probs), g)
     spark = df.sparkSession
-    keys = F.broadcast(spark.createDataFrame(large, schema=df.select(*g).schema)
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    large_rows_total = sum(row["_n"] for row in large)
+    parts = max(default, -(-large_rows_total // ROWS_PER_RANGE_PARTITION))
+    keys = F.broadcast(spark.createDataFrame([tuple(row[c] for c in g) for row in large],
+                                             schema=df.select(*g).schema)
                        .withColumn("_large", F.lit(True)))
     cond = [df[k].eqNullSafe(keys[k]) for k in g]
     tagged = df.join(keys, cond, "left").drop(*[keys[k] for k in g])
     small_rows = tagged.where(F.col("_large").isNull()).drop("_large")
     large_rows = tagged.where(F.col("_large")).drop("_large")
     big = join_on_keys(large_rows.groupBy(*g).agg(*aggs),
-                       exact_percentiles(large_rows, g, value_col, probs,
+                       exact_percentiles(large_rows, g, value_col, probs, parts,
                                          broadcast_targets=True), g)
     return builtin(small_rows).unionByName(big)

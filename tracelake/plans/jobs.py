@@ -35,7 +35,14 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def latest_time(df: DataFrame, column: str = "timestamp") -> dt.datetime:
-    """Newest value of a time column (the instant a dashboard is evaluated at)."""
+    """Newest value of a time column (the instant a dashboard is evaluated at).
+
+    On a date-partitioned store only the newest partition is read for it.
+    """
+    if "date" in df.columns:
+        newest = df.agg(F.max("date")).first()[0]
+        if newest is not None:
+            df = df.where(F.col("date") == F.lit(newest))
     value = df.agg(F.max(column)).first()[0]
     if value is None:
         return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)

@@ -184,7 +184,6 @@ def split_invalid_logs(exports: DataFrame, ids: str = "bytes") -> DataFrame:
 # --------------------------------------------------------------- metrics
 
 
-
 def _empty(dtype: str) -> Column:
     return F.array().cast(dtype)
 

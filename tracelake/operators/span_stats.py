@@ -16,7 +16,6 @@ from tracelake.functions.quantiles import aggregate_with_percentiles
 from tracelake.functions.timeutil import bucket_start, time_filter, to_duration, to_utc
 
 
-
 def is_error():
     return F.col("status_code") == "error"
 DEFAULT_DURATION_BOUNDS = (0.001, 0.01, 0.1, 0.5, 1.0, 5.0, 10.0)

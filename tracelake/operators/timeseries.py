@@ -52,7 +52,6 @@ def _samples(metrics: DataFrame, metric_name: str, start, end, range_) -> DataFr
                        "bucket_counts", "explicit_bounds", *_ROW_IDENTITY)
 
 
-
 def _windowed_increase(samples: DataFrame, keys: list[str], start_ns, end_ns, step_ns,
                        range_ns, n_steps) -> DataFrame:
     """Per series ``keys`` and evaluation time: sample count, first/last time,

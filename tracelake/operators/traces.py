@@ -17,7 +17,6 @@ from tracelake.functions.quantiles import aggregate_with_percentiles
 from tracelake.functions.timeutil import bucket_start, time_filter
 
 
-
 def is_root():
     """Roots have an empty or NULL parent id."""
     return F.col("parent_span_id").isNull() | (F.col("parent_span_id") == "")
@@ -27,7 +26,6 @@ def is_error():
     return F.col("status_code") == "error"
 
 
-
 def _root_candidate():
     """The earliest root span (by start ns, then span id) of a group."""
     return F.min(F.when(is_root(), F.struct(

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from compare import multiset_diff, spark_rows
 from conftest import data_dir
 from tracelake.operators import flatten
-from tracelake.schemas import LOGS_DDL
+from tracelake.schemas import LOGS_DDL, SPANS_DDL
 from tracelake.sources import log_files
 from tracelake.sources.tables import read_table, table_path
 from tracelake.streaming import ingest
@@ -77,3 +77,19 @@ def test_log_files_match_python(spark):
         want = [tuple(norm(v) for v in row) for row in py_log_rows(f"{root}/app_log_lines.parquet")]
         a, b = multiset_diff(spark_rows(got), want)
         assert not a and not b, (sf, a, b)
+
+
+def test_stream_resumes_across_landing_waves(spark, tmp_dir):
+    exports = read_table(spark, data_dir("odd"), "trace_exports")
+    first, second = exports.randomSplit([0.5, 0.5], seed=5)
+    landing = f"{tmp_dir}/landing"
+    out = f"{tmp_dir}/out"
+    paths = ingest.IngestPaths(out)
+    for wave, part in enumerate((first, second)):
+        part.repartition(2).write.mode("append").parquet(landing)
+        query = ingest.start_export_ingest(
+            ingest.export_stream(spark, landing, "traces", max_files_per_trigger=1),
+            "traces", paths)
+        query.awaitTermination()
+    stored = ingest.read_ingested(spark, paths.store("spans"), SPANS_DDL)
+    same(stored, flatten.flatten_traces(exports))

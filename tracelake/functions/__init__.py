@@ -1 +1 @@
-
+"""Column expressions, time helpers and percentile aggregation."""

@@ -1 +1 @@
-
+"""DataFrame operators: flattening, search, statistics, rollups, time series."""

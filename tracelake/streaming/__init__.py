@@ -1 +1 @@
-
+"""Checkpointed streaming ingest, live windows and rollup maintenance."""

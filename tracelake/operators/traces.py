@@ -10,7 +10,7 @@ all tasks instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.functions.quantiles import aggregate_with_percentiles
@@ -326,10 +326,10 @@ def span_self_time(spans: DataFrame) -> DataFrame:
                              .cast("double")).alias("self_share"))
 
 
-def critical_path(spans: DataFrame) -> DataFrame:
-    """Per trace with a root: the chain of spans that determines when it
-    ends. From the earliest root, each step goes to the direct child that
-    ends last (ties by span id) until a span without children.
+def critical_path_spans(spans: DataFrame) -> DataFrame:
+    """The spans on each trace's critical path with their position (0 for
+    the root): from the earliest root, each step goes to the direct child
+    that ends last (ties by span id) until a span without children.
 
     Each span points to its parent only when it is that parent's last-ending
     child; walking those links upwards with :func:`trace_tree_depth` gives
@@ -353,14 +353,24 @@ def critical_path(spans: DataFrame) -> DataFrame:
     positions = trace_tree_depth(links).select("trace_id", "span_id", "depth", "top_id")
     roots = (distinct.where(is_root()).groupBy("trace_id")
              .agg(F.min(F.struct("start_time_ns", "span_id", "duration_ns")).alias("_root")))
-    on_path = (positions.join(roots, "trace_id")
-               .where(F.col("top_id") == F.col("_root.span_id"))
-               .join(distinct.select("trace_id", "span_id", "service_name", "span_name"),
-                     ["trace_id", "span_id"]))
-    ordered = F.array_sort(F.collect_list(F.struct("depth", "service_name", "span_name")))
+    return (positions.join(roots, "trace_id")
+            .where(F.col("top_id") == F.col("_root.span_id"))
+            .join(distinct.select("trace_id", "span_id", "service_name", "span_name",
+                                  "duration_ns"), ["trace_id", "span_id"])
+            .select("trace_id", "span_id", F.col("depth").alias("position"), "service_name",
+                    "span_name", "duration_ns", F.col("_root.span_id").alias("root_span_id"),
+                    F.col("_root.duration_ns").alias("root_duration_ns")))
+
+
+def critical_path(spans: DataFrame) -> DataFrame:
+    """Per trace with a root: the chain of spans that determines when it
+    ends (see :func:`critical_path_spans`), its length, the services along
+    it in order and the operation at its end."""
+    on_path = critical_path_spans(spans)
+    ordered = F.array_sort(F.collect_list(F.struct("position", "service_name", "span_name")))
     return on_path.groupBy("trace_id").agg(
-        F.first(F.col("_root.span_id")).alias("root_span_id"),
-        F.first(F.col("_root.duration_ns")).alias("duration_ns"),
+        F.first("root_span_id").alias("root_span_id"),
+        F.first("root_duration_ns").alias("duration_ns"),
         F.count(F.lit(1)).alias("path_length"),
         ordered.alias("_path")).select(
         "trace_id", "root_span_id", "duration_ns", "path_length",
@@ -368,6 +378,26 @@ def critical_path(spans: DataFrame) -> DataFrame:
         F.element_at("_path", -1)["span_name"].alias("leaf_span_name"))
 
 
+def slow_trace_breakdown(spans: DataFrame, start, end, k: int = 20) -> DataFrame:
+    """For the k slowest traces started in [start, end] (as
+    :func:`slowest_traces` ranks them), the time each service spends on the
+    critical path: each path span's duration minus that of the next span on
+    the path (at least 0), summed per service, with its share of the root's
+    duration. The slowest traces are a bounded key list; the path of each is
+    ordered inside its own small window."""
+    slow = slowest_traces(spans, start, end, k).select("trace_id")
+    on_path = critical_path_spans(spans.join(slow, "trace_id", "left_semi"))
+    nxt = F.lead("duration_ns").over(Window.partitionBy("trace_id").orderBy("position"))
+    own = F.greatest(F.lit(0), F.col("duration_ns") - F.coalesce(nxt, F.lit(0)))
+    per_span = on_path.withColumn("_own", own)
+    return (per_span.groupBy("trace_id", "service_name").agg(
+        F.sum("_own").cast("long").alias("critical_self_ns"),
+        F.first("root_duration_ns").alias("_root_ns"))
+        .select("trace_id", "service_name", "critical_self_ns",
+                F.when(F.col("_root_ns") > 0, F.col("critical_self_ns") / F.col("_root_ns"))
+                .alias("share")))
+
+
 def span_attribute_cardinality(spans: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per service and span attribute key: rows carrying the key and the
     approximate number of distinct values (HyperLogLog with relative standard

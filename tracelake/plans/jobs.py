@@ -628,3 +628,9 @@ def critical_path(spark, root):
 
 def span_attribute_cardinality(spark, root):
     return traces.span_attribute_cardinality(_t(spark, root, "spans"))
+
+
+def slow_trace_breakdown(spark, root, k=20):
+    spans = _t(spark, root, "spans")
+    end = latest_time(spans)
+    return traces.slow_trace_breakdown(spans, end - WEEK, end, k)

@@ -88,7 +88,7 @@ def test_stream_resumes_across_landing_waves(spark, tmp_dir):
     for wave, part in enumerate((first, second)):
         part.repartition(2).write.mode("append").parquet(landing)
         query = ingest.start_export_ingest(
-            ingest.export_stream(spark, landing, "traces", max_files_per_trigger=1),
+            ingest.file_stream(spark, landing, max_files_per_trigger=1),
             "traces", paths)
         query.awaitTermination()
     stored = ingest.read_ingested(spark, paths.store("spans"), SPANS_DDL)

@@ -119,7 +119,7 @@ def test_json_file_ingest_summary(spark, tmp_dir):
     path = f"{root}/otlp_json_lines.parquet"
     for _ in range(2):  # the second run resumes from the checkpoint and adds nothing
         query = ingest.start_json_ingest(
-            ingest.export_stream(spark, table_path(root, "otlp_json_lines"), "lines"),
+            ingest.file_stream(spark, table_path(root, "otlp_json_lines")),
             ingest.IngestPaths(tmp_dir))
         query.awaitTermination()
     got = {r.signal: (r.stored_rows, r.rejected_rows, r.bad_lines)

@@ -49,7 +49,7 @@ def test_streamed_rollups_equal_batch(spark, tmp_dir):
         for start, table in ((rollups.start_metric_rollups, "metric_points"),
                              (rollups.start_span_rollups, "spans"),
                              (rollups.start_log_rollups, "log_records")):
-            start(ingest.export_stream(spark, table_path(root, table), "rows"),
+            start(ingest.file_stream(spark, table_path(root, table)),
                   tmp_dir).awaitTermination()
     metrics = read_table(spark, root, "metric_points")
     spans = read_table(spark, root, "spans")

@@ -404,7 +404,7 @@ def _ingest(spark, root, table, signal, restarts: int = 0, trigger=None,
     source = table_path(root, table)
     for _ in range(restarts + 1):
         query = ingest.start_export_ingest(
-            ingest.export_stream(spark, source, signal, max_files_per_trigger), signal,
+            ingest.file_stream(spark, source, max_files_per_trigger), signal,
             ingest.IngestPaths(out), trigger)
         _finish(query, trigger)
     _, store, ddl, _, _ = ingest.SIGNALS[signal]
@@ -449,7 +449,7 @@ def stream_ingest_metrics(spark, root, restarts=1):
 
 
 def _json_lines_stream(spark, root):
-    return ingest.export_stream(spark, table_path(root, "otlp_json_lines"), "lines")
+    return ingest.file_stream(spark, table_path(root, "otlp_json_lines"))
 
 
 def ingest_otlp_json_files(spark, root):
@@ -477,7 +477,7 @@ def _log_files(spark, root, json_fields, restarts, trigger):
     out = _out(spark, "ingest-log-files")
     for _ in range(restarts + 1):
         query = ingest.start_log_file_ingest(
-            ingest.export_stream(spark, table_path(root, "app_log_lines"), "lines"),
+            ingest.file_stream(spark, table_path(root, "app_log_lines")),
             ingest.IngestPaths(out), json_fields, trigger)
         _finish(query, trigger)
     return ingest.read_log_file_rows(spark, out).select(*log_files.RESULT_COLUMNS)
@@ -495,7 +495,7 @@ def stream_ingest_log_files(spark, root, restarts=1):
 
 def _live(spark, root, table, op, delay="10 minutes"):
     out = _out(spark, f"live-{op}")
-    stream = ingest.export_stream(spark, table_path(root, table), "rows")
+    stream = ingest.file_stream(spark, table_path(root, table))
     query = live.start_live(stream, op, f"{out}/windows", f"{out}/_checkpoint", delay)
     _finish(query, None)
     schema = live.LIVE[op][0](stream, delay).schema
@@ -528,12 +528,12 @@ def stream_maintain_rollups(spark, root, restarts=1):
     for _ in range(restarts + 1):
         queries = [
             rollups.start_metric_rollups(
-                ingest.export_stream(spark, streams["metric_points"], "rows", 1), out,
+                ingest.file_stream(spark, streams["metric_points"], 1), out,
                 None),
             rollups.start_span_rollups(
-                ingest.export_stream(spark, streams["spans"], "rows", 1), out, None),
+                ingest.file_stream(spark, streams["spans"], 1), out, None),
             rollups.start_log_rollups(
-                ingest.export_stream(spark, streams["log_records"], "rows", 1), out,
+                ingest.file_stream(spark, streams["log_records"], 1), out,
                 None),
         ]
         for query in queries:

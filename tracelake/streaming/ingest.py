@@ -108,9 +108,9 @@ def _run(query_df: DataFrame, process, checkpoint: str, trigger: dict | None,
     return writer.start()
 
 
-def export_stream(spark: SparkSession, source_path: str, signal: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Export request files (decoded, Parquet) of one signal as a stream."""
+def file_stream(spark: SparkSession, source_path: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files landing under ``source_path`` (or one file) as a stream."""
     schema = spark.read.parquet(source_path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -146,8 +146,8 @@ def ingest_exports(spark: SparkSession, source_path: str, signal: str, out_root:
     """Store every export request under ``source_path`` not yet ingested
     (resumable through the checkpoint in ``out_root``); returns the store."""
     paths = IngestPaths(out_root)
-    query = start_export_ingest(export_stream(spark, source_path, signal,
-                                              max_files_per_trigger), signal, paths)
+    query = start_export_ingest(file_stream(spark, source_path, max_files_per_trigger),
+                                signal, paths)
     query.awaitTermination()
     _, store, ddl, _, _ = SIGNALS[signal]
     return read_ingested(spark, paths.store(store), ddl)

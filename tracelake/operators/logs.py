@@ -101,3 +101,24 @@ def log_volume_hourly(logs: DataFrame) -> DataFrame:
                          "service_name", normalised_severity().alias("severity"))
             .agg(F.count(F.lit(1)).alias("log_count"),
                  F.sum(F.octet_length("body")).cast("long").alias("body_bytes")))
+
+
+# Masks applied, in this order, to the first line of a body to form its
+# template: quoted values, hexadecimal ids of 8 or more digits, then numbers.
+TEMPLATE_MASKS = [(r'"[^"]*"', '"<s>"'), (r"'[^']*'", "'<s>'"),
+                  (r"\b[0-9a-fA-F]{8,}\b", "<id>"), (r"[0-9]+(\.[0-9]+)?", "<n>")]
+
+
+def body_template(body="body"):
+    """The first line of a log body with variable parts masked."""
+    text = F.split(F.col(body) if isinstance(body, str) else body, "\n", 2)[0]
+    for pattern, replacement in TEMPLATE_MASKS:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
+def log_pattern_counts(logs: DataFrame) -> DataFrame:
+    """Log records per service and body template, with the smallest body of
+    each as an example, to find the noisiest messages."""
+    return (logs.groupBy("service_name", body_template().alias("template"))
+            .agg(F.count(F.lit(1)).alias("log_count"), F.min("body").alias("example")))

@@ -634,3 +634,7 @@ def slow_trace_breakdown(spark, root, k=20):
     spans = _t(spark, root, "spans")
     end = latest_time(spans)
     return traces.slow_trace_breakdown(spans, end - WEEK, end, k)
+
+
+def log_pattern_counts(spark, root):
+    return log_ops.log_pattern_counts(_t(spark, root, "log_records"))

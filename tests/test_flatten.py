@@ -66,3 +66,24 @@ def test_received_counts_add_up(spark):
         brute.rows_of(f"{root}/metric_exports.parquet"))
     assert sum(v[0] for k, v in counts.items() if k[0] == "metrics") == \
         len(points) + len(point_rejects)
+
+
+@pytest.mark.parametrize("sf", SCALES)
+def test_received_counts_equal_record_level_counts(spark, sf):
+    from pyspark.sql import functions as F
+    root = data_dir(sf)
+    exports = {n: read_table(spark, root, n)
+               for n in ("trace_exports", "log_exports", "metric_exports")}
+    got = flatten.received_counts(exports["trace_exports"], exports["log_exports"],
+                                  exports["metric_exports"])
+    parts = [(flatten.exploded_spans(exports["trace_exports"]), "traces"),
+             (flatten.exploded_logs(exports["log_exports"]), "logs"),
+             (flatten.exploded_metric_points(exports["metric_exports"]), "metrics")]
+    want = None
+    for df, signal in parts:
+        c = df.groupBy("service_name").agg(
+            F.count(F.lit(1)).alias("received"),
+            F.count_if(F.col("reason").isNull()).alias("stored")) \
+            .select(F.lit(signal).alias("signal"), "service_name", "received", "stored")
+        want = c if want is None else want.unionByName(c)
+    check(got, spark_rows(want))

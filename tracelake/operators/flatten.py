@@ -64,9 +64,9 @@ def _explode_records(exports: DataFrame, resource_field: str, scope_field: str,
 
 # ---------------------------------------------------------------- traces
 
-def span_reject_reason() -> Column:
+def span_reject_reason(x: Column | None = None) -> Column:
     """First broken rule of a span, NULL when it can be stored."""
-    x = F.col("_x")
+    x = F.col("_x") if x is None else x
     kind = F.coalesce(x["kind"].try_cast("int"), F.lit(0))
     code = F.coalesce(x["status"]["code"].try_cast("int"), F.lit(0))
     start, end = _long(x["startTimeUnixNano"]), _long(x["endTimeUnixNano"])
@@ -128,8 +128,9 @@ def split_invalid_spans(exports: DataFrame, ids: str = "bytes") -> DataFrame:
 
 # ------------------------------------------------------------------ logs
 
-def log_reject_reason() -> Column:
-    x = F.col("_x")
+def log_reject_reason(x: Column | None = None) -> Column:
+    """First broken rule of a log record, NULL when it can be stored."""
+    x = F.col("_x") if x is None else x
     t = _long(x["timeUnixNano"])
     sev = x["severityNumber"].try_cast("int")
     return (F.when(t.isNull() | (t <= 0), F.lit("bad_time"))
@@ -275,16 +276,58 @@ def split_invalid_metrics(exports: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- counts
 
+def _per_scope(exports: DataFrame, resource_field: str, scope_field: str) -> DataFrame:
+    """(service_name, scope) rows: the resource's service name is computed
+    once per resource, records stay unexploded inside the scope."""
+    res = exports.select(F.explode(resource_field).alias("_r"))
+    return res.select(
+        resource_attr(attributes_to_map(F.col("_r.resource.attributes")), "service.name")
+        .alias("service_name"),
+        F.explode(F.col("_r")[scope_field]).alias("_s"))
+
+
 def received_counts(trace_exports: DataFrame, log_exports: DataFrame,
                     metric_exports: DataFrame) -> DataFrame:
-    """Records received per signal and service, and how many are storable."""
-    parts = [(exploded_spans(trace_exports), "traces"), (exploded_logs(log_exports), "logs"),
-             (exploded_metric_points(metric_exports), "metrics")]
-    out = None
-    for df, signal in parts:
-        counted = df.groupBy("service_name").agg(
-            F.count(F.lit(1)).alias("received"),
-            F.count_if(F.col("reason").isNull()).alias("stored")) \
-            .select(F.lit(signal).alias("signal"), "service_name", "received", "stored")
-        out = counted if out is None else out.unionByName(counted)
-    return out
+    """Records received per signal and service, and how many are storable.
+
+    Records are counted with array sizes and filters inside each scope, so
+    no per-record rows are built."""
+    def counted(df, signal, received, stored):
+        return (df.groupBy("service_name")
+                .agg(F.sum(received).cast("long").alias("received"),
+                     F.sum(stored).cast("long").alias("stored"))
+                .select(F.lit(signal).alias("signal"), "service_name", "received", "stored"))
+
+    spans = F.coalesce(F.col("_s.spans"), F.array())
+    traces = counted(_per_scope(trace_exports, "resourceSpans", "scopeSpans"), "traces",
+                     F.size(spans), F.size(F.filter(spans, lambda x: span_reject_reason(x)
+                                                    .isNull())))
+    records = F.coalesce(F.col("_s.logRecords"), F.array())
+    logs = counted(_per_scope(log_exports, "resourceLogs", "scopeLogs"), "logs",
+                   F.size(records), F.size(F.filter(records, lambda x: log_reject_reason(x)
+                                                    .isNull())))
+    scopes = _per_scope(metric_exports, "resourceMetrics", "scopeMetrics")
+    metrics = scopes.select("service_name", F.explode(
+        F.coalesce(F.col("_s.metrics"), F.array())).alias("_m"))
+    fields = set(metrics.select("_m.*").columns)
+    kinds = [k for k in ("gauge", "sum", "histogram", "summary") if k in fields]
+
+    def points(kind):
+        return F.coalesce(F.col("_m")[kind]["dataPoints"], F.array())
+
+    def timed(kind):
+        return F.size(F.filter(points(kind), lambda p: _long(p["timeUnixNano"]) > 0))
+
+    all_kinds = kinds + (["exponentialHistogram"] if "exponentialHistogram" in fields else [])
+    total = F.lit(0)
+    for kind in all_kinds:
+        total = total + F.size(points(kind))
+    present = F.lit(False)
+    for kind in all_kinds:
+        present = present | F.col("_m")[kind].isNotNull()
+    storable = F.lit(0)
+    for kind in kinds:
+        storable = storable + timed(kind)
+    metric_counts = counted(metrics, "metrics",
+                            F.when(present, total).otherwise(F.lit(1)), storable)
+    return traces.unionByName(logs).unionByName(metric_counts)

@@ -216,3 +216,14 @@ def query_metrics_grouped(metrics: DataFrame, metric_name: str, start_time, end_
              "sum": F.sum("value"), "count": F.count("value")}[agg]
     return (rows.groupBy(bucket_start("timestamp", step).alias("ts"), label.alias("label"))
             .agg(value.cast("double").alias("value")).orderBy("ts", "label"))
+
+
+def metric_series_cardinality(metrics: DataFrame) -> DataFrame:
+    """Distinct series (attribute sets) and points per metric, service and
+    UTC day. Series are de-duplicated by a first group-by and counted by a
+    second, so no group ever holds a set of series in memory."""
+    series = (metrics.groupBy(F.to_date("timestamp").alias("date"), "metric_name",
+                              "service_name", series_key("attributes").alias("_series"))
+              .agg(F.count(F.lit(1)).alias("_points")))
+    return series.groupBy("date", "metric_name", "service_name").agg(
+        F.count(F.lit(1)).alias("series"), F.sum("_points").alias("points"))

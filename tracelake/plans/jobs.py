@@ -638,3 +638,7 @@ def slow_trace_breakdown(spark, root, k=20):
 
 def log_pattern_counts(spark, root):
     return log_ops.log_pattern_counts(_t(spark, root, "log_records"))
+
+
+def metric_series_cardinality(spark, root):
+    return metric_ops.metric_series_cardinality(_t(spark, root, "metric_points"))

@@ -569,6 +569,10 @@ def _owned_stores(spark, root) -> dict:
                        schemas.METRICS_ROLLUP_DDL, "timestamp", "month"),
         "log_errors_1h": (log_ops.log_errors_hourly(logs), schemas.LOG_ERRORS_DDL,
                           "timestamp", "month"),
+        "span_stats_1h": (span_stats.span_stats_hourly(spans), schemas.SPAN_STATS_DDL,
+                          "timestamp", "month"),
+        "service_dependencies_1h": (traces.service_dependencies_hourly(spans),
+                                    schemas.DEPENDENCIES_DDL, "timestamp", "month"),
     }
     stores = {}
     for name, (df, ddl, time_col, granularity) in layout.items():

@@ -352,9 +352,13 @@ def critical_path_spans(spans: DataFrame) -> DataFrame:
                      F.coalesce(F.col("_parent"), F.lit("")).alias("parent_span_id")))
     positions = trace_tree_depth(links).select("trace_id", "span_id", "depth", "top_id")
     roots = (distinct.where(is_root()).groupBy("trace_id")
-             .agg(F.min(F.struct("start_time_ns", "span_id", "duration_ns")).alias("_root")))
-    return (positions.join(roots, "trace_id")
-            .where(F.col("top_id") == F.col("_root.span_id"))
+             .agg(F.min(F.struct("start_time_ns", "span_id", "duration_ns")).alias("_root"))
+             .select(F.col("trace_id").alias("_rt"), F.col("_root.span_id").alias("_rs"),
+                     "_root"))
+    # joined on (trace, chain top): spans off the critical path are mostly
+    # their own tops, so even a very large trace spreads over many keys
+    return (positions.join(roots, (F.col("trace_id") == F.col("_rt"))
+                           & (F.col("top_id") == F.col("_rs")))
             .join(distinct.select("trace_id", "span_id", "service_name", "span_name",
                                   "duration_ns"), ["trace_id", "span_id"])
             .select("trace_id", "span_id", F.col("depth").alias("position"), "service_name",

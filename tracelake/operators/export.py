@@ -117,3 +117,77 @@ def write_otlp_json(spark: SparkSession, spans: DataFrame, path: str,
         lambda r: F.transform(r["scopeSpans"], lambda s: F.size(s["spans"])))),
         F.lit(0), lambda a, x: a + x)
     return written.select("path", per_line.cast("long").alias("spans"))
+
+
+def _chunked_lines(rows: DataFrame, record: str, resource_field: str, scope_field: str,
+                   records_field: str, max_records: int) -> DataFrame:
+    """Group (resource, scope, record struct) rows into export request lines
+    of at most ``max_records`` records, numbered per input partition."""
+    keyed = (rows.withColumn("_pid", F.spark_partition_id())
+             .withColumn("_mid", F.monotonically_increasing_id()))
+    cell = Window.partitionBy("_res", "_scope", "_version", "_pid").orderBy("_mid")
+    chunked = keyed.withColumn("_chunk",
+                               F.floor((F.row_number().over(cell) - 1) / max_records))
+    lines = chunked.groupBy("_res", "_scope", "_version", "_pid", "_chunk").agg(
+        F.collect_list(record).alias("_records"))
+    request = F.struct(F.array(F.struct(
+        F.struct(_attrs(F.map_from_entries("_res")).alias("attributes")).alias("resource"),
+        F.array(F.struct(
+            F.struct(F.col("_scope").alias("name"), F.col("_version").alias("version"))
+            .alias("scope"),
+            F.col("_records").alias(records_field))).alias(scope_field))).alias(resource_field))
+    return lines.select(F.to_json(request).alias("value"),
+                        F.size("_records").cast("long").alias("records"))
+
+
+def _group_columns():
+    return [series_key(export_resource()).alias("_res"),
+            F.col("instrumentation_scope_name").alias("_scope"),
+            F.col("instrumentation_scope_version").alias("_version")]
+
+
+def export_log_lines(logs: DataFrame, max_records: int = 1000) -> DataFrame:
+    """Stored log rows as OTLP/JSON export lines (bodies as stringValue)."""
+    record = F.struct(
+        F.col("timestamp_ns").cast("string").alias("timeUnixNano"),
+        F.col("observed_timestamp_ns").cast("string").alias("observedTimeUnixNano"),
+        F.col("severity_number").alias("severityNumber"),
+        F.col("severity_text").alias("severityText"),
+        F.struct(F.col("body").alias("stringValue")).alias("body"),
+        _attrs(F.col("attributes")).alias("attributes"),
+        F.col("trace_flags").cast("string").alias("flags"),
+        F.col("trace_id").alias("traceId"), F.col("span_id").alias("spanId"))
+    return _chunked_lines(logs.select(*_group_columns(), record.alias("_record")), "_record",
+                          "resourceLogs", "scopeLogs", "logRecords", max_records)
+
+
+def export_metric_lines(metrics: DataFrame, max_records: int = 1000) -> DataFrame:
+    """Stored metric points as OTLP/JSON export lines, one metric per point:
+    gauges as gauge, counters as monotonic sums, histograms with their
+    buckets, summaries with their sum."""
+    point = F.struct(
+        _attrs(F.col("attributes")).alias("attributes"),
+        F.col("timestamp_ns").cast("string").alias("timeUnixNano"),
+        F.col("value").alias("asDouble"))
+    hist_point = F.struct(
+        _attrs(F.col("attributes")).alias("attributes"),
+        F.col("timestamp_ns").cast("string").alias("timeUnixNano"),
+        F.col("value").alias("sum"),
+        F.transform("bucket_counts", lambda c: c.cast("string")).alias("bucketCounts"),
+        F.col("explicit_bounds").alias("explicitBounds"))
+    kind = F.col("metric_type")
+    metric = F.struct(
+        F.col("metric_name").alias("name"),
+        F.when(kind == "gauge", F.struct(F.array(point).alias("dataPoints"))).alias("gauge"),
+        F.when(kind == "counter", F.struct(F.array(point).alias("dataPoints"),
+                                           F.lit(2).alias("aggregationTemporality"),
+                                           F.lit(True).alias("isMonotonic"))).alias("sum"),
+        F.when(kind == "histogram", F.struct(F.array(hist_point).alias("dataPoints"),
+                                             F.lit(2).alias("aggregationTemporality")))
+        .alias("histogram"),
+        F.when(kind == "summary", F.struct(F.array(F.struct(
+            _attrs(F.col("attributes")).alias("attributes"),
+            F.col("timestamp_ns").cast("string").alias("timeUnixNano"),
+            F.col("value").alias("sum"))).alias("dataPoints"))).alias("summary"))
+    return _chunked_lines(metrics.select(*_group_columns(), metric.alias("_record")), "_record",
+                          "resourceMetrics", "scopeMetrics", "metrics", max_records)

@@ -43,3 +43,14 @@ def test_streaming_ingest_jobs_equal_batch(spark):
     same(jobs.stream_ingest_log_files(spark, root),
          log_files.log_rows(read_table(spark, root, "app_log_lines"))
          .select(*log_files.RESULT_COLUMNS))
+
+
+def test_compacting_a_rollup_month_merges_partials(spark):
+    from tracelake.operators import metrics as metric_ops
+    root = data_dir("odd")
+    got = jobs.compact_partition(spark, root, table="metrics_5m")
+    metrics = read_table(spark, root, "metric_points")
+    months = {r.timestamp.strftime("%Y-%m") for r in got.select("timestamp").collect()}
+    want = metric_ops.rollup_metrics(metrics, "5 minutes").where(
+        F.date_format("timestamp", "yyyy-MM").isin(sorted(months)))
+    same(got, want)

@@ -596,8 +596,24 @@ def apply_retention(spark, root, now=None, ttls=None):
     return stores["spans"].read()
 
 
-def compact_partition(spark, root, date=None, files=4):
-    """Write the spans as many small files per day, then compact one day."""
+def compact_partition(spark, root, date=None, files=4, table="spans"):
+    """Write a table as many small files (for a rollup: partial rows from two
+    separate batches), then compact one partition: a day of spans, or a
+    month of a metric rollup with its partials merged into one row per key."""
+    if table in ("metrics_5m", "metrics_1h"):
+        metrics = _t(spark, root, "metric_points")
+        width = "5 minutes" if table == "metrics_5m" else "1 hour"
+        batches = metrics.randomSplit([0.5, 0.5], seed=17)
+        partials = metric_ops.rollup_metrics(batches[0], width).unionByName(
+            metric_ops.rollup_metrics(batches[1], width))
+        store = OwnedStore(spark, _out(spark, "compact") + f"/{table}",
+                           schemas.METRICS_ROLLUP_DDL, "timestamp", "month",
+                           schemas.STORES[table][2])
+        store.write(partials.repartition(16))
+        month = date or max(store.written)
+        return compaction.compact_partition(store, month, files, metric_ops.merge_rollups)
+    if table != "spans":
+        raise ValueError("table must be spans, metrics_5m or metrics_1h")
     spans = _t(spark, root, "spans")
     store = OwnedStore(spark, _out(spark, "compact") + "/spans", schemas.SPANS_DDL,
                        "timestamp", "day", schemas.STORES["spans"][2])

@@ -8,7 +8,7 @@ the values rather than buffering a whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.functions.columns import map_get_or_empty
@@ -185,3 +185,29 @@ def merge_span_stats_sketches(partials: DataFrame) -> DataFrame:
 def span_stats_hourly_sketch(spans: DataFrame) -> DataFrame:
     """Hourly span statistics with sketch percentiles (state kept mergeable)."""
     return merge_span_stats_sketches(span_stats_sketch_partials(spans)).drop("duration_sketch")
+
+
+def error_burst_windows(spans: DataFrame, threshold_pct: float = 5.0,
+                        min_minutes: int = 2) -> DataFrame:
+    """Per service, runs of consecutive UTC minutes whose error share is above
+    ``threshold_pct`` and that last at least ``min_minutes``: incidents
+    rather than single spikes. Spans are first reduced to one row per service
+    and minute (partial aggregation); the run numbering then orders only
+    those minute rows per service."""
+    minutes = (spans.groupBy("service_name",
+                             F.floor(F.unix_micros("timestamp") / 60_000_000).alias("_minute"))
+               .agg(F.count(F.lit(1)).alias("spans"), F.count_if(is_error()).alias("errors"))
+               .where(F.col("errors") * 100.0 > F.col("spans") * F.lit(float(threshold_pct))))
+    order = Window.partitionBy("service_name").orderBy("_minute")
+    runs = minutes.withColumn("_run", F.col("_minute") - F.row_number().over(order))
+    bursts = runs.groupBy("service_name", "_run").agg(
+        F.min("_minute").alias("_first"), F.max("_minute").alias("_last"),
+        F.count(F.lit(1)).alias("minutes"), F.sum("spans").alias("spans"),
+        F.sum("errors").alias("errors"))
+    return (bursts.where(F.col("minutes") >= min_minutes)
+            .select("service_name",
+                    F.timestamp_micros((F.col("_first") * 60_000_000).cast("long")).alias("start"),
+                    F.timestamp_micros(((F.col("_last") + 1) * 60_000_000).cast("long"))
+                    .alias("end"),
+                    "minutes", "spans", "errors",
+                    (F.col("errors") / F.col("spans") * 100.0).alias("error_pct")))

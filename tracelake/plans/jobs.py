@@ -662,3 +662,7 @@ def log_pattern_counts(spark, root):
 
 def metric_series_cardinality(spark, root):
     return metric_ops.metric_series_cardinality(_t(spark, root, "metric_points"))
+
+
+def error_burst_windows(spark, root, threshold_pct=5.0, min_minutes=2):
+    return span_stats.error_burst_windows(_t(spark, root, "spans"), threshold_pct, min_minutes)

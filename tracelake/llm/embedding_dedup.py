@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tracelake.llm.graph import components
 from tracelake.llm.p_stable import is_usable, projections, usual_dimension
-from tracelake.llm.runs import group_runs, matrix
+from tracelake.llm.runs import block_pairs, group_runs, matrix
 from tracelake.llm.staging import stored
 
 TABLES = 30
@@ -96,12 +96,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("v").alias("v"))
     hashed = stored(_bucket_keys(distinct, dimension), "vector-keys")
     cells = hashed.select("id", "label", F.posexplode("keys").alias("t", "cell"))
-    shared = (cells.groupBy("label", "t", "cell").count().where("count > 1")
-              .withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int")))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    members = (cells.join(shared, ["label", "t", "cell"]).withColumn("block", block)
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("id", "t", "cell", "block", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi")))
+    shared = cells.groupBy("label", "t", "cell").agg(F.count("*").alias("n")).where("n > 1")
+    members = block_pairs(cells, shared, ["label", "t", "cell"], BLOCK).drop("label")
     found = stored(members.join(hashed, "id").select(*BUCKET, "block", "id", "copies", "v", "keys")
                    .repartition(*BUCKET).sortWithinPartitions(*BUCKET)
                    .mapInArrow(_compare(threshold), "a bigint, b bigint, n bigint"), "vector-links")

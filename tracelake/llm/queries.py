@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import embedding_dedup, licences, packing, toxicity, url_filter, vector_search
+from tracelake.llm import embedding_dedup, licences, near_duplicates, packing, toxicity, url_filter, vector_search
 
 #: (host, path, verdict) of the crawl's URL lists.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -63,3 +63,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of vectors with one label and a cosine of 0.98 or more."""
     return embedding_dedup.near_duplicate_vectors(table(spark, sf_dir, "embeddings"), 0.98)
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles."""
+    return near_duplicates.near_duplicates(table(spark, sf_dir, "documents"), percent=85)

@@ -1,4 +1,4 @@
-"""Read groups of rows from sorted Arrow batches inside a task."""
+"""Deal rows into bounded groups and read them from sorted Arrow batches inside a task."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def group_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -37,3 +39,18 @@ def matrix(column: pa.ChunkedArray | pa.Array, dtype: type = np.float64) -> np.n
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
     flat = np.concatenate([np.asarray(c.flatten()) for c in chunks]).astype(dtype)
     return flat.reshape(len(column), -1)
+
+
+def block_pairs(members: DataFrame, sizes: DataFrame, bucket: list[str], block_rows: int) -> DataFrame:
+    """Deal the rows of each bucket so that every two of them meet in a bounded group.
+
+    ``sizes`` lists the wanted buckets with their row count ``n``. A bucket over
+    ``block_rows`` is split into blocks by the hash of ``id``, and the groups are
+    its pairs of blocks (``lo``, ``hi``); ``block`` tells a row's own.
+    """
+    sizes = sizes.withColumn("blocks", F.ceil(F.col("n") / block_rows).cast("int")).drop("n")
+    return (members.join(sizes, bucket)
+            .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"lo": F.least("block", "other"), "hi": F.greatest("block", "other")})
+            .drop("blocks", "other"))

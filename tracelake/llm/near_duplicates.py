@@ -27,7 +27,7 @@ BASE = 1.001
 RATE = 20.0
 #: A pair is dropped when its registers are e**14 times likelier for a lower similarity than for any that links.
 SURE = 14.0
-BLOCK = 512
+BLOCK = 256
 BUCKET = ["band", "key", "lo", "hi"]
 _MULTIPLIERS = np.random.default_rng(21).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) | np.uint64(1)
 
@@ -100,30 +100,74 @@ def _plausible(similarity: float):
     return keep
 
 
-def _between_components(similarity: float):
-    """Plausible pairs of different components within a bucket, or between two blocks of it."""
+def _undecided(similarity: float):
+    """Rows of a bucket, or of two blocks of it, that may link with one of another component.
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A pair counts in the first band that it shares, so it is not looked at again.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in group_runs(batches, BUCKET):
             block, ids, component = (group[c].to_numpy() for c in ("block", "id", "component"))
             n, regs = group["n"].to_numpy().astype(float), _as_matrix(group["registers"])
             left = np.flatnonzero(block == group["lo"][0].as_py())
             right = np.flatnonzero(block == group["hi"][0].as_py())
-            i, j = np.nonzero((component[left][:, None] != component[right]) & (ids[left][:, None] != ids[right]))
+            i, j = np.nonzero(component[left][:, None] != component[right])
             i, j = left[i], right[j]
+            wanted = np.zeros(len(ids), bool)
             for start in range(0, len(i), 1 << 15):
                 a, b = i[start:start + (1 << 15)], j[start:start + (1 << 15)]
+                same = (regs[a] == regs[b]).reshape(len(a), BANDS, PER_BAND).all(axis=2)
+                first = same.argmax(axis=1) == group["band"][0].as_py()
+                a, b = a[first], b[first]
                 ok = may_link((regs[a] > regs[b]).sum(axis=1), (regs[a] < regs[b]).sum(axis=1), n[a], n[b], similarity)
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])[ok]), pa.array(np.maximum(ids[a], ids[b])[ok])], names=["a", "b"])
-
-    return pairs
-
-
-def _linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+                wanted[a[ok]] = wanted[b[ok]] = True
+            if wanted.any():
+                yield from group.select([*BUCKET, "id", "component"]).filter(pa.array(wanted)).combine_chunks().to_batches()
+
+    return rows
+
+
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of elements that each two sets share."""
+    n = len(sets)
+    owner = np.repeat(np.arange(n), [len(s) for s in sets])
+    _, element, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[element] > 1
+    owner, element = owner[shared], np.unique(element[shared], return_inverse=True)[1]
+    order = np.argsort(element, kind="stable")
+    owner, element = owner[order], element[order]
+    common = np.zeros((n, n), np.float32)
+    for first in range(0, int(element[-1]) + 1 if len(element) else 0, 4096):
+        lo, hi = np.searchsorted(element, [first, first + 4096])
+        has = np.zeros((n, 4096), np.float32)
+        has[owner[lo:hi], element[lo:hi] - first] = 1
+        common += has @ has.T
+    return common
+
+
+def _group_links(percent: int):
+    """Exact links between components within a group, as each row's tie to the smallest row it reaches."""
+
+    def ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in group_runs(batches, BUCKET):
+            ids, component = group["id"].to_numpy(), group["component"].to_numpy()
+            sets = [shingle_set(t.as_py()) for t in group["text"]]
+            sizes, common = np.array([len(s) for s in sets]), _common(sets)
+            linked = (100 * common >= percent * (sizes[:, None] + sizes - common)) & (component[:, None] != component)
+            smallest, before = ids, None
+            while before is None or (smallest != before).any():
+                before = smallest
+                smallest = np.minimum(before, np.where(linked, before, np.iinfo(np.int64).max).min(axis=1))
+            tied = smallest != ids
+            if tied.any():
+                yield pa.RecordBatch.from_arrays([pa.array(smallest[tied]), pa.array(ids[tied])], names=["a", "b"])
+
+    return ties
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose full shingle sets are similar enough."""
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = stored(texts.join(ends, "id"), "candidate-texts")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, first = None, None
@@ -175,19 +219,24 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     right = sketched.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("registers").alias("rb"))
     likely = stored(stars.join(right, "b").join(left, "a").select("a", "b", "na", "nb", "ra", "rb")
                     .mapInArrow(_plausible(similarity), "a bigint, b bigint"), "star-pairs")
-    links = stored(_linked(likely, docs, percent), "star-links")
-
-    groups = components(links)
-    labelled = bands.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    still_open = labelled.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 != c2")
-    members = block_pairs(labelled, still_open.select("band", "key", "n"), ["band", "key"], BLOCK)
-    crossing = stored(members.join(sketched, "id").select(*BUCKET, "block", "id", "component", "n", "registers")
-                      .repartition(*BUCKET).sortWithinPartitions(*BUCKET)
-                      .mapInArrow(_between_components(similarity), "a bigint, b bigint").distinct()
-                      .join(likely, ["a", "b"], "left_anti"), "crossing-pairs")
-    if not crossing.isEmpty():
-        groups = components(links.unionByName(stored(_linked(crossing, docs, percent), "crossing-links")))
-    named = (distinct.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    candidates = bands.join(shared.select("band", "key"), ["band", "key"]).select("id").distinct()
+    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(candidates, "id"), "candidate-texts")
+    links = stored(_linked(likely, texts, percent), "star-links")
+
+    groups = components(links).withColumnRenamed("node", "id")
+    labelled = bands.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    still_open = (labelled.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("component").alias("c1"), F.max("component").alias("c2"))
+                  .where("c1 != c2").select("band", "key", "n"))
+    members = block_pairs(labelled, still_open, ["band", "key"], BLOCK)
+    undecided = stored(members.join(sketched, "id").select(*BUCKET, "block", "id", "component", "n", "registers")
+                       .repartition(*BUCKET).sortWithinPartitions(*BUCKET)
+                       .mapInArrow(_undecided(similarity), "band int, key bigint, lo int, hi int, id bigint, component bigint"), "undecided")
+    more = stored(undecided.join(texts, "id").select(*BUCKET, "id", "component", "text")
+                  .repartition(*BUCKET).sortWithinPartitions(*BUCKET, "id")
+                  .mapInArrow(_group_links(percent), "a bigint, b bigint"), "group-links")
+    if not more.isEmpty():
+        groups = components(links.unionByName(more)).withColumnRenamed("node", "id")
+    named = (distinct.join(groups, "id", "left")
              .select("f1", "f2", "n", F.coalesce("component", "id").alias("component_id")))
     return (signed.join(named, ["f1", "f2", "n"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))

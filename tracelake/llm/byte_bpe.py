@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -50,3 +51,9 @@ class ByteBPE:
                     cache[word] = ids
             out.append(ids)
         return b"".join(out)
+
+
+@lru_cache(maxsize=1)
+def loaded(ranks_file: str) -> ByteBPE:
+    """The encoder, kept with its cache between the tasks of a worker process."""
+    return ByteBPE(ranks_file)

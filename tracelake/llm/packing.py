@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.byte_bpe import ByteBPE
+from tracelake.llm.byte_bpe import loaded
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -76,7 +76,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, sequence_tokens: int = SEQU
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteBPE(ranks_file)
+        encoder = loaded(ranks_file)
         end = np.array([end_id], "<u4").tobytes()
         first_sequence = TaskContext.get().partitionId() << 40
         full, rests = [], []

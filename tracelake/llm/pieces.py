@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +52,10 @@ class PieceModel:
                     raise ValueError("a piece spans several words")
                 self.pieces[piece], self.scores[piece] = i, model.get_score(i)
                 self.texts.append(piece.replace(BLANK, " ").encode())
-        self._sorted = sorted((p.encode(), p) for p in self.pieces)
-        self._depth = max(len(p) for p, _ in self._sorted)
+        self._names = sorted(self.pieces)
+        self._depth = max(len(p.encode()) for p in self._names)
+        self._first = np.array([p.encode() for p in self._names], f"S{self._depth}")
+        self._after = np.array([p.encode().ljust(self._depth, b"\xff") for p in self._names], f"S{self._depth}")
         self._neighbours: dict[tuple[str, str], bool] = {}
         self._cache: dict[str, bytes] = {}
 
@@ -74,57 +77,76 @@ class PieceModel:
             self._neighbours[left, right] = known
         return known
 
-    def _edges(self, text: bytes) -> tuple[list[int], list[int]]:
-        """Start and piece number of every occurrence of every piece, by position."""
+    def _edges(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Start and piece number of every occurrence of every piece."""
         padded = np.frombuffer(text + WORD_END * self._depth, np.uint8)
-        starts = np.flatnonzero((padded[:len(text)] & 0xC0) != 0x80)  # first bytes of characters
-        starts = starts[padded[starts] != WORD_END[0]]
-        suffixes = np.lib.stride_tricks.sliding_window_view(padded, self._depth)[starts].copy().view(f"S{self._depth}").ravel()
+        starts = np.flatnonzero(((padded[:len(text)] & 0xC0) != 0x80) & (padded[:len(text)] != WORD_END[0]))
+        suffixes = np.lib.stride_tricks.sliding_window_view(padded, self._depth)[starts].view(f"S{self._depth}").ravel()
         order = np.argsort(suffixes)
         suffixes = suffixes[order]
-        names = np.array([p for p, _ in self._sorted], f"S{self._depth}")
-        after = np.array([p.ljust(self._depth, b"\xff") for p, _ in self._sorted], f"S{self._depth}")
-        low, high = np.searchsorted(suffixes, names), np.searchsorted(suffixes, after, "right")
+        low, high = np.searchsorted(suffixes, self._first), np.searchsorted(suffixes, self._after, "right")
         found = high - low
         piece = np.repeat(np.arange(len(found)), found)
-        place = starts[order[np.arange(len(piece)) - np.repeat(np.cumsum(found) - found, found) + np.repeat(low, found)]]
-        by_place = np.argsort(place, kind="stable")
-        return place[by_place].tolist(), piece[by_place].tolist()
+        place = starts[order[np.arange(len(piece)) + np.repeat(low - np.cumsum(found) + found, found)]]
+        return place, piece
+
+    def _apart(self, left: np.ndarray, right: np.ndarray, names: list[str]) -> np.ndarray:
+        """``_stay_apart`` for pairs of piece numbers; -1 on the left is the start of a word."""
+        pairs, where = np.unique((left + 1) * len(names) + right, return_inverse=True)
+        known = [self._stay_apart(names[a - 1] if a else "", names[b])
+                 for a, b in zip((pairs // len(names)).tolist(), (pairs % len(names)).tolist(), strict=True)]
+        return np.array(known, bool)[where]
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of distinct words, as little-endian 32-bit numbers."""
+        """Ids of distinct words, as little-endian 32-bit numbers.
+
+        All words are relaxed side by side, one byte position after the other.
+        """
         if not words:
             return {}
         raw = [w.encode() for w in words]
         text = WORD_END.join(raw)
-        places, pieces = self._edges(text)
-        last: list[str | None] = [None] * (len(text) + 1)
-        out, edge, at = {}, 0, 0
-        for word, data in zip(words, raw, strict=True):
-            end, position = at + len(data), at
-            last[at] = ""
-            for char in word:
-                left, known = last[position], False
-                while edge < len(places) and places[edge] == position:
-                    if left is not None:
-                        encoded, piece = self._sorted[pieces[edge]]
-                        if last[position + len(encoded)] is None and self._stay_apart(left, piece):
-                            last[position + len(encoded)] = piece
-                    edge += 1
-                following = position + len(char.encode())
-                if char not in self.pieces and left is not None and last[following] is None and self._stay_apart(left, char):
-                    last[following] = char
-                position = following
-            ids: list[int] = []
-            position = end
-            while position > at:
-                piece = last[position]
-                size = piece.encode()
-                ids[:0] = [self.pieces[piece]] if piece in self.pieces else [self.byte_ids[b] for b in size]
-                position -= len(size)
-            out[word] = np.array(ids, "<i4").tobytes()
-            at = end + 1
-        return out
+        sizes = np.array([len(r) for r in raw])
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        place, piece = self._edges(text)
+        # A character that is no piece is an edge of its own, spelt in bytes at the end.
+        strange = sorted({c for c in set("".join(words)) if c not in self.pieces})
+        names = self._names + strange
+        spelt = [[self.pieces[n]] for n in self._names] + [[self.byte_ids[b] for b in c.encode()] for c in strange]
+        for i, char in enumerate(strange):
+            at = np.array([m.start() for m in re.finditer(re.escape(char.encode()), text)])
+            place, piece = np.concatenate([place, at]), np.concatenate([piece, np.full(len(at), len(self._names) + i)])
+        lengths = np.array([len(n.encode()) for n in names])
+        offset = place - starts[np.searchsorted(starts, place, "right") - 1]
+        order = np.argsort(offset, kind="stable")
+        place, piece, offset = place[order], piece[order], offset[order]
+        last = np.full(len(text) + 1, -2)  # the piece that ends here, if the encoding may stop here
+        last[starts] = -1
+        bounds = np.searchsorted(offset, np.arange(int(sizes.max()) + 1))
+        for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            left = last[place[lo:hi]]
+            open_edges = np.flatnonzero(left != -2)
+            if len(open_edges):
+                right = piece[lo:hi][open_edges]
+                valid = self._apart(left[open_edges], right, names)
+                right = right[valid]
+                last[place[lo:hi][open_edges[valid]] + lengths[right]] = right
+        found, position, word = [], starts + sizes, np.arange(len(words))
+        while len(word):
+            ending = last[position]
+            found.append((word, ending))
+            position = position - lengths[ending]
+            more = position > starts[word]
+            position, word = position[more], word[more]
+        word, token = np.concatenate([w for w, _ in found[::-1]]), np.concatenate([t for _, t in found[::-1]])
+        token = token[np.argsort(word, kind="stable")]
+        spelt_length = np.array([len(s) for s in spelt])[token]
+        ids = np.array([i for s in spelt for i in s], "<i4")
+        first = np.cumsum([0, *(len(s) for s in spelt)])[token]
+        total = np.cumsum(spelt_length)
+        flat = ids[np.arange(total[-1]) + np.repeat(first - total + spelt_length, spelt_length)].tobytes()
+        ends = np.cumsum(np.bincount(np.repeat(np.sort(word), spelt_length), minlength=len(words))) * 4
+        return {w: flat[a:b] for w, a, b in zip(words, [0, *ends[:-1].tolist()], ends.tolist(), strict=True)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers; an empty text has none."""
@@ -142,6 +164,12 @@ class PieceModel:
         return text[1:] if text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def loaded(model_file: str) -> PieceModel:
+    """The model, kept with its caches between the tasks of a worker process."""
+    return PieceModel(model_file)
+
+
 def _slices(texts: list[str]) -> Iterator[list[str]]:
     """Runs of texts of about SLICE_CHARS characters; a longer text stands alone."""
     held, size = [], 0
@@ -155,19 +183,24 @@ def _slices(texts: list[str]) -> Iterator[list[str]]:
         yield held
 
 
+def _encoded(model: PieceModel, batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str], pa.ListArray]]:
+    """Ids, texts and piece lists of a batch, slice by slice."""
+    start = 0
+    for texts in _slices([t or "" for t in batch.column("text").to_pylist()]):
+        ids = model.encode(texts)
+        ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
+        yield batch.column("doc_id").slice(start, len(texts)), texts, pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
+        start += len(texts)
+
+
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and ``pieces`` (list of ids) of every row's ``text``; NULL and empty texts have none."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_file)
+        model = loaded(model_file)
         for batch in batches:
-            start = 0
-            for texts in _slices([t or "" for t in batch.column("text").to_pylist()]):
-                ids = model.encode(texts)
-                ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, len(texts)), lists], names=["doc_id", "pieces"])
-                start += len(texts)
+            for ids, _, lists in _encoded(model, batch):
+                yield pa.RecordBatch.from_arrays([ids, lists], names=["doc_id", "pieces"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, pieces array<int>")
 
@@ -177,7 +210,7 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
     kept = [f for f in encoded.schema if f.name != "text"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_file)
+        model = loaded(model_file)
         for batch in batches:
             texts = [None if p.as_py() is None else model.decode(np.asarray(p.values)) for p in batch.column("pieces")]
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(texts, pa.string())],
@@ -185,3 +218,24 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
     return encoded.select(*[f.name for f in kept]).mapInArrow(decode, f"{fields}, text string")
+
+
+def encode_and_check(docs: DataFrame, model_file: str) -> DataFrame:
+    """``doc_id``, ``pieces``, ``n_pieces`` and ``round_trip``: the ids decode to the text itself.
+
+    A text with the model's own blank sign (U+2581) decodes to one with plain
+    blanks, so it is not equal. NULL counts as empty. The ids are decoded next to
+    the text they come from, so nothing is joined.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = loaded(model_file)
+        for batch in batches:
+            for ids, texts, lists in _encoded(model, batch):
+                values = np.asarray(lists.values)
+                ends = np.asarray(lists.offsets)
+                same = [model.decode(values[a:b]) == t for t, a, b in zip(texts, ends[:-1], ends[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([ids, lists, pa.array(np.diff(ends)), pa.array(same)],
+                                                 names=["doc_id", "pieces", "n_pieces", "round_trip"])
+
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, pieces array<int>, n_pieces int, round_trip boolean")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import embedding_dedup, licences, near_duplicates, packing, toxicity, url_filter, vector_search
+from tracelake.llm import embedding_dedup, licences, near_duplicates, packing, pieces, repeated_passages, toxicity, url_filter, vector_search
 
 #: (host, path, verdict) of the crawl's URL lists.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -68,3 +68,17 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return near_duplicates.near_duplicates(table(spark, sf_dir, "documents"), percent=85)
+
+
+def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_and_check(table(spark, sf_dir, "documents"), model)
+
+
+def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without its repeated passages of 400 bytes or more."""
+    cut = repeated_passages.remove_repeats(table(spark, sf_dir, "documents").select("doc_id", "text"), 400)
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import embedding_dedup, licences, near_duplicates, packing, pieces, repeated_passages, toxicity, url_filter, vector_search
+from tracelake.llm import (
+    embedding_dedup,
+    language_model,
+    licences,
+    near_duplicates,
+    packing,
+    pieces,
+    repeated_passages,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 
 #: (host, path, verdict) of the crawl's URL lists.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -82,3 +93,10 @@ def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned from four folds in five."""
+    held_out = fold(F.col("doc_id"), 5) == 1
+    return language_model.score_documents(table(spark, sf_dir, "documents"), ~held_out).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -185,5 +185,5 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = P
         return answers
     parts = available // BLOCK + 1
     every = rows.select("vec_id", "v", F.lit(0).alias("t"), F.lit(0).cast("bigint").alias("cell"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("block"))
-    again = short.select("vec_id", "v", F.lit(0).alias("t"), F.lit(0).cast("bigint").alias("cell"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).cast("int").alias("block"))
+    again = short.select("vec_id", "v", F.lit(0).alias("t"), F.lit(0).cast("bigint").alias("cell"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1).cast("int"))).alias("block"))
     return answers.join(full, "query_id", "left_semi").unionByName(ranked(every, again))

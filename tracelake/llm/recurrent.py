@@ -16,7 +16,7 @@ END = 0
 STATE = 16
 CLASS_WORDS = 32
 ENDINGS = 32
-LANES = 1024
+LANES = 512
 WINDOW = 16
 RATE = 0.08
 LARGEST = np.float32(60)  # of a logit: sums of exponentials stay finite
@@ -143,7 +143,7 @@ class Recurrent:
             found = np.zeros(part.shape)
             found[real] = self._predict(states[real], part[real], False)[0]
             out[start + 1:start + 1 + len(part), :active] = found
-        out = np.cumsum(out, axis=0)
+        np.cumsum(out, axis=0, out=out)
         return out[first + [len(d) for d in documents], lane] - out[first, lane]
 
     def learn(self, documents: list[np.ndarray]) -> None:

@@ -38,7 +38,7 @@ from tracelake.session import scratch_path
 STEPS = [1, 1, 3, 5, 5, 11, 11, 11, 11, 11, 6, 6, 6, 1, 1]
 PERIOD = 2 * sum(STEPS) + 1
 MARKED = np.isin(np.arange(PERIOD), np.cumsum([0, *STEPS]))
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 BUCKET_KEYS = 1 << 20
 _FOLD = np.random.default_rng(22).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -168,7 +168,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
               .groupBy("block").agg(F.collect_list("doc").alias("docs")))
     # Bucketed by block, so that later joins with the replies leave the texts where they are.
     name, path = f"text_blocks_{uuid.uuid4().hex}", scratch_path(spark, "text-blocks")
-    packed.write.bucketBy(n_blocks // 8 + 1, "block").sortBy("block").option("path", path).saveAsTable(name)
+    packed.write.bucketBy(n_blocks // 32 + 1, "block").sortBy("block").option("path", path).saveAsTable(name)
     blocks = spark.table(name)
     asked = "block bigint, bucket bigint, keys binary, twice binary"
 

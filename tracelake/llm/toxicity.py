@@ -25,6 +25,7 @@ WINDOW = 2
 BATCH = 64
 MAX_TRAINING_ROWS = 12_000
 SLICE_BYTES = 1 << 20
+SLICE_TEXTS = 1000
 
 
 def _gram_buckets(text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
@@ -50,12 +51,34 @@ def _gram_buckets(text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
     return ids[order], owners[order], int(blank.sum()) - 1
 
 
-def _window_scores(values: np.ndarray, owners: np.ndarray, n_words: int) -> np.ndarray:
-    """Average n-gram value of each run of WINDOW words, half overlapping."""
-    total = np.concatenate([[0.0], np.cumsum(np.bincount(owners, values, n_words))])
-    count = np.concatenate([[0.0], np.cumsum(np.bincount(owners, minlength=n_words))])
-    start = np.arange(0, max(1, n_words - WINDOW // 2), WINDOW // 2)
-    end = np.minimum(start + WINDOW, n_words)
+class Words:
+    """Distinct words with their n-grams; texts become lists of word numbers."""
+
+    def __init__(self) -> None:
+        self.number: dict[bytes, int] = {}
+
+    def read(self, text: bytes) -> np.ndarray:
+        number = self.number
+        return np.array([number.setdefault(w, len(number)) for w in text.lower().split()], np.int32)
+
+    def split(self) -> None:
+        """Find the n-grams of all words read so far."""
+        self.grams, owners, _ = _gram_buckets(b" ".join(self.number))
+        self.sizes = np.bincount(owners, minlength=len(self.number)).astype(np.int32)
+        self.starts = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
+
+    def values(self, table: np.ndarray) -> np.ndarray:
+        """Sum of ``table`` over the n-grams of each word."""
+        total = np.concatenate([[0.0], np.cumsum(table[self.grams], dtype=np.float64)])
+        return total[self.starts + self.sizes] - total[self.starts]
+
+
+def _window_scores(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Average n-gram value of each run of WINDOW words, half overlapping; one entry per word goes in."""
+    total = np.concatenate([[0.0], np.cumsum(values)])
+    count = np.concatenate([[0], np.cumsum(sizes)])
+    start = np.arange(0, max(1, len(values) - WINDOW // 2), WINDOW // 2)
+    end = np.minimum(start + WINDOW, len(values))
     return (total[end] - total[start]) / np.maximum(count[end] - count[start], 1)
 
 
@@ -69,22 +92,34 @@ def _pieces(text: bytes) -> Iterator[bytes]:
     yield text[start:]
 
 
-def text_logit(text: str | None, table: np.ndarray, bias: float) -> float:
-    """Log odds of the most toxic window; a text without words has the bias alone."""
-    best = -np.inf
-    for piece in _pieces((text or "").encode()):
-        ids, owners, n = _gram_buckets(piece)
-        if len(ids):
-            best = max(best, float(_window_scores(table[ids], owners, n).max()))
-    return bias + (best if np.isfinite(best) else min(0.0, float(table.min())))
-
-
-def _first_guess(docs: list[tuple]) -> np.ndarray:
+def logits(texts: list[str | None], table: np.ndarray, bias: float) -> np.ndarray:
+    """Log odds of each text's most toxic window; a text without words gets the lowest value there is."""
+    words, parts, owner = Words(), [], []
+    for i, text in enumerate(texts):
+        for piece in _pieces((text or "").encode()):
+            numbers = words.read(piece)
+            if len(numbers):
+                parts.append(numbers)
+                owner.append(i)
+    best = np.full(len(texts), min(0.0, float(table.min())))
+    if parts:
+        words.split()
+        values, seen = words.values(table), np.full(len(texts), -np.inf)
+        for i, numbers in zip(owner, parts, strict=True):
+            seen[i] = max(seen[i], _window_scores(values[numbers], words.sizes[numbers]).max())
+        best = np.where(np.isfinite(seen), seen, best)
+    return best + bias
+
+
+def _first_guess(docs: list[tuple], words: Words) -> np.ndarray:
     """How much more often each n-gram is in toxic documents, in standard errors; picks the first windows."""
     found = np.zeros((2, BUCKETS))
-    for ids, _, _, label in docs:
-        found[int(label), np.unique(ids)] += 1
-    n = np.array([max(1, sum(d[3] == label for d in docs)) for label in (0, 1)])
+    used = np.zeros((2, len(words.sizes)))
+    for numbers, label in docs:
+        used[int(label), np.unique(numbers)] += 1
+    for label in (0, 1):
+        found[label] = np.bincount(words.grams, np.repeat(used[label], words.sizes), BUCKETS)
+    n = np.array([max(1, sum(d[1] == label for d in docs)) for label in (0, 1)])
     share = (found.sum(axis=0) + 1) / n.sum()
     return (found[1] / n[1] - found[0] / n[0]) / np.sqrt(share * (1 / n[0] + 1 / n[1]))
 
@@ -98,22 +133,24 @@ def train(texts: list[str | None], toxic: np.ndarray, steps: int = 1500, seed: i
     n-gram's vector with that difference is all that scoring needs.
     """
     random = np.random.default_rng(seed)
-    docs = []
-    for text, label in zip(texts, toxic, strict=True):
-        ids, owners, n = _gram_buckets((text or "").encode())
-        if len(ids):
-            docs.append((ids, owners.astype(np.int32), n, float(label)))
+    words = Words()
+    docs = [(words.read((text or "").encode()), float(label)) for text, label in zip(texts, toxic, strict=True)]
+    docs = [d for d in docs if len(d[0])]
+    if docs:
+        words.split()
     vectors = random.normal(0, 0.001, (BUCKETS, DIM)).astype(np.float32)
     weights = random.normal(0, 1.0, (2, DIM)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     seen, seen_w = np.full((BUCKETS, 1), 1e-6, np.float32), np.full((2, DIM), 1e-6, np.float32)
     for epoch in range(-(-steps * BATCH // len(docs)) if docs else 0):
-        table = vectors @ (weights[1] - weights[0]) if epoch else _first_guess(docs)
+        values = words.values(vectors @ (weights[1] - weights[0]) if epoch else _first_guess(docs, words))
         picked = []
-        for ids, owners, n, label in docs:
-            at = int(_window_scores(table[ids], owners, n).argmax()) * (WINDOW // 2)
-            lo, hi = np.searchsorted(owners, [at, at + WINDOW])
-            picked.append((ids[lo:hi] if hi > lo else ids[:1], label))
+        for numbers, label in docs:
+            at = int(_window_scores(values[numbers], words.sizes[numbers]).argmax()) * (WINDOW // 2)
+            grams = [words.grams[words.starts[w]:words.starts[w] + words.sizes[w]] for w in numbers[at:at + WINDOW]]
+            ids = np.concatenate(grams)
+            if len(ids):
+                picked.append((ids, label))
         for batch in np.array_split(random.permutation(len(picked)), max(1, len(picked) // BATCH)):
             ids = np.concatenate([picked[i][0] for i in batch])
             sizes = np.array([len(picked[i][0]) for i in batch])
@@ -167,7 +204,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float], text: str = "text")
 
     @F.pandas_udf("double")
     def probability(texts: pd.Series) -> pd.Series:
-        table, bias = shared.value
-        return pd.Series([1 / (1 + np.exp(-np.clip(text_logit(t, table, bias), -500, 500))) for t in texts], dtype=float)
+        found = [logits(list(texts[i:i + SLICE_TEXTS]), *shared.value) for i in range(0, len(texts), SLICE_TEXTS)]
+        return pd.Series(1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *found]), -500, 500))))
 
     return docs.withColumn("score", probability(F.col(text)))

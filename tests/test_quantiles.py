@@ -24,12 +24,12 @@ def test_rank_selection_equals_builtin(spark):
     assert not a and not b
 
 
-def test_hot_groups_take_the_split_path(spark):
+def test_groups_split_over_many_ranges(spark):
     spans = read_table(spark, data_dir("odd"), "spans")
     keys = ["service_name", "span_kind"]
-    # a bound of 20 rows sends every busy group through rank selection
+    # 40 ranges split every busy group
     got = aggregate_with_percentiles(spans, keys, "duration_ns", PROBS,
-                                     [F.count(F.lit(1)).alias("n")], max_group_rows=20)
+                                     [F.count(F.lit(1)).alias("n")], num_partitions=40)
     want = builtin(spans, keys)
     rows = spark_rows(got)
     assert len(rows) == spans.select(*keys).distinct().count()
@@ -44,3 +44,10 @@ def test_single_value_and_null_groups(spark):
     got = {r[0]: r[1] for r in exact_percentiles(df, ["service_name"], "duration_ns",
                                                  {"p50": 0.5}).collect()}
     assert got == {"a": 5.0, None: 2.0}
+
+
+def test_other_aggregates_keep_groups_without_values(spark):
+    df = spark.createDataFrame([("a", 5), ("a", None), ("b", None)], "service_name string, duration_ns bigint")
+    got = aggregate_with_percentiles(df, ["service_name"], "duration_ns", {"p50": 0.5},
+                                     [F.count(F.lit(1)).alias("n")]).collect()
+    assert {tuple(r) for r in got} == {("a", 2, 5.0), ("b", 1, None)}

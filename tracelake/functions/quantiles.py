@@ -4,15 +4,12 @@ Spark's ``percentile`` aggregate keeps every distinct value of a group in one
 aggregation buffer. That is fine for ordinary groups, but a service holding a
 third of all spans would have to fit in one task's memory.
 
-:func:`aggregate_with_percentiles` therefore counts rows per group first (a
-cheap partial aggregate). Groups up to ``max_group_rows`` get the built-in
-``percentile`` in the same single aggregate as the other columns. Larger
-groups, whose number is bounded by ``rows / max_group_rows``, go through
-:func:`exact_percentiles`: values are range-partitioned on (group, value),
-which splits a hot group over many tasks; the global rank of every row
-follows from per-partition counts, and only the rows at the two ranks around
-``p * (n - 1)`` are read back. Memory per task stays bounded by the range
-partition size, whatever the group sizes.
+:func:`aggregate_with_percentiles` therefore range-partitions the rows on
+(group, value), which splits a hot group over many tasks. The global rank of
+every row follows from per-partition counts, and only the rows at the two ranks
+around ``p * (n - 1)`` are read back. Memory per task stays bounded by the range
+partition size, whatever the group sizes, and the other aggregates are computed
+from the same stored rows.
 
 The interpolation is the one of ``percentile``/``quantile_cont``: position
 ``p * (n - 1)``, linear between the two nearest ranks.
@@ -26,30 +23,34 @@ from pyspark.sql import functions as F
 from tracelake.session import checkpoint_root
 
 
+def _sorted_rows(df: DataFrame, group_cols: list[str], value_col: str,
+                 num_partitions: int | None) -> DataFrame:
+    """``df`` with its value as double ``_v``, range-partitioned and sorted by
+    (group, value), stored in the shared checkpoint folder so that partition
+    ids and row positions stay the same in every pass."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (df.withColumn("_v", F.col(value_col).cast("double"))
+            .repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in group_cols], F.col("_v"))
+            .sortWithinPartitions(*group_cols, "_v").checkpoint(eager=True))
+
+
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
-                      probs: dict[str, float], num_partitions: int | None = None,
-                      broadcast_targets: bool = False) -> DataFrame:
+                      probs: dict[str, float], num_partitions: int | None = None) -> DataFrame:
     """One row per group with one double column per entry of ``probs``.
 
     NULL values are ignored; a group whose values are all NULL gets no row.
-    The sorted values are checkpointed to the session's shared checkpoint
-    folder so that partition ids and row positions are stable between the
-    counting pass and the read-back pass. The wanted ranks are two rows per
-    group and probability; with ``broadcast_targets`` (a bounded number of
-    groups) they are broadcast, so the read-back pass filters the sorted
-    values without shuffling them.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    values = df.select(*group_cols, value_col).where(F.col(value_col).isNotNull())
+    return _percentiles(_sorted_rows(values, group_cols, value_col, num_partitions), group_cols, probs)
+
+
+def _percentiles(ordered: DataFrame, group_cols: list[str], probs: dict[str, float]) -> DataFrame:
+    """Read the rows at the wanted ranks back from :func:`_sorted_rows`."""
     g = list(group_cols)
-    values = (df.select(*[F.col(c) for c in g], F.col(value_col).cast("double").alias("_v"))
-              .where(F.col("_v").isNotNull()))
-    ordered = (values.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in g],
-                                         F.col("_v"))
-               .sortWithinPartitions(*g, "_v")
-               .checkpoint(eager=True))
-    located = (ordered.withColumn("_pid", F.spark_partition_id())
+    located = (ordered.select(*g, "_v").where(F.col("_v").isNotNull())
+               .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
 
     # (group, partition) cells: first row id and row count, then each cell's
@@ -74,8 +75,6 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
                .select(*g, "_i", "_side", "_pos",
                        (F.col("_m0") + F.col("_r") - F.col("_off")).alias("_mid")))
 
-    if broadcast_targets:
-        targets = F.broadcast(targets)
     picked = located.select("_mid", "_v").join(targets, "_mid")
     per_prob = (picked.groupBy(*g, "_i")
                 .agg(F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_lo"),
@@ -100,48 +99,16 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str],
     return out.drop(*[f"_rk_{i}" for i in range(len(keys))])
 
 
-# Largest group given to the built-in percentile (its buffer holds every
-# distinct value, boxed); above it, groups are range-partitioned.
-MAX_GROUP_ROWS = 250_000
-MAX_LARGE_GROUPS = 100_000
-# Rows per task when oversized groups are range-partitioned.
-ROWS_PER_RANGE_PARTITION = 2_000_000
-
-
 def aggregate_with_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
                                probs: dict[str, float], aggs: list[Column],
-                               max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+                               num_partitions: int | None = None) -> DataFrame:
     """``df.groupBy(group_cols).agg(*aggs)`` plus one exact percentile column
-    per entry of ``probs``, safe for groups of any size (see module notes)."""
-    g = list(group_cols)
-    sizes = df.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.where(F.col("_n") > max_group_rows) \
-        .limit(MAX_LARGE_GROUPS + 1).collect()
-
-    def builtin(rows: DataFrame) -> DataFrame:
-        pct = F.percentile(F.col(value_col), F.array(*[F.lit(float(p)) for p in probs.values()]))
-        out = rows.groupBy(*g).agg(*aggs, pct.alias("_pct"))
-        return out.select(*g, *[c for c in out.columns if c not in g and c != "_pct"],
-                          *[F.col("_pct")[i].cast("double").alias(name)
-                            for i, name in enumerate(probs)])
-
-    if not large:
-        return builtin(df)
-    if len(large) > MAX_LARGE_GROUPS:
-        base = df.groupBy(*g).agg(*aggs)
-        return join_on_keys(base, exact_percentiles(df, g, value_col, probs), g)
-    spark = df.sparkSession
-    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    large_rows_total = sum(row["_n"] for row in large)
-    parts = max(default, -(-large_rows_total // ROWS_PER_RANGE_PARTITION))
-    keys = F.broadcast(spark.createDataFrame([tuple(row[c] for c in g) for row in large],
-                                             schema=df.select(*g).schema)
-                       .withColumn("_large", F.lit(True)))
-    cond = [df[k].eqNullSafe(keys[k]) for k in g]
-    tagged = df.join(keys, cond, "left").drop(*[keys[k] for k in g])
-    small_rows = tagged.where(F.col("_large").isNull()).drop("_large")
-    large_rows = tagged.where(F.col("_large")).drop("_large")
-    big = join_on_keys(large_rows.groupBy(*g).agg(*aggs),
-                       exact_percentiles(large_rows, g, value_col, probs, parts,
-                                         broadcast_targets=True), g)
-    return builtin(small_rows).unionByName(big)
+    per entry of ``probs``, alike for groups of any size (see module notes).
+
+    ``df`` is evaluated once and stored with all its columns, so select only
+    those that the aggregates need. A group whose values are all NULL has NULL
+    percentiles.
+    """
+    ordered = _sorted_rows(df, group_cols, value_col, num_partitions)
+    return join_on_keys(ordered.groupBy(*group_cols).agg(*aggs),
+                        _percentiles(ordered, group_cols, probs), group_cols)

@@ -25,7 +25,7 @@ def test_retention_drops_and_rewrites(spark, tmp_dir):
     store = spans_store(spark, tmp_dir, spans)
     first = spans.agg(F.min("timestamp")).first()[0]
     now = first + dt.timedelta(days=30, hours=84)
-    cut = retention.cutoff(now, "30 days")
+    cut = now - dt.timedelta(days=30)
     outcome = retention.apply_retention(store, now, "30 days")
     assert outcome["dropped"] and len(outcome["rewritten"]) == 1
     want = spans.where(F.col("timestamp") > ts_lit(cut))
@@ -36,10 +36,22 @@ def test_retention_drops_and_rewrites(spark, tmp_dir):
     assert store.read().count() == want.count()
 
 
-def test_calendar_year_cutoff():
-    now = dt.datetime(2024, 2, 29, 12, tzinfo=dt.timezone.utc)
-    assert retention.cutoff(now, "1 year") == dt.datetime(2023, 2, 28, 12,
-                                                          tzinfo=dt.timezone.utc)
+def test_leap_day_rows_expire_a_year_later_on_28_february(spark, tmp_dir):
+    assert retention.expiry(dt.datetime(2024, 2, 29, 12), "1 year") == dt.datetime(2025, 2, 28, 12)
+    rows = [(dt.datetime(2024, 2, 28, 13), 1), (dt.datetime(2024, 2, 29, 11), 2), (dt.datetime(2024, 2, 29, 13), 3)]
+    store = OwnedStore(spark, f"{tmp_dir}/leap", "time timestamp, n int", "time", "month")
+    store.write(spark.createDataFrame(rows, "time timestamp, n int"))
+    retention.apply_retention(store, dt.datetime(2025, 2, 28, 12), "1 year")
+    assert sorted(r.n for r in store.read().collect()) == [1, 3]
+
+
+def test_a_store_owns_only_the_partitions_it_wrote(spark, tmp_dir):
+    spans = read_table(spark, data_dir("odd"), "spans")
+    first = spans_store(spark, tmp_dir, spans)
+    day = min(first.written)
+    second = OwnedStore(spark, first.path, schemas.SPANS_DDL, "timestamp", "day")
+    second.write(spans.where(F.to_date("timestamp") == day))
+    assert second.written == {day} and len(first.written) > 1
 
 
 def test_compaction_keeps_rows_and_sorts(spark, tmp_dir):

@@ -28,17 +28,14 @@ DEFAULT_TTLS = {
 }
 
 
-def cutoff(now, ttl: str) -> dt.datetime:
-    """Rows with time <= cutoff have expired (time + ttl <= now)."""
-    now = to_utc(now)
+def expiry(time: dt.datetime, ttl: str) -> dt.datetime:
+    """When a row of this time expires; a year after 29 February is 28 February."""
     amount, unit = ttl.split()
-    n = int(amount)
     if unit.startswith("year"):
-        year = now.year - n
-        day = min(now.day, calendar.monthrange(year, now.month)[1])
-        return now.replace(year=year, day=day)
+        year = time.year + int(amount)
+        return time.replace(year=year, day=min(time.day, calendar.monthrange(year, time.month)[1]))
     if unit.startswith("day"):
-        return now - dt.timedelta(days=n)
+        return time + dt.timedelta(days=int(amount))
     raise ValueError(f"unsupported time to live: {ttl}")
 
 
@@ -52,20 +49,19 @@ def _partition_end(value: str, granularity: str) -> dt.datetime:
 
 def apply_retention(store: OwnedStore, now, ttl: str, files: int = 4) -> dict:
     """Expire one store in place; returns what was dropped and rewritten."""
-    cut = cutoff(now, ttl)
+    now = to_utc(now)
     dropped, rewritten = [], []
     for value in sorted(store.written):
         start = dt.datetime.fromisoformat(value).replace(tzinfo=dt.timezone.utc)
         end = _partition_end(value, store.granularity)
-        if end - dt.timedelta(microseconds=1) <= cut:
+        if expiry(end - dt.timedelta(microseconds=1), ttl) <= now:
             store.drop_partition(value)
             dropped.append(value)
-        elif start <= cut:
+        elif expiry(start, ttl) <= now:
             part = store.read_partition(value)
-            expired = part.where(F.col(store.time_col) <= ts_lit(cut)).limit(1).count()
-            if expired:
-                live = part.where(F.col(store.time_col) > ts_lit(cut))
-                store.replace_partition(value, live, files)
+            expired = F.col(store.time_col) + F.expr(f"INTERVAL {ttl}") <= ts_lit(now)
+            if not part.where(expired).isEmpty():
+                store.replace_partition(value, part.where(~expired), files)
                 rewritten.append(value)
     return {"dropped": dropped, "rewritten": rewritten}
 

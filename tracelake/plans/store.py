@@ -65,7 +65,8 @@ class OwnedStore:
         if "trace_id" in df.columns:
             writer = writer.option("parquet.bloom.filter.enabled#trace_id", "true")
         writer.partitionBy(self.part_col).parquet(self.path)
-        self.written.update(list_partitions(self.spark, self.path, self.part_col))
+        own = df.select(self.part_expr(df).alias("p")).where("p is not null").distinct().collect()
+        self.written.update(row["p"].isoformat() for row in own)
 
     def read(self) -> DataFrame:
         df = read_store(self.spark, self.path, f"{self.ddl}, {self.part_col} date")
@@ -110,6 +111,10 @@ class OwnedStore:
         jvm = self.spark.sparkContext._jvm
         retired = jvm.org.apache.hadoop.fs.Path(
             f"{self.path.rstrip('/')}/_retired_{self.part_col}={value}")
-        fs.rename(old, retired)
-        fs.rename(jvm.org.apache.hadoop.fs.Path(staging), old)
+        if not fs.rename(old, retired):
+            raise OSError(f"could not set {folder} aside; its rows are unchanged")
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), old):
+            restored = fs.rename(retired, old)
+            raise OSError(f"could not put the new rows in {folder}; the old ones are in "
+                          f"{folder if restored else retired.toString()}")
         fs.delete(retired, True)

@@ -40,13 +40,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from the context's checkpoint directory or the ``spark.checkpoint.dir``
-    setting. When neither is set, a ``_checkpoints`` folder under the SQL
-    warehouse directory is used: the warehouse is shared storage wherever
-    tables are written, unlike an executor's local scratch space.
+    setting. When neither is set, a local session uses a ``_checkpoints`` folder
+    under the SQL warehouse directory; a cluster session raises an error, as
+    its executors would not see each other's files.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
     if sc.getCheckpointDir() is None:

@@ -149,3 +149,27 @@ def test_attribute_cardinality_within_sketch_error(spark):
         rows, values = exact[(r.service_name, r.key)]
         assert r.rows == rows
         assert abs(r.approx_distinct_values - len(values)) <= max(2, 0.1 * len(values))
+
+
+def test_self_time_counts_overlapping_children_once(spark):
+    # (span, parent, start, end): parallel, outlasting, late and nested children
+    rows = [("r", "", 0, 100), ("a", "r", 10, 40), ("b", "r", 20, 50), ("c", "r", 90, 130), ("d", "r", 200, 210),
+            ("e", "a", 10, 40), ("f", "gone", 0, 5)]
+    spans = spark.createDataFrame(
+        [("t", s, p, "svc", s, a, b, b - a) for s, p, a, b in rows],
+        "trace_id string, span_id string, parent_span_id string, service_name string, span_name string, "
+        "start_time_ns long, end_time_ns long, duration_ns long")
+    own = {}
+    for span, _, start, end in rows:
+        busy = {t for _, p, a, b in rows if p == span for t in range(max(a, start), min(b, end))}
+        own[span] = end - start - len(busy)
+    got = {r.span_name: r.self_duration_ns for r in traces.span_self_time(spans).collect()}
+    assert got == own
+
+
+def test_spans_below_a_cycle_have_no_depth(spark):
+    rows = [("a", "b"), ("b", "a"), ("c", "b"), ("x", ""), ("y", "x"), ("z", "y"), ("o", "lost")]
+    spans = spark.createDataFrame([("t", s, p) for s, p in rows], "trace_id string, span_id string, parent_span_id string")
+    got = {r.span_id: (r.depth, r.orphan) for r in traces.trace_tree_depth(spans).collect()}
+    assert got == {"a": (None, False), "b": (None, False), "c": (None, False), "x": (0, False), "y": (1, False),
+                   "z": (2, False), "o": (0, True)}

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.functions.quantiles import aggregate_with_percentiles
+from tracelake.session import checkpoint_root
 from tracelake.functions.timeutil import bucket_start, time_filter
 
 
@@ -141,18 +142,23 @@ def dependency_edges(spans: DataFrame) -> DataFrame:
     return edges.where(~F.col("parent_service").eqNullSafe(F.col("child_service")))
 
 
-def service_dependencies_hourly(spans: DataFrame) -> DataFrame:
+def service_dependencies_hourly(spans: DataFrame, exact: bool = True) -> DataFrame:
     """Hourly parent -> child service edges: calls, errors and the child's
-    average, p95 and p99 duration (exact)."""
+    average, p95 and p99 duration. Without ``exact`` the percentiles are
+    approximate and nothing runs before the result is asked for."""
     keys = ["timestamp", "parent_service", "child_service"]
     edges = dependency_edges(spans).select(
         bucket_start("timestamp", "1 hour").alias("timestamp"), "parent_service",
         "child_service", "duration_ns", "status_code")
-    stats = aggregate_with_percentiles(
-        edges, keys, "duration_ns", {"p95_duration_ns": 0.95, "p99_duration_ns": 0.99},
-        [F.count(F.lit(1)).alias("call_count"),
-         F.count_if(is_error()).alias("error_count"),
-         F.avg("duration_ns").alias("avg_duration_ns")])
+    probs = {"p95_duration_ns": 0.95, "p99_duration_ns": 0.99}
+    aggs = [F.count(F.lit(1)).alias("call_count"),
+            F.count_if(is_error()).alias("error_count"),
+            F.avg("duration_ns").alias("avg_duration_ns")]
+    if exact:
+        stats = aggregate_with_percentiles(edges, keys, "duration_ns", probs, aggs)
+    else:
+        stats = edges.groupBy(*keys).agg(*aggs, *[
+            F.percentile_approx("duration_ns", p).cast("double").alias(name) for name, p in probs.items()])
     return stats.select(
         *keys, "call_count", "error_count", "avg_duration_ns", "p95_duration_ns",
         "p99_duration_ns")
@@ -161,7 +167,8 @@ def service_dependencies_hourly(spans: DataFrame) -> DataFrame:
 def service_map(spans: DataFrame, start, end) -> DataFrame:
     """Service dependency map over [start, end] of the child's timestamp."""
     keys = ["parent_service", "child_service"]
-    edges = time_filter(dependency_edges(spans), "timestamp", start, end)
+    edges = time_filter(dependency_edges(spans), "timestamp", start, end).select(
+        *keys, "duration_ns", "status_code")
     stats = aggregate_with_percentiles(
         edges, keys, "duration_ns", {"p95_duration_ns": 0.95},
         [F.count(F.lit(1)).alias("call_count"),
@@ -211,58 +218,45 @@ def dedupe_spans(spans: DataFrame) -> DataFrame:
     return spans.dropDuplicates(["trace_id", "span_id"])
 
 
-def trace_tree_depth(spans: DataFrame, max_rounds: int = 64) -> DataFrame:
+def trace_tree_depth(spans: DataFrame) -> DataFrame:
     """Depth of every span in its trace tree by pointer doubling.
 
-    Each round joins every span's current ancestor pointer with that
-    ancestor's own pointer, doubling the distance covered, so a chain of
-    depth d needs about log2(d) rounds of one (trace_id, span_id) join each.
-    A pointer that has travelled further than its trace has spans is on a
-    cycle: it gets NULL depth and is no longer followed, so the loop ends as
-    soon as every other span has reached its top. Each round's state is
-    checkpointed to the shared folder to keep the plan short.
+    Each round joins the spans that have not reached a top yet with the span
+    they point to and takes over its pointer, doubling the distance covered, so
+    a chain of depth d needs about log2(d) rounds of one (trace_id, span_id)
+    join each. As long as any chain leads to a top, every round brings some
+    spans there; a round that brings none leaves only spans on cycles or below
+    them, which get NULL depth. Each round's state is checkpointed to the shared
+    folder to keep the plan short.
     """
+    checkpoint_root(spans.sparkSession)
     nodes = (spans.select("trace_id", "span_id", "parent_span_id")
              .dropDuplicates(["trace_id", "span_id"]))
-    sizes = nodes.groupBy("trace_id").agg(F.count(F.lit(1)).alias("_size"))
     ids = nodes.select(F.col("trace_id").alias("_t"), F.col("span_id").alias("_p"))
-    # step 0: one hop to the stored parent, or stay put at a top span
+    stored = F.col("_p").isNotNull()
+    orphan = F.col("parent_span_id").isNotNull() & (F.col("parent_span_id") != "")
     state = (nodes.join(ids, (F.col("trace_id") == F.col("_t"))
                         & (F.col("parent_span_id") == F.col("_p")), "left")
-             .join(sizes, "trace_id")
-             .select("trace_id", "span_id", "parent_span_id", "_size",
-                     F.coalesce(F.col("_p"), F.col("span_id")).alias("up"),
-                     F.when(F.col("_p").isNotNull(), 1).otherwise(0).alias("dist"))
+             .select("trace_id", "span_id", F.coalesce(F.col("_p"), F.col("span_id")).alias("up"),
+                     stored.cast("int").alias("dist"), (~stored).alias("done"),
+                     (~stored & orphan).alias("orphan"))
              .checkpoint())
-
-    def follow(df: DataFrame) -> DataFrame:
-        hop = df.select(F.col("trace_id").alias("_t"), F.col("span_id").alias("_s"),
-                        F.col("up").alias("_up2"), F.col("dist").alias("_d2"),
-                        F.col("parent_span_id").alias("_top_parent"))
-        return df.join(hop, (F.col("trace_id") == F.col("_t")) & (F.col("up") == F.col("_s")),
-                       "left")
-
-    on_cycle = F.col("dist") > F.col("_size")
-    for _ in range(max_rounds):
-        # one join per round: the new pointers and whether any of them moved
-        moving = (F.col("_d2") > 0) & ~on_cycle
-        state = (follow(state).select(
-            "trace_id", "span_id", "parent_span_id", "_size",
-            F.when(moving, F.col("_up2")).otherwise(F.col("up")).alias("up"),
-            F.when(moving, F.col("dist") + F.col("_d2")).otherwise(F.col("dist")).alias("dist"),
-            moving.alias("_moved"))
-            .checkpoint())
-        if state.where(F.col("_moved")).limit(1).count() == 0:
+    pending = state.where(~F.col("done")).count()
+    while pending:
+        hop = state.select(F.col("trace_id").alias("_t"), F.col("span_id").alias("_s"),
+                           *[F.col(c).alias(f"_{c}") for c in ("up", "dist", "done", "orphan")])
+        moved = (state.where(~F.col("done"))
+                 .join(hop, (F.col("trace_id") == F.col("_t")) & (F.col("up") == F.col("_s")))
+                 .select("trace_id", "span_id", F.col("_up").alias("up"),
+                         (F.col("dist") + F.col("_dist")).alias("dist"),
+                         F.col("_done").alias("done"), F.col("_orphan").alias("orphan")))
+        state = state.where("done").unionByName(moved).checkpoint()
+        before, pending = pending, state.where(~F.col("done")).count()
+        if pending == before:
             break
-    # a span is resolved when its pointer reached a span with no stored parent
-    final = follow(state)
-    resolved = (F.col("_d2") == 0) & ~on_cycle
-    return final.select(
-        "trace_id", "span_id",
-        F.when(resolved, F.col("dist")).cast("int").alias("depth"),
-        F.when(resolved, F.col("up")).alias("top_id"),
-        F.when(resolved, F.col("_top_parent").isNotNull() & (F.col("_top_parent") != ""))
-        .otherwise(F.lit(False)).alias("orphan"))
+    return state.select(
+        "trace_id", "span_id", F.when(F.col("done"), F.col("dist")).alias("depth"),
+        F.when(F.col("done"), F.col("up")).alias("top_id"), "orphan")
 
 
 def _hex15_value():
@@ -300,21 +294,30 @@ def approx_span_counts(spans: DataFrame, fraction: float = 0.1, seed: int = 42)
 
 def span_self_time(spans: DataFrame) -> DataFrame:
     """Per service and operation: span count, total duration and self time,
-    the part of each span's duration not covered by its direct children
-    (duration minus the children's summed durations, at least 0).
+    the part of each span's duration that no direct child covers.
 
-    Spans are de-duplicated first; children are summed per (trace_id,
-    parent_span_id) with partial aggregation and joined back on
-    (trace_id, span_id), so no trace is gathered in one place.
+    Children are clipped to their parent, and time in which several run at once
+    counts once. Spans are de-duplicated first. Children meet their parent on
+    (trace_id, span_id), so no trace is gathered in one place; within a parent
+    they are read in order of their start, keeping only the latest end so far.
     """
-    distinct = dedupe_spans(spans).select("trace_id", "span_id", "parent_span_id",
-                                          "service_name", "span_name", "duration_ns")
-    child_time = (distinct.where(~is_root())
-                  .groupBy("trace_id", F.col("parent_span_id").alias("span_id"))
-                  .agg(F.sum(F.col("duration_ns").cast("decimal(38,0)")).alias("_children")))
-    joined = distinct.join(child_time, ["trace_id", "span_id"], "left")
-    self_ns = F.greatest(F.lit(0), F.col("duration_ns").cast("decimal(38,0)")
-                         - F.coalesce("_children", F.lit(0)))
+    distinct = dedupe_spans(spans).select("trace_id", "span_id", "parent_span_id", "service_name",
+                                          "span_name", "start_time_ns", "end_time_ns", "duration_ns")
+    parents = distinct.select("trace_id", "span_id", F.col("start_time_ns").alias("_from"),
+                              F.col("end_time_ns").alias("_to"))
+    children = (distinct.where(~is_root())
+                .select("trace_id", F.col("parent_span_id").alias("span_id"), "start_time_ns", "end_time_ns")
+                .join(parents, ["trace_id", "span_id"])
+                .select("trace_id", "span_id", F.greatest("start_time_ns", "_from").alias("_start"),
+                        F.least("end_time_ns", "_to").alias("_end"))
+                .where(F.col("_end") > F.col("_start")))
+    earlier = (Window.partitionBy("trace_id", "span_id").orderBy("_start", "_end")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    fresh_from = F.greatest("_start", F.coalesce(F.max("_end").over(earlier), F.col("_start")))
+    covered = (children.withColumn("_new", F.greatest(F.lit(0), F.col("_end") - fresh_from))
+               .groupBy("trace_id", "span_id").agg(F.sum("_new").alias("_children")))
+    joined = distinct.join(covered, ["trace_id", "span_id"], "left")
+    self_ns = F.greatest(F.lit(0), F.col("duration_ns") - F.coalesce("_children", F.lit(0))).cast("decimal(38,0)")
     out = joined.groupBy("service_name", "span_name").agg(
         F.count(F.lit(1)).alias("span_count"),
         F.sum(F.col("duration_ns").cast("decimal(38,0)")).alias("_total"),
@@ -359,10 +362,11 @@ def critical_path_spans(spans: DataFrame) -> DataFrame:
     # their own tops, so even a very large trace spreads over many keys
     return (positions.join(roots, (F.col("trace_id") == F.col("_rt"))
                            & (F.col("top_id") == F.col("_rs")))
-            .join(distinct.select("trace_id", "span_id", "service_name", "span_name",
-                                  "duration_ns"), ["trace_id", "span_id"])
+            .join(distinct.select("trace_id", "span_id", "service_name", "span_name", "duration_ns",
+                                  "start_time_ns", "end_time_ns"), ["trace_id", "span_id"])
             .select("trace_id", "span_id", F.col("depth").alias("position"), "service_name",
-                    "span_name", "duration_ns", F.col("_root.span_id").alias("root_span_id"),
+                    "span_name", "duration_ns", "start_time_ns", "end_time_ns",
+                    F.col("_root.span_id").alias("root_span_id"),
                     F.col("_root.duration_ns").alias("root_duration_ns")))
 
 
@@ -385,14 +389,17 @@ def critical_path(spans: DataFrame) -> DataFrame:
 def slow_trace_breakdown(spans: DataFrame, start, end, k: int = 20) -> DataFrame:
     """For the k slowest traces started in [start, end] (as
     :func:`slowest_traces` ranks them), the time each service spends on the
-    critical path: each path span's duration minus that of the next span on
-    the path (at least 0), summed per service, with its share of the root's
+    critical path: each path span's duration minus the time it shares with the
+    next span on the path, summed per service, with its share of the root's
     duration. The slowest traces are a bounded key list; the path of each is
     ordered inside its own small window."""
     slow = slowest_traces(spans, start, end, k).select("trace_id")
     on_path = critical_path_spans(spans.join(slow, "trace_id", "left_semi"))
-    nxt = F.lead("duration_ns").over(Window.partitionBy("trace_id").orderBy("position"))
-    own = F.greatest(F.lit(0), F.col("duration_ns") - F.coalesce(nxt, F.lit(0)))
+    path = Window.partitionBy("trace_id").orderBy("position")
+    shared = (F.least(F.col("end_time_ns"), F.lead("end_time_ns").over(path))
+              - F.greatest(F.col("start_time_ns"), F.lead("start_time_ns").over(path)))
+    last = F.lead("position").over(path).isNull()
+    own = F.col("duration_ns") - F.when(last, 0).otherwise(F.greatest(F.lit(0), shared))
     per_span = on_path.withColumn("_own", own)
     return (per_span.groupBy("trace_id", "service_name").agg(
         F.sum("_own").cast("long").alias("critical_self_ns"),

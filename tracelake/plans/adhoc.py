@@ -40,6 +40,7 @@ def register_store_views(spark: SparkSession, root: str) -> dict[str, DataFrame]
         "metrics_1h": metric_ops.rollup_metrics(metrics, "1 hour"),
         "log_errors_1h": log_ops.log_errors_hourly(logs),
         "trace_index": traces.trace_index(spans),
+        "service_dependencies_1h": traces.service_dependencies_hourly(spans, exact=False),
         "span_stats_1h": span_stats.span_stats_hourly_sketch(spans),
     }
     register_views(spark, views)

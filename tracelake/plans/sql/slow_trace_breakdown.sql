@@ -25,9 +25,12 @@ walk(trace_id, span_id, pos) AS (
   FROM walk w JOIN c ON c.trace_id = w.trace_id AND c.parent_span_id = w.span_id),
 p AS (
   SELECT w.trace_id, d.service_name, r.root_ns,
-         greatest(0, d.duration_ns - coalesce(lead(d.duration_ns) OVER
-             (PARTITION BY w.trace_id ORDER BY w.pos), 0)) AS own
-  FROM walk w JOIN d USING (trace_id, span_id) JOIN r USING (trace_id))
+         d.duration_ns - coalesce(greatest(0,
+             CASE WHEN lead(w.pos) OVER path IS NOT NULL
+                  THEN least(d.end_time_ns, lead(d.end_time_ns) OVER path)
+                       - greatest(d.start_time_ns, lead(d.start_time_ns) OVER path) END), 0) AS own
+  FROM walk w JOIN d USING (trace_id, span_id) JOIN r USING (trace_id)
+  WINDOW path AS (PARTITION BY w.trace_id ORDER BY w.pos))
 SELECT trace_id, service_name, sum(own)::BIGINT AS critical_self_ns,
        CASE WHEN any_value(root_ns) > 0 THEN sum(own) / any_value(root_ns) END AS share
 FROM p GROUP BY trace_id, service_name

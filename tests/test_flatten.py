@@ -87,3 +87,11 @@ def test_received_counts_equal_record_level_counts(spark, sf):
             .select(F.lit(signal).alias("signal"), "service_name", "received", "stored")
         want = c if want is None else want.unionByName(c)
     check(got, spark_rows(want))
+
+
+def test_number_text_is_plain_up_to_sixteen_digits(spark):
+    from tracelake.functions.columns import double_text
+
+    values = [12345678.9, -12345678.9, 10000000.0, 123456789012345.6, 1e15, 1e16, 1e-05, 0.5, 3.0]
+    got = spark.createDataFrame([(v,) for v in values], "v double").select("v", double_text("v").alias("t")).collect()
+    assert {r.v: r.t for r in got} == {v: repr(v) for v in values}

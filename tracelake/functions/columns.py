@@ -45,12 +45,16 @@ def double_text(c: str | Column) -> Column:
     mant = F.regexp_replace(mant, r"\.0$", "")
     sci = F.concat(mant, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
                    F.lpad(F.abs(exp).cast("string"), 2, "0"))
-    plain_big = F.concat(d.cast("bigint").cast("string"), F.lit(".0"))
+    digits = F.regexp_replace(mant, r"[-.]", "")
+    plain_big = F.concat(F.when(d < 0, F.lit("-")).otherwise(F.lit("")),
+                         F.rpad(F.substring(digits, F.lit(1), exp + 1), exp + 1, F.lit("0")), F.lit("."),
+                         F.when(F.length(digits) > exp + 1, F.substring(digits, exp + 2, F.length(digits)))
+                         .otherwise(F.lit("0")))
     plain_small = F.regexp_replace(d.cast("decimal(38,20)").cast("string"), r"0+$", "")
     absd = F.abs(d)
     return (F.when(d.isNull(), F.lit(None))
             .when(~s.contains("E"), s)
-            .when((absd >= 1e7) & (absd < 1e16) & (d == F.floor(d)), plain_big)
+            .when((absd >= 1e7) & (absd < 1e16), plain_big)
             .when((absd >= 1e-4) & (absd < 1e-3), plain_small)
             .otherwise(sci))
 

@@ -5,7 +5,7 @@ An export request is a tree: resource -> scope -> records. Each level is one
 be stored get a ``reason`` instead of being dropped silently, so the stored
 rows and the reject table together account for every received record.
 
-The same code serves decoded (Parquet/protobuf) requests, whose ids are
+The same code serves decoded (Parquet) requests, whose ids are
 bytes, and OTLP/JSON requests, whose ids are hex text (``ids="hex"``).
 """
 

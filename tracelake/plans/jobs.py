@@ -27,6 +27,7 @@ from tracelake.plans.store import OwnedStore
 from tracelake.streaming import ingest, live, rollups
 
 WEEK = dt.timedelta(days=7)
+HOUR = dt.timedelta(hours=1)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -66,27 +67,27 @@ def busiest(df: DataFrame, column: str) -> str:
 
 # ------------------------------------------------------------- span views
 
-def service_stats(spark, root, now=None, lookback=WEEK):
+def service_stats(spark, root, now=None, lookback=HOUR):
     spans = _t(spark, root, "spans")
     return span_stats.service_stats(spans, now or latest_time(spans), lookback)
 
 
-def service_stats_approx(spark, root, now=None, lookback=WEEK):
+def service_stats_approx(spark, root, now=None, lookback=HOUR):
     spans = _t(spark, root, "spans")
     return span_stats.service_stats_approx(spans, now or latest_time(spans), lookback)
 
 
-def top_services(spark, root, now=None, lookback=WEEK, k=10):
+def top_services(spark, root, now=None, lookback=HOUR, k=10):
     spans = _t(spark, root, "spans")
     return span_stats.top_services(spans, now or latest_time(spans), lookback, k)
 
 
-def ingest_rate(spark, root, now=None, lookback=WEEK):
+def ingest_rate(spark, root, now=None, lookback=HOUR):
     spans = _t(spark, root, "spans")
     return span_stats.ingest_rate(spans, now or latest_time(spans), lookback)
 
 
-def error_rate(spark, root, now=None, lookback=WEEK):
+def error_rate(spark, root, now=None, lookback=HOUR):
     spans = _t(spark, root, "spans")
     return span_stats.error_rate(spans, now or latest_time(spans), lookback)
 

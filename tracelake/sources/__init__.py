@@ -1 +1 @@
-"""Readers for stored tables and landed telemetry (JSON, protobuf, log lines)."""
+"""Readers for stored tables and landed telemetry (JSON, log lines)."""

@@ -82,7 +82,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     one of them (corrupt, empty, an HTML page) gets ``signal`` NULL and is a
     bad line. ``request_id`` identifies the line's content.
     """
-    text = F.regexp_replace(F.col("value"), "\r$", "")
+    text = F.regexp_replace(F.col("value"), r"\r\z", "")
     parsed = lines.select("path", text.alias("value"),
                           F.from_json(text, REQUEST_DDL,
                                       {"mode": "PERMISSIVE"}).alias("_req"))

@@ -83,6 +83,22 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """Words above the lowest frequency that leaves at most DICTIONARY of them, most frequent first.
+
+    Frequencies are told apart to a sixteenth of a power of two, so finding that
+    limit needs about a thousand numbers, whatever the number of words.
+    """
+    level = F.floor(F.log2("n") * 16)
+    lowest, words = 1 << 20, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), key=lambda r: -r["level"]):
+        words += row["count"]
+        if words > DICTIONARY:
+            break
+        lowest = row["level"]
+    return counts.where(level >= lowest).orderBy(F.desc("n"), "word")
+
+
 def _trained(docs: DataFrame, vocabulary, weights: dict[str, np.ndarray], passes: int) -> dict[str, np.ndarray]:
     """Train a copy of the network in every task of ``docs`` and average them by the words they saw."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
@@ -134,7 +150,7 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     spark = docs.sparkSession
     training = docs.where(F.coalesce(learn, F.lit(False))).select("doc_id", "text")
     counts = stored(_word_counts(training), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(DICTIONARY).collect()
+    top = _most_frequent(counts).collect()
 
     @F.pandas_udf("int")
     def ending(words: pd.Series) -> pd.Series:

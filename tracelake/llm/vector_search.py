@@ -3,6 +3,8 @@
 Every vector lies in one cell per hash table. A query looks into its own cell and
 into those next to it, in the order of their estimated chance to hold a near
 vector, and the candidates of all tables are ranked by their exact inner product.
+The likeliest cells are ranked first: what they hold sets the score that a row of
+any later cell must reach, so few rows leave each task however many there are.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ TABLES = 3
 PER_TABLE = 5
 WIDTH = 2.0
 PROBES = 45
+#: Cells of the first table that are visited first, to learn how good a match must be.
+FIRST_PROBES = 5
 LOWEST, CELLS = -2, 4
 BLOCK = 4096
 BUCKET = ["t", "cell", "block"]
@@ -55,7 +59,7 @@ def _probe_order(position: np.ndarray, probes: int) -> np.ndarray:
 
 
 def _cells(rows: DataFrame, dimension: int, longest: float, queries: bool, probes: int) -> DataFrame:
-    """Add ``cells``, a list per table: the one cell of a vector, or those a query visits.
+    """Rows with table ``t`` and ``cell``: the one of a vector, or those a query visits, numbered by ``step``.
 
     Vectors get one more coordinate that gives all the length of the longest, and
     queries a zero there: the largest inner product is then the shortest distance.
@@ -78,7 +82,7 @@ def _cells(rows: DataFrame, dimension: int, longest: float, queries: bool, probe
     each = probes if queries else 1
     cells = rows.select("vec_id", "v").mapInArrow(add, f"vec_id bigint, v {rows.schema['v'].dataType.simpleString()}, cells array<bigint>")
     return (cells.select("vec_id", "v", F.posexplode("cells").alias("at", "cell")).where("cell >= 0")
-            .select("vec_id", "v", F.floor(F.col("at") / each).cast("int").alias("t"), "cell"))
+            .select("vec_id", "v", F.floor(F.col("at") / each).cast("int").alias("t"), "cell", (F.col("at") % each).alias("step")))
 
 
 def _best(found: list[tuple], k: int) -> tuple:
@@ -95,7 +99,10 @@ def _best(found: list[tuple], k: int) -> tuple:
 
 
 def _match(k: int):
-    """Rank each block of vectors for the queries that visit it; rows come sorted, vectors first."""
+    """Rank each block of vectors for the queries that visit it; rows come sorted, vectors first.
+
+    Rows below a query's ``least`` score are left out.
+    """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
@@ -108,7 +115,7 @@ def _match(k: int):
             if not batch.num_rows:
                 continue
             codes = np.stack([np.asarray(batch.column(c)).astype(np.int64) for c in [*BUCKET, "is_query"]])
-            ids, v = np.asarray(batch.column("vec_id")), matrix(batch.column("v"))
+            ids, v, least_of = np.asarray(batch.column("vec_id")), matrix(batch.column("v")), np.asarray(batch.column("least"))
             cuts = np.r_[0, np.flatnonzero((codes[:, 1:] != codes[:, :-1]).any(axis=0)) + 1, len(ids)]
             for start, end in itertools.pairwise(cuts.tolist()):
                 key, is_query = tuple(codes[:3, start].tolist()), codes[3, start]
@@ -126,7 +133,9 @@ def _match(k: int):
                 for first in range(start, end, 512):
                     asked, q = ids[first:min(end, first + 512)], v[first:min(end, first + 512)]
                     score = np.where(asked[:, None] == own, -np.inf, q @ x.T)
-                    least = np.partition(score, -k, axis=1)[:, -k] if len(own) > k else np.full(len(q), -np.inf)
+                    least = least_of[first:first + len(q)]
+                    if len(own) > k:
+                        least = np.maximum(least, np.partition(score, -k, axis=1)[:, -k])
                     # Rounding may part equal products: keep all near the last place, then multiply row by row.
                     i, j = np.nonzero((score >= least[:, None] - 1e-9 * np.abs(np.where(np.isfinite(least), least, 0))[:, None]) & np.isfinite(score))
                     rows = _best([(asked[i], own[j], (q[i] * x[j]).sum(axis=1))], k)
@@ -165,19 +174,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = P
     index = stored(_cells(rows, dimension, longest, False, probes), "vector-index")
     sizes = index.groupBy("t", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
 
-    def ranked(index: DataFrame, visits: DataFrame) -> DataFrame:
-        both = (index.withColumn("is_query", F.lit(0)).unionByName(visits.withColumn("is_query", F.lit(1)))
+    def matches(index: DataFrame, visits: DataFrame) -> DataFrame:
+        both = (index.withColumns({"is_query": F.lit(0), "least": F.lit(float("-inf"))}).unionByName(visits.withColumn("is_query", F.lit(1)))
                 .repartition(*BUCKET).sortWithinPartitions(*BUCKET, "is_query"))
-        found = both.select(*BUCKET, "is_query", "vec_id", "v").mapInArrow(_match(k), "query_id bigint, vec_id bigint, score double")
+        return both.select(*BUCKET, "is_query", "least", "vec_id", "v").mapInArrow(_match(k), "query_id bigint, vec_id bigint, score double")
+
+    def ranked(found: DataFrame) -> DataFrame:
         best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(best))
+        return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best))
                 .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
     sized = F.broadcast(sizes)
     blocks = index.join(sized, ["t", "cell"]).select("vec_id", "v", "t", "cell", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("block"))
     visits = _cells(asked, dimension, longest, True, probes).join(sized, ["t", "cell"]).select(
-        "vec_id", "v", "t", "cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    answers = stored(ranked(blocks, visits), "neighbours")
+        "vec_id", "v", "t", "cell", "step", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    is_first = (F.col("t") == 0) & (F.col("step") < FIRST_PROBES)
+    first = stored(ranked(matches(blocks.where("t = 0"), visits.where(is_first).drop("step").withColumn("least", F.lit(float("-inf"))))), "first-neighbours")
+    reached = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("reached"))
+    later = (visits.where(~is_first).join(reached, "vec_id", "left")
+             .select("vec_id", "v", *BUCKET, F.coalesce("reached", F.lit(float("-inf"))).alias("least")))
+    answers = stored(ranked(matches(blocks, later).unionByName(first.drop("rank"))), "neighbours")
     available = rows.count() - 1
     full = answers.groupBy("query_id").count().where(F.col("count") >= min(k, available)).select("query_id")
     short = stored(asked.join(full, asked["vec_id"] == full["query_id"], "left_anti"), "short-queries")
@@ -185,5 +201,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = P
         return answers
     parts = available // BLOCK + 1
     every = rows.select("vec_id", "v", F.lit(0).alias("t"), F.lit(0).cast("bigint").alias("cell"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("block"))
-    again = short.select("vec_id", "v", F.lit(0).alias("t"), F.lit(0).cast("bigint").alias("cell"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1).cast("int"))).alias("block"))
-    return answers.join(full, "query_id", "left_semi").unionByName(ranked(every, again))
+    again = short.select("vec_id", "v", F.lit(0).alias("t"), F.lit(0).cast("bigint").alias("cell"), F.lit(float("-inf")).alias("least"),
+                         F.explode(F.sequence(F.lit(0), F.lit(parts - 1).cast("int"))).alias("block"))
+    return answers.join(full, "query_id", "left_semi").unionByName(ranked(matches(every, again)))

@@ -10,6 +10,7 @@ encoding of the text before it.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,6 +24,7 @@ UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 WORD_END = b"\xfe"  # never part of UTF-8
 SLICE_CHARS = 4 << 20
 CACHED_WORDS = 300_000
+CACHED_PAIRS = 2_000_000
 
 
 class PieceModel:
@@ -53,29 +55,27 @@ class PieceModel:
                 self.pieces[piece], self.scores[piece] = i, model.get_score(i)
                 self.texts.append(piece.replace(BLANK, " ").encode())
         self._names = sorted(self.pieces)
-        self._depth = max(len(p.encode()) for p in self._names)
+        self._lengths = np.array([len(p.encode()) for p in self._names])
+        self._depth = int(self._lengths.max())
         self._first = np.array([p.encode() for p in self._names], f"S{self._depth}")
         self._after = np.array([p.encode().ljust(self._depth, b"\xff") for p in self._names], f"S{self._depth}")
-        self._neighbours: dict[tuple[str, str], bool] = {}
+        self._neighbours: dict[int, bool] = {}
         self._cache: dict[str, bytes] = {}
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` from single characters ends in these two pieces."""
-        known = self._neighbours.get((left, right))
-        if known is None:
-            parts = list(left + right)
-            while len(parts) > 1:
-                scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
-                best = max(scores)
-                if best == -np.inf:
-                    break
-                at = scores.index(best)
-                parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            known = parts == ([left, right] if left else [right])
-            if len(self._neighbours) > 2_000_000:
-                self._neighbours.clear()
-            self._neighbours[left, right] = known
-        return known
+        known = self.scores.get
+        parts = list(left + right)
+        scores = [known(a + b, -np.inf) for a, b in itertools.pairwise(parts)]
+        while scores and (best := max(scores)) != -np.inf:
+            at = scores.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = known(parts[at - 1] + parts[at], -np.inf)
+            if at < len(scores):
+                scores[at] = known(parts[at] + parts[at + 1], -np.inf)
+        return parts == ([left, right] if left else [right])
 
     def _edges(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Start and piece number of every occurrence of every piece."""
@@ -90,11 +90,19 @@ class PieceModel:
         place = starts[order[np.arange(len(piece)) + np.repeat(low - np.cumsum(found) + found, found)]]
         return place, piece
 
-    def _apart(self, left: np.ndarray, right: np.ndarray, names: list[str]) -> np.ndarray:
-        """``_stay_apart`` for pairs of piece numbers; -1 on the left is the start of a word."""
+    def _apart(self, left: np.ndarray, right: np.ndarray, names: list[str], codes: np.ndarray) -> np.ndarray:
+        """``_stay_apart`` for pairs of piece numbers; -1 on the left is the start of a word.
+
+        Answers are kept under ``codes``, which mean the same piece in every batch.
+        """
         pairs, where = np.unique((left + 1) * len(names) + right, return_inverse=True)
-        known = [self._stay_apart(names[a - 1] if a else "", names[b])
-                 for a, b in zip((pairs // len(names)).tolist(), (pairs % len(names)).tolist(), strict=True)]
+        left, right = pairs // len(names), pairs % len(names)
+        keys = (np.where(left > 0, codes[left - 1] + 1, 0) * (1 << 32) + codes[right]).tolist()
+        if len(self._neighbours) > CACHED_PAIRS:
+            self._neighbours.clear()
+        known = list(map(self._neighbours.get, keys))
+        for i in [i for i, answer in enumerate(known) if answer is None]:
+            known[i] = self._neighbours[keys[i]] = self._stay_apart(names[left[i] - 1] if left[i] else "", names[right[i]])
         return np.array(known, bool)[where]
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
@@ -116,8 +124,9 @@ class PieceModel:
         for i, char in enumerate(strange):
             at = np.array([m.start() for m in re.finditer(re.escape(char.encode()), text)])
             place, piece = np.concatenate([place, at]), np.concatenate([piece, np.full(len(at), len(self._names) + i)])
-        lengths = np.array([len(n.encode()) for n in names])
-        offset = place - starts[np.searchsorted(starts, place, "right") - 1]
+        lengths = np.concatenate([self._lengths, np.array([len(c.encode()) for c in strange], np.int64)])
+        codes = np.concatenate([np.arange(len(self._names)), np.array([len(self._names) + ord(c) for c in strange], np.int64)])
+        offset = place - np.repeat(starts, sizes + 1)[place]
         order = np.argsort(offset, kind="stable")
         place, piece, offset = place[order], piece[order], offset[order]
         last = np.full(len(text) + 1, -2)  # the piece that ends here, if the encoding may stop here
@@ -128,7 +137,7 @@ class PieceModel:
             open_edges = np.flatnonzero(left != -2)
             if len(open_edges):
                 right = piece[lo:hi][open_edges]
-                valid = self._apart(left[open_edges], right, names)
+                valid = self._apart(left[open_edges], right, names, codes)
                 right = right[valid]
                 last[place[lo:hi][open_edges[valid]] + lengths[right]] = right
         found, position, word = [], starts + sizes, np.arange(len(words))
@@ -154,9 +163,9 @@ class PieceModel:
         cache = self._cache
         if len(cache) > CACHED_WORDS:
             cache.clear()
-        new = list({w for words in units for w in words if w not in cache})
+        new = list(set().union(*units).difference(cache))
         cache.update(self._encode_words(new))
-        return [b"".join([cache[w] for w in words]) for words in units]
+        return [b"".join(map(cache.__getitem__, words)) for words in units]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of a list of ids, without the blank that encoding puts in front."""

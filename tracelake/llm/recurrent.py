@@ -39,7 +39,12 @@ def new_weights(counts: np.ndarray, ending_counts: np.ndarray, seed: int = 3) ->
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + np.float32(0.5)
+    """In place, by way of the hyperbolic tangent, which does not overflow."""
+    x *= np.float32(0.5)
+    np.tanh(x, out=x)
+    x *= np.float32(0.5)
+    x += np.float32(0.5)
+    return x
 
 
 def lanes(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,16 +86,19 @@ class Recurrent:
     def _run(self, h: np.ndarray, words: np.ndarray, keep: list | None) -> tuple[np.ndarray, np.ndarray]:
         """States before each word of a window, and the state after it."""
         states = np.empty((*words.shape, STATE), np.float32)
-        for t, word in enumerate(words):
+        ends = words == END
+        any_end = ends.any(axis=1).tolist()
+        for t, g in enumerate(self.w["inputs"][words]):
             states[t] = h
-            g, a = self.w["inputs"][word], h @ self.w["state"]
+            a = h @ self.w["state"]
             gates = _sigmoid(g[:, :2 * STATE] + a[:, :2 * STATE])
             z, r = gates[:, :STATE], gates[:, STATE:]
             new = np.tanh(g[:, 2 * STATE:] + r * a[:, 2 * STATE:])
             if keep is not None:
                 keep.append((h, z, r, new, a[:, 2 * STATE:]))
             h = new + z * (h - new)
-            h[word == END] = 0  # the next document starts afresh
+            if any_end[t]:
+                h[ends[t]] = 0  # the next document starts afresh
         return states, h
 
     def _predict(self, states: np.ndarray, target: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None, dict]:
@@ -159,19 +167,25 @@ class Recurrent:
             _, back, grads = self._predict(states[real], part[real], True)
             from_output = np.zeros(states.shape, np.float32)
             from_output[real] = back
-            to_inputs = np.empty((*part.shape, 3 * STATE), np.float32)
-            grads["state"] = np.zeros_like(self.w["state"])
+            to_inputs, to_states = (np.empty((*part.shape, 3 * STATE), np.float32) for _ in range(2))
+            ends, back_to_state = inputs == END, np.ascontiguousarray(self.w["state"].T)
+            any_end = ends.any(axis=1).tolist()
             after = np.zeros_like(h)
             for t in range(len(part) - 1, -1, -1):
                 before, z, r, new, inner = steps[t]
-                after[inputs[t] == END] = 0
-                d_new = after * (1 - z) * (1 - new * new)
-                d_z = after * (before - new) * z * (1 - z)
-                d_r = d_new * inner * r * (1 - r)
-                to_inputs[t] = np.concatenate([d_z, d_r, d_new], axis=1)
-                to_state = np.concatenate([d_z, d_r, d_new * r], axis=1)
-                grads["state"] += before.T @ to_state
-                after = after * z + to_state @ self.w["state"].T + from_output[t]
+                if any_end[t]:
+                    after[ends[t]] = 0
+                to_input, to_state = to_inputs[t], to_states[t]
+                old = after * z
+                d_new = (after - old) * (1 - new * new)
+                to_input[:, :STATE] = old * (before - new) * (1 - z)
+                d_new_r = d_new * r
+                to_input[:, STATE:2 * STATE] = d_new_r * inner * (1 - r)
+                to_input[:, 2 * STATE:] = d_new
+                to_state[:] = to_input
+                to_state[:, 2 * STATE:] = d_new_r
+                after = old + to_state @ back_to_state + from_output[t]
+            grads["state"] = states.reshape(-1, STATE).T @ to_states.reshape(-1, 3 * STATE)
             flat, d = inputs.ravel(), to_inputs.reshape(-1, 3 * STATE)
             order = np.argsort(flat, kind="stable")
             used, at = np.unique(flat[order], return_index=True)

@@ -56,7 +56,7 @@ class PieceModel:
                 self.texts.append(piece.replace(BLANK, " ").encode())
         self._names = sorted(self.pieces)
         self._lengths = np.array([len(p.encode()) for p in self._names])
-        self._depth = int(self._lengths.max())
+        self._depth = max(8, int(self._lengths.max()))
         self._first = np.array([p.encode() for p in self._names], f"S{self._depth}")
         self._after = np.array([p.encode().ljust(self._depth, b"\xff") for p in self._names], f"S{self._depth}")
         self._neighbours: dict[int, bool] = {}
@@ -81,9 +81,12 @@ class PieceModel:
         """Start and piece number of every occurrence of every piece."""
         padded = np.frombuffer(text + WORD_END * self._depth, np.uint8)
         starts = np.flatnonzero(((padded[:len(text)] & 0xC0) != 0x80) & (padded[:len(text)] != WORD_END[0]))
-        suffixes = np.lib.stride_tricks.sliding_window_view(padded, self._depth)[starts].view(f"S{self._depth}").ravel()
-        order = np.argsort(suffixes)
-        suffixes = suffixes[order]
+        # Numbers sort faster than strings, so the first eight bytes bring most suffixes into place.
+        order = np.argsort(np.lib.stride_tricks.sliding_window_view(padded, 8)[starts].view(">u8").ravel().astype(np.uint64))
+        windows = np.lib.stride_tricks.sliding_window_view(padded, self._depth)
+        suffixes = windows[starts[order]].view(f"S{self._depth}").ravel()
+        rest = np.argsort(suffixes, kind="stable")
+        order, suffixes = order[rest], suffixes[rest]
         low, high = np.searchsorted(suffixes, self._first), np.searchsorted(suffixes, self._after, "right")
         found = high - low
         piece = np.repeat(np.arange(len(found)), found)
@@ -127,7 +130,8 @@ class PieceModel:
         lengths = np.concatenate([self._lengths, np.array([len(c.encode()) for c in strange], np.int64)])
         codes = np.concatenate([np.arange(len(self._names)), np.array([len(self._names) + ord(c) for c in strange], np.int64)])
         offset = place - np.repeat(starts, sizes + 1)[place]
-        order = np.argsort(offset, kind="stable")
+        # Short numbers are sorted by radix, in linear time.
+        order = np.argsort(offset.astype(np.uint16) if sizes.max() < 1 << 16 else offset, kind="stable")
         place, piece, offset = place[order], piece[order], offset[order]
         last = np.full(len(text) + 1, -2)  # the piece that ends here, if the encoding may stop here
         last[starts] = -1

@@ -141,17 +141,18 @@ def test_export_job_writes_all_spans(spark):
     assert max(counts) <= 1000
 
 
-def _round_trip(spark, lines, signal):
-    parsed = otlp_json.parse_lines(lines.select(F.lit(f"x/{signal}/y").alias("path"), "value"))
+def _round_trip(spark, lines, signal, folder):
+    export.write_lines(lines, f"{folder}/{signal}")
+    parsed = otlp_json.parse_lines(otlp_json.read_otlp_json_files(spark, f"{folder}/{signal}"))
     return otlp_json.envelopes(parsed, signal)
 
 
-def test_log_export_round_trip(spark):
+def test_log_export_round_trip(spark, tmp_dir):
     from tracelake.schemas import LOGS_DDL
     logs = read_table(spark, data_dir("odd"), "log_records")
     lines = export.export_log_lines(logs, 40)
     assert sum(r.records for r in lines.collect()) == logs.count()
-    back = flatten.flatten_logs(_round_trip(spark, lines, "logs"), ids="hex")
+    back = flatten.flatten_logs(_round_trip(spark, lines, "logs", tmp_dir), ids="hex")
     # OTLP carries nanoseconds only; some stored rows' microsecond timestamps
     # differ from their nanosecond twins, so the twins are compared
     cols = [c for c in column_names(LOGS_DDL)
@@ -163,12 +164,12 @@ def test_log_export_round_trip(spark):
     assert not a and not b, (a, b)
 
 
-def test_metric_export_round_trip(spark):
+def test_metric_export_round_trip(spark, tmp_dir):
     from tracelake.schemas import METRICS_DDL
     metrics = read_table(spark, data_dir("odd"), "metric_points")
     lines = export.export_metric_lines(metrics, 40)
     assert sum(r.records for r in lines.collect()) == metrics.count()
-    back = flatten.flatten_metrics(_round_trip(spark, lines, "metrics"))
+    back = flatten.flatten_metrics(_round_trip(spark, lines, "metrics", tmp_dir))
     cols = [c for c in column_names(METRICS_DDL) if c not in ("resource_attributes", "timestamp")]
     a, b = multiset_diff(spark_rows(back.select(*cols)), spark_rows(metrics.select(*cols)))
     assert not a and not b, (a, b)

@@ -12,7 +12,7 @@ from conftest import data_dir
 from tracelake.operators import logs as log_ops
 from tracelake.operators import metrics as metric_ops
 from tracelake.operators import traces
-from tracelake.plans import jobs
+from tracelake.plans import jobs, tables
 from tracelake.sources.tables import read_table, table_path
 from tracelake.streaming import ingest, rollups
 
@@ -147,3 +147,18 @@ def test_compaction_merges_rollup_partials(spark, tmp_dir):
     compacted = compaction.compact_partition(store, month, files=2,
                                              merge=metric_ops.merge_rollups)
     same(compacted, metric_ops.rollup_metrics(metrics, "5 minutes"))
+
+
+@pytest.mark.parametrize("job, table, width", [
+    (jobs.query_metrics_5m, "metrics_5m", "5 minutes"), (jobs.query_metrics_1h, "metrics_1h", "1 hour")])
+def test_stored_tier_answers_without_raw_points(spark, tmp_dir, job, table, width):
+    points = read_table(spark, data_dir("sf0.001"), "metric_points")
+    tables.write_table(metric_ops.rollup_metrics(points, width), f"{tmp_dir}/{table}", "timestamp")
+    name = jobs.busiest(points, "metric_name")
+    start, end = points.selectExpr("min(timestamp)", "max(timestamp)").first()
+    got = job(spark, f"{tmp_dir}/no-raw-points", name, stored=f"{tmp_dir}/{table}")
+    expected = metric_ops.query_rollup_tier(metric_ops.rollup_metrics(points, width), name,
+                                            start - dt.timedelta(hours=1), end)
+    rows = spark_rows(expected)
+    a, b = multiset_diff(spark_rows(got), rows)
+    assert rows and not a and not b, (a, b)

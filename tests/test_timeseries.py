@@ -112,6 +112,19 @@ def py_bucket_quantile(counts, bounds, q):
     return None
 
 
+def test_counter_rate_of_matching_series(spark):
+    metrics = read_table(spark, data_dir("sf0.1"), "metric_points")
+    name = "api_requests_total"
+    every = spark_rows(timeseries.counter_rate(metrics, name, START, END, "1 hour", "1 hour"))
+    attributes = next(r[2] for r in every if r[2])
+    key, value = next(iter(dict(attributes).items()))
+    got = spark_rows(timeseries.counter_rate(metrics, name, START, END, "1 hour", "1 hour",
+                                             {key: value}))
+    expected = [r for r in every if dict(r[2]).get(key) == value]
+    a, b = multiset_diff(got, expected)
+    assert expected and not a and not b, (a, b)
+
+
 @pytest.mark.parametrize("q", [0.5, 0.95, 0.99])
 def test_histogram_quantile(spark, q):
     metric = "api_request_seconds"

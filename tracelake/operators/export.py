@@ -109,7 +109,7 @@ def write_otlp_json(spark: SparkSession, spans: DataFrame, path: str,
                     max_spans: int = 1000) -> DataFrame:
     """Write export lines as text files under ``path``; returns one row per
     written line: its file and its span count."""
-    export_lines(spans, max_spans).select("value").write.mode("errorifexists").text(path)
+    write_lines(export_lines(spans, max_spans), path)
     written = spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), "value")
     per_line = F.aggregate(F.flatten(F.transform(
         F.from_json("value", "resourceSpans array<struct<scopeSpans:array<struct<"
@@ -119,6 +119,12 @@ def write_otlp_json(spark: SparkSession, spans: DataFrame, path: str,
     return written.select("path", per_line.cast("long").alias("spans"))
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write export lines of any signal as text files under the new folder
+    ``path``, for ``read_otlp_json_files`` to read back."""
+    lines.select("value").write.mode("errorifexists").text(path)
+
+
 def _chunked_lines(rows: DataFrame, record: str, resource_field: str, scope_field: str,
                    records_field: str, max_records: int) -> DataFrame:
     """Group (resource, scope, record struct) rows into export request lines

@@ -102,6 +102,13 @@ def _require(metric_name, start_time, end_time):
         raise ValueError("start_time and end_time are required")
 
 
+def with_attributes(rows: DataFrame, filters: dict[str, str] | None) -> DataFrame:
+    """Rows whose attributes hold every pair of ``filters``."""
+    for key, value in (filters or {}).items():
+        rows = rows.where(F.try_element_at(F.col("attributes"), F.lit(key)) == F.lit(value))
+    return rows
+
+
 def query_metrics_raw(metrics: DataFrame, metric_name: str, start_time, end_time,
                       service_name: str = "", aggregation: str = "avg") -> DataFrame:
     """Aggregate raw points of one metric per epoch-aligned five-minute bucket
@@ -208,8 +215,7 @@ def query_metrics_grouped(metrics: DataFrame, metric_name: str, start_time, end_
         .where(F.col("metric_name") == F.lit(metric_name))
     if service_name:
         rows = rows.where(F.col("service_name") == F.lit(service_name))
-    for key, value in (filters or {}).items():
-        rows = rows.where(F.try_element_at(F.col("attributes"), F.lit(key)) == F.lit(value))
+    rows = with_attributes(rows, filters)
     label = (F.try_element_at(F.col("attributes"), F.lit(group_by)) if group_by
              else F.lit(None).cast("string"))
     value = {"avg": F.avg("value"), "min": F.min("value"), "max": F.max("value"),

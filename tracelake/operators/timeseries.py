@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tracelake.functions.columns import series_key
 from tracelake.functions.timeutil import (bucket_start, duration_micros, time_filter,
                                           to_utc)
+from tracelake.operators.metrics import with_attributes
 
 SERIES = ["metric_name", "service_name", "metric_type", "_series"]
 # the remaining stored columns, so that only whole repeated rows count once
@@ -103,10 +104,12 @@ def _extrapolated_rate(range_ns: int) -> Column:
 
 
 def counter_rate(metrics: DataFrame, metric_name: str, start, end, step="1 minute",
-                 range_="5 minutes") -> DataFrame:
+                 range_="5 minutes", filters: dict[str, str] | None = None) -> DataFrame:
     """Per-second increase of a counter per series at each evaluation time,
-    allowing for resets; windows with fewer than two sample times give no row."""
-    return _keyed_counter_rate(metrics, metric_name, start, end, step, range_).drop("_series")
+    allowing for resets; windows with fewer than two sample times give no row.
+    Only series whose attributes match every pair of ``filters`` count."""
+    return _keyed_counter_rate(with_attributes(metrics, filters), metric_name, start, end, step,
+                               range_).drop("_series")
 
 
 def _keyed_counter_rate(metrics, metric_name, start, end, step, range_) -> DataFrame:

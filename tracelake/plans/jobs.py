@@ -249,26 +249,34 @@ def query_metrics_raw(spark, root, metric_name=None, aggregation="avg"):
                                         aggregation=aggregation)
 
 
-def query_metrics_5m(spark, root, metric_name=None, aggregation="avg"):
-    m = _t(spark, root, "metric_points")
-    start, end = _metric_range(m)
-    return metric_ops.query_metrics_5m(m, metric_name or busiest(m, "metric_name"), start, end,
-                                       aggregation=aggregation)
+def _query_stored_tier(spark, root, table, metric_name, aggregation, stored):
+    """Answer from the rollup table at ``stored``, which outlives the raw
+    points; without one, the table is first written from them."""
+    if stored:
+        subject = tier = tables.read_table_back(spark, stored, schemas.STORES[table][0])
+    else:
+        subject = _t(spark, root, "metric_points")
+        width = {"metrics_5m": "5 minutes", "metrics_1h": "1 hour"}[table]
+        tier = _materialize(spark, metric_ops.rollup_metrics(subject, width), table)
+    start, end = _metric_range(subject)
+    return metric_ops.query_rollup_tier(tier, metric_name or busiest(subject, "metric_name"),
+                                        start, end, aggregation=aggregation)
 
 
-def query_metrics_1h(spark, root, metric_name=None, aggregation="avg"):
-    m = _t(spark, root, "metric_points")
-    start, end = _metric_range(m)
-    return metric_ops.query_metrics_1h(m, metric_name or busiest(m, "metric_name"), start, end,
-                                       aggregation=aggregation)
+def query_metrics_5m(spark, root, metric_name=None, aggregation="avg", stored=None):
+    return _query_stored_tier(spark, root, "metrics_5m", metric_name, aggregation, stored)
+
+
+def query_metrics_1h(spark, root, metric_name=None, aggregation="avg", stored=None):
+    return _query_stored_tier(spark, root, "metrics_1h", metric_name, aggregation, stored)
 
 
 def query_metrics_tiered(spark, root, metric_name=None, now=None, aggregation="avg"):
-    m = _t(spark, root, "metric_points")
-    start, end = _metric_range(m)
-    now = now or end + dt.timedelta(days=40)
-    return metric_ops.query_metrics(m, metric_name or busiest(m, "metric_name"), start, end,
-                                    now, aggregation=aggregation)
+    start, end = _metric_range(_t(spark, root, "metric_points"))
+    tier = metric_ops.choose_tier(start, now or end + dt.timedelta(days=40))
+    if tier == "raw":
+        return query_metrics_raw(spark, root, metric_name, aggregation)
+    return _query_stored_tier(spark, root, f"metrics_{tier}", metric_name, aggregation, None)
 
 
 def query_metrics_grouped(spark, root, metric_name=None, group_by="route", filters=None):
@@ -287,10 +295,12 @@ def _histogram_name(m: DataFrame) -> str:
     return busiest(m.where(F.col("metric_type") == "histogram"), "metric_name")
 
 
-def counter_rate(spark, root, metric_name=None, step="5 minutes", range_="5 minutes"):
+def counter_rate(spark, root, metric_name=None, step="5 minutes", range_="5 minutes",
+                 filters=None):
     m = _t(spark, root, "metric_points")
     start, end = _metric_range(m)
-    return timeseries.counter_rate(m, metric_name or _counter_name(m), start, end, step, range_)
+    return timeseries.counter_rate(m, metric_name or _counter_name(m), start, end, step, range_,
+                                   filters)
 
 
 def histogram_quantile(spark, root, metric_name=None, q=0.95):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from compare import multiset_diff, spark_rows
 from conftest import data_dir
 from tracelake.operators import flatten
+from tracelake.plans import jobs
 from tracelake.schemas import LOGS_DDL, SPANS_DDL
 from tracelake.sources import log_files
 from tracelake.sources.tables import read_table, table_path
@@ -30,12 +31,24 @@ def test_export_ingest_resumes_without_duplicates(spark, tmp_dir):
     same(ingest.read_rejects(spark, tmp_dir, "traces"), flatten.split_invalid_spans(exports))
 
 
+def test_streams_share_a_store(spark, tmp_dir):
+    root = data_dir("odd")
+    rows = jobs.ingest_trace_exports(spark, root, tmp_dir).count()
+    assert jobs.ingest_trace_exports(spark, root, tmp_dir).count() == rows
+    # another stream starts from batch 0 as well, and replaces nothing
+    paths = ingest.IngestPaths(tmp_dir, "second-source")
+    source = ingest.file_stream(spark, table_path(root, "trace_exports"))
+    ingest.start_export_ingest(source, "traces", paths).awaitTermination()
+    stored = ingest.read_ingested(spark, paths.store("spans"), SPANS_DDL)
+    assert rows > 0 and stored.count() == 2 * rows
+
+
 def test_replayed_batch_overwrites_itself(spark, tmp_dir):
     exports = read_table(spark, data_dir("odd"), "log_exports")
     exploded = flatten.exploded_logs(exports)
     paths = ingest.IngestPaths(tmp_dir)
     for _ in range(2):  # the same batch id written twice, as after a failure
-        ingest._store_signal_batch(exploded, "logs", paths, 5)
+        ingest._store_signal_batch(exploded, "logs", paths, 5, "one-stream")
     same(ingest.read_ingested(spark, paths.store("log_records"), LOGS_DDL),
          flatten.flatten_logs(exports))
 

@@ -410,8 +410,10 @@ def _out(spark: SparkSession, purpose: str) -> str:
 
 
 def _ingest(spark, root, table, signal, restarts: int = 0, trigger=None,
-            max_files_per_trigger=None):
-    out = _out(spark, f"ingest-{signal}")
+            max_files_per_trigger=None, destination=None):
+    """Ingest into the lasting store under ``destination``, where a later call
+    adds only what is new; without one, into a store of its own."""
+    out = destination or _out(spark, f"ingest-{signal}")
     source = table_path(root, table)
     for _ in range(restarts + 1):
         query = ingest.start_export_ingest(
@@ -432,39 +434,39 @@ def _finish(query, trigger) -> None:
         query.stop()
 
 
-def ingest_trace_exports(spark, root):
-    return _ingest(spark, root, "trace_exports", "traces")
+def ingest_trace_exports(spark, root, destination=None):
+    return _ingest(spark, root, "trace_exports", "traces", destination=destination)
 
 
-def ingest_log_exports(spark, root):
-    return _ingest(spark, root, "log_exports", "logs")
+def ingest_log_exports(spark, root, destination=None):
+    return _ingest(spark, root, "log_exports", "logs", destination=destination)
 
 
-def ingest_metric_exports(spark, root):
-    return _ingest(spark, root, "metric_exports", "metrics")
+def ingest_metric_exports(spark, root, destination=None):
+    return _ingest(spark, root, "metric_exports", "metrics", destination=destination)
 
 
 STREAM_TRIGGER = {"processingTime": "10 seconds"}
 
 
-def stream_ingest_traces(spark, root, restarts=1):
-    return _ingest(spark, root, "trace_exports", "traces", restarts, STREAM_TRIGGER, 1)
+def stream_ingest_traces(spark, root, restarts=1, trigger=STREAM_TRIGGER, destination=None):
+    return _ingest(spark, root, "trace_exports", "traces", restarts, trigger, 1, destination)
 
 
-def stream_ingest_logs(spark, root, restarts=1):
-    return _ingest(spark, root, "log_exports", "logs", restarts, STREAM_TRIGGER, 1)
+def stream_ingest_logs(spark, root, restarts=1, trigger=STREAM_TRIGGER, destination=None):
+    return _ingest(spark, root, "log_exports", "logs", restarts, trigger, 1, destination)
 
 
-def stream_ingest_metrics(spark, root, restarts=1):
-    return _ingest(spark, root, "metric_exports", "metrics", restarts, STREAM_TRIGGER, 1)
+def stream_ingest_metrics(spark, root, restarts=1, trigger=STREAM_TRIGGER, destination=None):
+    return _ingest(spark, root, "metric_exports", "metrics", restarts, trigger, 1, destination)
 
 
 def _json_lines_stream(spark, root):
     return ingest.file_stream(spark, table_path(root, "otlp_json_lines"))
 
 
-def ingest_otlp_json_files(spark, root):
-    out = _out(spark, "ingest-otlp-json")
+def ingest_otlp_json_files(spark, root, destination=None):
+    out = destination or _out(spark, "ingest-otlp-json")
     query = ingest.start_json_ingest(_json_lines_stream(spark, root), ingest.IngestPaths(out))
     _finish(query, None)
     return ingest.json_ingest_summary(spark, out)

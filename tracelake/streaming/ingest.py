@@ -3,10 +3,10 @@
 Every ingest is a Structured Streaming query. Each micro-batch is flattened
 and validated once (cached for the batch), then its stored rows, rejects and
 quarantined lines are written with :func:`write_batch`: partitioned by UTC
-date and by batch id, with dynamic partition overwrite. A batch replayed
-after a failure rewrites exactly its own partitions, so the stores end up
-with the same rows as one uninterrupted run, and an empty batch writes
-nothing. The batch jobs are the same queries run with ``availableNow``.
+date, by stream and by batch id, with dynamic partition overwrite. A batch
+replayed after a failure rewrites exactly its own partitions, so the stores
+end up with the same rows as one uninterrupted run, and an empty batch writes
+nothing. Several streams can share a store: each has its own checkpoint and id. The batch jobs are the same queries run with ``availableNow``.
 """
 
 from __future__ import annotations
@@ -24,12 +24,21 @@ from tracelake.sources import log_files, otlp_json
 from tracelake.sources.tables import read_store
 
 BATCH_COLUMN = "batch"
+WRITER_COLUMN = "writer"
+
+
+def writer_of(batch: DataFrame) -> str:
+    """Id of the stream a micro-batch belongs to. It lasts as long as the
+    stream's checkpoint, so a new checkpoint never replaces older rows."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, time_col: str | None = "timestamp",
-                sort_cols: tuple[str, ...] = (), granularity: str = "day") -> None:
+                sort_cols: tuple[str, ...] = (), granularity: str = "day",
+                writer: str | None = None) -> None:
     """Write one micro-batch's rows under ``date=<UTC day>/batch=<id>`` (or
-    ``month=<first day>/batch=<id>``), replacing only those partitions."""
+    ``month=<first day>/batch=<id>``), replacing only those partitions. In a
+    store that several streams share, ``writer`` keeps their batches apart."""
     out = df
     parts = [BATCH_COLUMN]
     if time_col is not None:
@@ -38,33 +47,39 @@ def write_batch(df: DataFrame, path: str, batch_id: int, time_col: str | None =
         out = out.withColumn(part, value if granularity == "day" else F.trunc(value, "month"))
         parts = [part, BATCH_COLUMN]
     out = out.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
+    if writer is not None:
+        out = out.withColumn(WRITER_COLUMN, F.lit(writer))
+        parts.insert(-1, WRITER_COLUMN)
     if sort_cols:
         out = out.sortWithinPartitions(*parts, *sort_cols)
-    writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .option("compression", "zstd"))
+    files = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .option("compression", "zstd"))
     if "trace_id" in df.columns:
         # point lookups by trace id skip row groups through a Bloom filter
-        writer = writer.option("parquet.bloom.filter.enabled#trace_id", "true")
-    writer.partitionBy(*parts).parquet(path)
+        files = files.option("parquet.bloom.filter.enabled#trace_id", "true")
+    files.partitionBy(*parts).parquet(path)
 
 
 def read_ingested(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Rows of a store written by :func:`write_batch`, in its fixed schema."""
-    df = read_store(spark, path, ddl + ", date date, batch bigint")
+    df = read_store(spark, path, ddl + ", date date, writer string, batch bigint")
     return df.select(*schemas.column_names(ddl))
 
 
 @dataclass
 class IngestPaths:
-    """Where one ingest job keeps its outputs and its stream checkpoint."""
+    """Where one ingest job keeps its outputs and its stream checkpoint.
+
+    Streams of the same kind that share ``root`` need different names in ``stream``.
+    """
     root: str
+    stream: str = ""
 
     def store(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    @property
-    def checkpoint(self) -> str:
-        return self.store("_checkpoint")
+    def checkpoint(self, kind: str) -> str:
+        return self.store(f"_checkpoints/{kind}{self.stream and '-'}{self.stream}")
 
 
 SIGNALS = {
@@ -91,19 +106,20 @@ def spread(batch: DataFrame) -> DataFrame:
 
 
 def _store_signal_batch(exploded: DataFrame, signal: str, paths: IngestPaths,
-                        batch_id: int) -> None:
+                        batch_id: int, writer: str) -> None:
     _, store, ddl, reject_ddl, sort_cols = SIGNALS[signal]
     stored = exploded.where(F.col("reason").isNull()).select(*schemas.column_names(ddl))
     rejects = exploded.where(F.col("reason").isNotNull()) \
         .select(*schemas.column_names(reject_ddl))
-    write_batch(stored, paths.store(store), batch_id, "timestamp", sort_cols)
-    write_batch(rejects, paths.store(f"{store}_rejects"), batch_id, None)
+    write_batch(stored, paths.store(store), batch_id, "timestamp", sort_cols,
+                writer=writer)
+    write_batch(rejects, paths.store(f"{store}_rejects"), batch_id, None, writer=writer)
 
 
-def _run(query_df: DataFrame, process, checkpoint: str, trigger: dict | None,
+def _run(query_df: DataFrame, process, paths: IngestPaths, trigger: dict | None,
          name: str) -> StreamingQuery:
     writer = (query_df.writeStream.foreachBatch(process)
-              .option("checkpointLocation", checkpoint).queryName(name))
+              .option("checkpointLocation", paths.checkpoint(name)).queryName(name))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
@@ -134,11 +150,11 @@ def start_export_ingest(requests: DataFrame, signal: str, paths: IngestPaths,
         exploded = explode(spread(batch)).persist()
         try:
             if not exploded.isEmpty():
-                _store_signal_batch(exploded, signal, paths, batch_id)
+                _store_signal_batch(exploded, signal, paths, batch_id, writer_of(batch))
         finally:
             exploded.unpersist()
 
-    return _run(requests, process, paths.checkpoint, trigger, f"ingest-{signal}")
+    return _run(requests, process, paths, trigger, f"ingest-{signal}")
 
 
 def ingest_exports(spark: SparkSession, source_path: str, signal: str, out_root: str,
@@ -172,12 +188,13 @@ def start_json_ingest(lines: DataFrame, paths: IngestPaths,
                 return
             for signal in SIGNALS:
                 exploded = SIGNALS[signal][0](otlp_json.envelopes(parsed, signal), ids="hex")
-                _store_signal_batch(exploded, signal, paths, batch_id)
-            write_batch(otlp_json.bad_lines(parsed), paths.store("bad_lines"), batch_id, None)
+                _store_signal_batch(exploded, signal, paths, batch_id, writer_of(batch))
+            write_batch(otlp_json.bad_lines(parsed), paths.store("bad_lines"), batch_id, None,
+                        writer=writer_of(batch))
         finally:
             parsed.unpersist()
 
-    return _run(lines, process, paths.checkpoint, trigger, "ingest-otlp-json")
+    return _run(lines, process, paths, trigger, "ingest-otlp-json")
 
 
 def json_ingest_summary(spark: SparkSession, out_root: str) -> DataFrame:
@@ -226,9 +243,9 @@ def start_log_file_ingest(lines: DataFrame, paths: IngestPaths, json_fields: boo
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = log_files.log_rows(batch, json_fields)
         write_batch(rows, paths.store("log_records"), batch_id, "timestamp",
-                    ("path", "offset"))
+                    ("path", "offset"), writer=writer_of(batch))
 
-    return _run(lines, process, paths.checkpoint, trigger, "ingest-log-files")
+    return _run(lines, process, paths, trigger, "ingest-log-files")
 
 
 def read_log_file_rows(spark: SparkSession, out_root: str) -> DataFrame:

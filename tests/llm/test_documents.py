@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tracelake.llm import language_model, licences, near_duplicates, packing, pieces, repeated_passages, toxicity
+from tracelake.llm import byte_bpe, language_model, licences, near_duplicates, packing, pieces, repeated_passages, toxicity
 from tracelake.llm.queries import ranks_file
 
 SCHEMA = "doc_id long, text string, kept string, n long, label string"
@@ -97,7 +97,6 @@ def test_packing_keeps_every_token_once(docs, rows):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     found = packing.pack_documents(docs, ranks_file()).collect()
     for key, text in rows:
         own = sorted((r for r in found if r.doc_id == key), key=lambda r: r.start)
@@ -110,6 +109,16 @@ def test_packing_keeps_every_token_once(docs, rows):
         assert sum(n for _, n in own) <= packing.SEQUENCE_TOKENS
 
 
+def test_token_ids_equal_the_tokenizer_library_around_control_tokens_and_blanks():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = byte_bpe.loaded(ranks_file())
+    for text in ["", " lead", "a  b \n c ", "x\n <|endoftext|><|endoftext|>  y", "a <|endoftext|", "it's 12 345\t中文"]:
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, text
+
+
 def test_first_fit_decreasing_takes_the_first_bin_with_room():
     bins, offsets = packing.first_fit_decreasing(np.array([3, 7, 5, 5, 2, 8]), 10)
     assert bins.tolist() == [1, 1, 2, 2, 0, 0]

@@ -4,23 +4,38 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 #: How this vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A blank inside or at the end of a longer run of white space: such texts are encoded whole.
 BLANK_RUN = re.compile(r"\s (?:\s|$)|  ")
+#: Control tokens that the vocabulary recognises in any text.
+CONTROL = {"<|endoftext|>": 50256}
 CACHED_WORDS = 300_000
 
 
+class _WordIds(dict):
+    """Ids of words that follow a blank; a missing one is encoded when it is looked up."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(" " + word)
+        if len(word) < 64:
+            self[word] = ids
+        return ids
+
+
 class ByteBPE:
     """Encoder over a file of ranks (one base64 token and its id per line).
 
     No token spans a blank that follows a non-blank character, so a text with
-    single blanks can be encoded word by word, and most words are cached. Special
-    tokens that a text spells out are ordinary text.
+    single blanks can be encoded word by word, and most words are cached. A control
+    token that a text spells out gets its own id and parts the text around it.
     """
 
     def __init__(self, ranks_file: str):
@@ -28,29 +43,23 @@ class ByteBPE:
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoder = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._cache: dict[str, bytes] = {}
+        ranks = {token: rank for token, rank in ranks.items() if rank not in CONTROL.values()}
+        self._encoder = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=CONTROL)
+        self._words = _WordIds(self._encode)
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self._encoder.encode_ordinary(text), "<u4").tobytes()
+        return array("I", self._encoder.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit numbers."""
+        if any(token in text for token in CONTROL):
+            return array("I", self._encoder.encode(text, allowed_special="all")).tobytes()
         if BLANK_RUN.search(text):
             return self._encode(text)
-        words = text.split(" ")
-        first, cache = self._encode(words[0]), self._cache
-        if len(cache) > CACHED_WORDS:
-            cache.clear()
-        out = [first]
-        for word in words[1:]:
-            ids = cache.get(word)
-            if ids is None:
-                ids = self._encode(" " + word)
-                if len(word) < 64:
-                    cache[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        first, *words = text.split(" ")
+        if len(self._words) > CACHED_WORDS:
+            self._words.clear()
+        return self._encode(first) + b"".join(map(self._words.__getitem__, words))
 
 
 @lru_cache(maxsize=1)

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.functions.timeutil import to_utc
-from tracelake.operators import (logs as log_ops, metrics as metric_ops, search,
-                                 span_stats, storage, timeseries, traces)
+from tracelake.operators import (audits, logs as log_ops, metrics as metric_ops, search,
+                                 service_dashboards, span_stats, storage, timeseries, traces)
 from tracelake.operators import flatten
 from tracelake.sources import log_files, otlp_json
-from tracelake.sources.tables import read_store, read_table, table_path
+from tracelake.sources.tables import read_store, read_table, register_views, table_path
 from tracelake.session import ensure_utc, scratch_path
 from tracelake import schemas
 from tracelake.operators import export
@@ -679,3 +679,95 @@ def metric_series_cardinality(spark, root):
 
 def error_burst_windows(spark, root, threshold_pct=5.0, min_minutes=2):
     return span_stats.error_burst_windows(_t(spark, root, "spans"), threshold_pct, min_minutes)
+
+
+# -------------------------------------------------------------- audits
+
+RELEASE = dt.datetime(2025, 3, 8, tzinfo=dt.timezone.utc)
+
+
+def lost_span_audit(spark, root):
+    return audits.lost_span_audit(_t(spark, root, "spans"), _t(spark, root, "log_records"))
+
+
+def operation_regressions(spark, root, release=RELEASE):
+    return audits.operation_regressions(_t(spark, root, "spans"), release)
+
+
+def dependency_changes(spark, root, split=RELEASE):
+    """Write the hourly dependency table, make it readable by name in SQL and
+    compare its two periods."""
+    register_views(spark, {"service_dependencies_1h": service_dependencies_hourly(spark, root)})
+    return audits.dependency_changes(spark.table("service_dependencies_1h"), split)
+
+
+def trace_size_outliers(spark, root, factor=3.0):
+    return audits.trace_size_outliers(_t(spark, root, "spans"), factor)
+
+
+def metric_anomalies(spark, root, now=dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc), k=3.0):
+    """Store the points and their hourly rollup, expire what is too old at
+    ``now`` and judge the gauges by the hours that are left."""
+    base = _out(spark, "anomalies")
+    points = _t(spark, root, "metric_points")
+    stores = {
+        "metric_points": (points, schemas.METRICS_DDL, "day"),
+        "metrics_1h": (metric_ops.rollup_metrics(points, "1 hour"), schemas.METRICS_ROLLUP_DDL, "month"),
+    }
+    for name, (rows, ddl, granularity) in stores.items():
+        stores[name] = OwnedStore(spark, f"{base}/{name}", ddl, "timestamp", granularity, schemas.STORES[name][2])
+        stores[name].write(rows.select(*schemas.column_names(ddl)))
+    retention.apply_retention_all(stores, now)
+    return audits.metric_anomalies(stores["metrics_1h"].read(), k)
+
+
+def shared_store_ingest(spark, root, receivers=("grpc", "http"), destination=None, runs=2):
+    """One receiver per transport appends all three signals to one store, all at
+    the same time; every further run adds only what is new. Returns the stored
+    rows per signal, UTC date and service."""
+    out = destination or _out(spark, "shared-store")
+    sources = {"traces": "trace_exports", "logs": "log_exports", "metrics": "metric_exports"}
+    ensure_utc(spark)
+    for _ in range(runs):
+        queries = [ingest.start_export_ingest(
+            ingest.file_stream(spark, table_path(root, table)).where(F.col("transport") == receiver),
+            signal, ingest.IngestPaths(out, receiver))
+            for receiver in receivers for signal, table in sources.items()]
+        for query in queries:
+            _finish(query, None)
+    counts = []
+    for signal in sources:
+        _, store, ddl, _, _ = ingest.SIGNALS[signal]
+        rows = ingest.read_ingested(spark, ingest.IngestPaths(out).store(store), ddl)
+        counts.append(rows.groupBy(F.lit(signal).alias("signal"), F.to_date("timestamp").alias("date"),
+                                   F.coalesce("service_name", F.lit("")).alias("service_name"))
+                      .agg(F.count(F.lit(1)).alias("stored_rows")))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def retention_preview(spark, root, now=dt.datetime(2026, 3, 6, 12, tzinfo=dt.timezone.utc), ttls=None):
+    """What a retention run at ``now`` would remove from every store and rollup."""
+    spans, logs, points = (_t(spark, root, name) for name in ("spans", "log_records", "metric_points"))
+    shown = {
+        "spans": ("spans", spans, "timestamp", "day"),
+        "log_records": ("logs", logs, "timestamp", "day"),
+        "metric_points": ("metrics", points, "timestamp", "day"),
+        "trace_index": ("trace_index", traces.trace_index(spans), "min_timestamp", "day"),
+        "metrics_5m": ("metrics_5m", metric_ops.rollup_metrics(points, "5 minutes"), "timestamp", "month"),
+        "metrics_1h": ("metrics_1h", metric_ops.rollup_metrics(points, "1 hour"), "timestamp", "month"),
+        "log_errors_1h": ("log_errors_1h", log_ops.log_errors_hourly(logs), "timestamp", "month"),
+        "service_dependencies_1h": ("service_dependencies_1h",
+                                    traces.service_dependencies_hourly(spans, exact=False), "timestamp", "month"),
+        "span_stats_1h": ("span_stats_1h", span_stats.span_stats_hourly_sketch(spans), "timestamp", "month"),
+    }
+    limits = {**retention.DEFAULT_TTLS, **(ttls or {})}
+    parts = [retention.preview_retention(rows, table, time_col, granularity, now, limits[store])
+             for store, (table, rows, time_col, granularity) in shown.items()]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def collector_dashboards(spark, root):
+    return service_dashboards.collector_dashboards(_t(spark, root, "scrape_samples"))

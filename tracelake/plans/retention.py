@@ -14,6 +14,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.timeutil import to_utc, ts_lit
@@ -71,3 +72,14 @@ def apply_retention_all(stores: dict[str, OwnedStore], now,
     """Expire every store and rollup table on its own time to live."""
     ttls = {**DEFAULT_TTLS, **(ttls or {})}
     return {name: apply_retention(store, now, ttls[name]) for name, store in stores.items()}
+
+
+def preview_retention(rows: DataFrame, table: str, time_col: str, granularity: str, now, ttl: str) -> DataFrame:
+    """Partitions of a table that :func:`apply_retention` would drop or rewrite
+    at ``now``, with their rows and those that would go. Changes nothing."""
+    gone = F.col(time_col) + F.expr(f"INTERVAL {ttl}") <= ts_lit(now)
+    name = F.date_format(time_col, {"day": "yyyyMMdd", "month": "yyyyMM"}[granularity])
+    return (rows.groupBy(F.lit(table).alias("table_name"), name.alias("partition"))
+            .agg(F.count(F.lit(1)).alias("total_rows"), F.count_if(gone).alias("expired_rows"))
+            .where("expired_rows > 0")
+            .withColumn("action", F.when(F.col("expired_rows") == F.col("total_rows"), "drop").otherwise("rewrite")))

@@ -119,7 +119,8 @@ def _store_signal_batch(exploded: DataFrame, signal: str, paths: IngestPaths,
 def _run(query_df: DataFrame, process, paths: IngestPaths, trigger: dict | None,
          name: str) -> StreamingQuery:
     writer = (query_df.writeStream.foreachBatch(process)
-              .option("checkpointLocation", paths.checkpoint(name)).queryName(name))
+              .option("checkpointLocation", paths.checkpoint(name))
+              .queryName(f"{name}-{paths.stream}" if paths.stream else name))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 

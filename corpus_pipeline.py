@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tracelake.llm import near_duplicates, packing, queries, repeated_passages, toxicity
 from tracelake.llm.staging import stored
 
+#: Bytes from which a repeated passage is cut: 50 words take about 300, in short words less.
+PASSAGE_BYTES = 250
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones among them, does not reject."""
@@ -25,8 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of 400 bytes that repeat; all stay, a few with nothing left."""
-    cut = repeated_passages.remove_repeats(docs, 400)
+    """Documents without repeated passages of PASSAGE_BYTES or more; all stay, a few with nothing left."""
+    cut = repeated_passages.remove_repeats(docs, PASSAGE_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 

@@ -22,9 +22,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles, the one with the smallest id."""
-    kept = near_duplicates.near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each group that shares 80 % of its five-word shingles, the one with the smallest id.
+
+    Rows are compared by their texts, whatever their ids: copies under one id or without
+    an id leave one row, different texts under one id all stay. A row without an id is
+    kept only where no copy has one. Rows without words match nothing, but stay once per id.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), percent=80)
+    wordless = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    kept = (groups.select(F.col("doc_id").alias("_row"), "n_shingles", "component_id")
+            .join(rows.select("_row", "doc_id"), "_row")
+            .groupBy(F.when(~wordless, F.col("component_id")).alias("group"), F.when(wordless, F.col("doc_id")).alias("wordless"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+            .select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
+from collections import Counter
+
+import numpy as np
 
 import corpus_pipeline
+from tracelake.llm import byte_bpe
+from tracelake.llm.queries import ranks_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -26,3 +32,17 @@ def test_a_repeated_passage_of_fifty_words_is_cut(spark):
     found = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert {i: r.text for i, r in found.items()} == dict(enumerate(own))
     assert all(r.n_chars == len(r.text) for r in found.values())
+
+
+def test_copies_leave_one_row_and_rows_without_id_stay(spark, tmp_dir, monkeypatch):
+    texts = {name: made_up_text(120, seed) for seed, name in enumerate(["copied", "unnamed", "unnamed twice", "both", "first", "second"], 10)}
+    rows = [(1, texts["copied"]), (1, texts["copied"]), (None, texts["unnamed"]), (None, texts["unnamed twice"]), (None, texts["unnamed twice"]),
+            (None, texts["both"]), (5, texts["both"]), (4, texts["both"]), (6, texts["first"]), (6, texts["second"]), (7, ""), (7, ""), (None, None)]
+    documents(spark, rows).write.parquet(f"{tmp_dir}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline.queries, "TOXIC_FROM", 1.0)  # without labels every text scores 0.5
+    found = Counter((r.doc_id, r.ids) for r in corpus_pipeline.run(spark, tmp_dir).collect())
+    encoder = byte_bpe.loaded(ranks_file())
+    expected = [(1, texts["copied"]), (None, texts["unnamed"]), (None, texts["unnamed twice"]), (4, texts["both"]),
+                (6, texts["first"]), (6, texts["second"]), (7, ""), (None, "")]
+    assert found == Counter((i, encoder.encode(t) + np.array([1], "<u4").tobytes()) for i, t in expected)

@@ -106,7 +106,7 @@ class Block:
         """Whether each key ties with another suffix, read from the buckets' replies."""
         unique, where = np.unique(keys, return_inverse=True)
         bucket = _bucket(unique, self.buckets)
-        cuts = np.r_[0, np.flatnonzero(np.diff(bucket)) + 1, len(unique)] if len(unique) else [0]
+        cuts = np.r_[0, np.flatnonzero(np.diff(bucket)) + 1, len(unique)] if len(unique) else np.zeros(1, int)
         tied = [np.unpackbits(np.frombuffer(answers[int(bucket[lo])], np.uint8), count=hi - lo)
                 for lo, hi in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
         return np.concatenate([np.zeros(0, np.uint8), *tied]).astype(bool)[where]

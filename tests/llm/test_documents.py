@@ -8,6 +8,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -171,6 +172,18 @@ def test_licence_texts_match_despite_holder_and_spelling(spark):
     assert found == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_whole_long_licences_are_known(spark):
+    folder = Path(licences.__file__).parent / "licence_files"
+    names = ["Apache-2.0", "Artistic-1.0-Perl", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "GFDL-1.2-only", "GFDL-1.3-only", "GPL-1.0-only", "GPL-2.0-only",
+             "GPL-3.0-only", "LGPL-2.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-1.1", "MPL-2.0"]
+    texts = [(folder / f"{name}.txt").read_text("utf-8") for name in names]
+    apache = texts[0].replace("[yyyy] [name of copyright owner]", "1999 A. Nobody")
+    rows = [*enumerate(texts), (100, apache), (101, apache.split("APPENDIX")[0]), (102, apache[:5000])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.licence for r in licences.scan_licences(table, licences.known_licences(spark)).collect()}
+    assert found == {**dict(enumerate(names)), 100: "Apache-2.0", 101: "Apache-2.0", 102: None}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

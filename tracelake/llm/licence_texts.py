@@ -1,4 +1,11 @@
-"""Public licence texts and standard notices, by SPDX identifier."""
+"""Public licence texts and standard notices, by SPDX identifier.
+
+Short ones stand here, long ones in ``licence_files``, one file per identifier.
+"""
+
+from importlib import resources
+
+TERMS_END = "END OF TERMS AND CONDITIONS"
 
 _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 _BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
@@ -56,3 +63,17 @@ Unless required by applicable law or agreed to in writing, software distributed
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
 ]
+
+
+def long_licences() -> list[tuple[str, str]]:
+    """(identifier, text) of the licences in ``licence_files``.
+
+    Many copies leave out the advice on how to apply the licence, which follows
+    TERMS_END, so the terms are a text of their own, with and without that line.
+    """
+    found = []
+    for file in resources.files(__package__).joinpath("licence_files").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition(TERMS_END)
+        found += [(name, text), *([(name, terms), (name, terms + end)] if end else [])]
+    return found

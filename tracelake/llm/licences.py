@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
-from tracelake.llm.licence_texts import LICENCE_TEXTS
+from tracelake.llm.licence_texts import LICENCE_TEXTS, long_licences
 from tracelake.llm.staging import stored
 
 #: Spellings that mean the same in a licence: variant and kept form, single words.
@@ -77,7 +77,7 @@ def with_digests(texts: DataFrame, keep: list[str]) -> DataFrame:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in licences: ``licence`` (SPDX identifier) and ``text``."""
-    return spark.createDataFrame([(name, text) for name, text in LICENCE_TEXTS], "licence string, text string")
+    return spark.createDataFrame([*LICENCE_TEXTS, *long_licences()], "licence string, text string")
 
 
 def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:

@@ -96,3 +96,12 @@ def test_few_and_no_vectors(vectors):
     none = vectors.where("false")
     assert vector_search.nearest(none, none).count() == 0
     assert embedding_dedup.near_duplicate_vectors(none).count() == 0
+
+
+def test_a_mostly_empty_column_keeps_its_links_and_neighbours(spark):
+    rows = [(i, [1.0, 2.0, 3.0 + i / 1000], 1) for i in range(3)] + [(i, None, 1) for i in range(3, 9)] + [(i, [0.0] * 4, 1) for i in range(9, 15)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicate_vectors(table).collect()}
+    assert found == {i: (2, 0) if i < 3 else (0, i) for i in range(15)}
+    near = vector_search.nearest(table, table.where("vec_id = 0"), k=20).collect()
+    assert {r.vec_id for r in near} == {1, 2}

@@ -24,6 +24,6 @@ def is_usable(vector: Column) -> Column:
 
 
 def usual_dimension(vectors: DataFrame, column: str) -> int:
-    """The most frequent length of ``column``; 0 for an empty table."""
-    top = vectors.groupBy(F.size(column).alias("n")).count().orderBy(F.desc("count"), "n").first()
+    """The most frequent length of usable vectors in ``column``; 0 if there are none."""
+    top = vectors.where(is_usable(F.col(column))).groupBy(F.size(column).alias("n")).count().orderBy(F.desc("count"), "n").first()
     return top["n"] if top else 0

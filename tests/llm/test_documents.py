@@ -94,6 +94,16 @@ def test_repeated_passages_match_all_strings(docs, rows):
     assert any(n for _, n, _ in expected.values())
 
 
+def test_identical_rows_are_spread_over_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 5000)
+    text = made_up_texts(1, 4)[0][:500]
+    table = spark.createDataFrame([(None, text)] * 200, "doc_id long, text string")
+    before = {t.name for t in spark.catalog.listTables()}
+    assert {(r.doc_id, r.text) for r in repeated_passages.remove_repeats(table).collect()} == {(None, "")}
+    blocks, = {t.name for t in spark.catalog.listTables()} - before
+    assert spark.table(blocks).agg(F.max(F.size("docs"))).first()[0] < 50
+
+
 def test_packing_keeps_every_token_once(docs, rows):
     from tokenizers import Tokenizer
 

@@ -161,11 +161,12 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.drop("kept", "n_bytes", "removed")
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Dealt by a stored number, not by content: identical rows spread, and a task that runs again deals alike.
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("doc")), "numbered-texts")
+    total = numbered.agg(F.sum(F.octet_length("doc.text"))).first()[0] or 0
     n_blocks = total // BLOCK_BYTES + 1
-    place = F.pmod(F.xxhash64(*[c for c, kind in docs.dtypes if kind in ("bigint", "string")]), F.lit(n_blocks))
-    packed = (docs.select(place.alias("block"), F.struct(*docs.columns).alias("doc"))
-              .groupBy("block").agg(F.collect_list("doc").alias("docs")))
+    place = F.pmod(F.xxhash64("number"), F.lit(n_blocks))
+    packed = numbered.select(place.alias("block"), "doc").groupBy("block").agg(F.collect_list("doc").alias("docs"))
     # Bucketed by block, so that later joins with the replies leave the texts where they are.
     name, path = f"text_blocks_{uuid.uuid4().hex}", scratch_path(spark, "text-blocks")
     packed.write.bucketBy(n_blocks // 32 + 1, "block").sortBy("block").option("path", path).saveAsTable(name)

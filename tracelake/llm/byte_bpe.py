@@ -61,6 +61,10 @@ class ByteBPE:
             self._words.clear()
         return self._encode(first) + b"".join(map(self._words.__getitem__, words))
 
+    def decode(self, ids: bytes) -> str:
+        """The text that :meth:`encode` turned into ``ids``, or whole parts of it."""
+        return self._encoder.decode_bytes(array("I", ids)).decode()
+
 
 @lru_cache(maxsize=1)
 def loaded(ranks_file: str) -> ByteBPE:

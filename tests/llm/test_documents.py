@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tracelake.llm import byte_bpe, language_model, licences, near_duplicates, packing, pieces, repeated_passages, toxicity
 from tracelake.llm.queries import ranks_file
+from tracelake.llm.staging import only_result
 
 SCHEMA = "doc_id long, text string, kept string, n long, label string"
 INSULTS = ["blorgh", "snarfl", "grobnik"]
@@ -76,6 +77,16 @@ def test_large_groups_are_split_and_joined_again(spark, monkeypatch):
     assert {r.component_id for r in near_duplicates.near_duplicates(table, 80).collect()} == {0}
 
 
+def test_short_quotes_of_long_copies_are_cut(spark):
+    """A quote equals only part of what the copies share, which is settled without sorting all of it."""
+    rng = random.Random(5)
+    copied, *own = ("".join(rng.choices("abcdefgh ", k=3000)) for _ in range(4))
+    docs = spark.createDataFrame(enumerate([copied, copied, copied + own[0], own[1] + "|" + copied[1000:1450], own[2]]), "doc_id long, text string")
+    found = only_result(lambda: repeated_passages.remove_repeats(docs), "test-quotes").collect()
+    assert {r.doc_id: r.text for r in found} == {0: "", 1: "", 2: own[0], 3: own[1] + "|", 4: own[2]}
+    assert not spark.sql("SHOW TABLES LIKE 'text_blocks*'").collect()
+
+
 def test_repeated_passages_match_all_strings(docs, rows):
     length = 400
     count = Counter(b[i:i + length] for _, t in rows for b in [(t or "").encode()] for i in range(len(b) - length + 1))

@@ -19,6 +19,7 @@ from tracelake.llm import (
     url_filter,
     vector_search,
 )
+from tracelake.llm.staging import only_result
 
 #: (host, path, verdict) of the crawl's URL lists.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -89,10 +90,11 @@ def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without its repeated passages of 400 bytes or more."""
-    cut = repeated_passages.remove_repeats(table(spark, sf_dir, "documents").select("doc_id", "text"), 400)
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["start"])
-    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
-                      F.sha2("kept", 256).alias("kept_sha256"))
+    return only_result(lambda: repeated_passages.remove_repeats(docs, 400).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256")), "repeated-passages")
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

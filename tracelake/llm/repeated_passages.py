@@ -2,15 +2,17 @@
 
 Every byte position starts a suffix. Two suffixes that agree for ``length`` bytes
 are neighbours in sorted order, so sorting finds all repeats. Sorting every suffix
-of a large corpus at once is out of reach, hence two steps, both of which sort one
-bucket of suffixes at a time:
+of a large corpus at once is out of reach, so a sample settles most of them, and one
+bucket of suffixes is sorted at a time:
 
 1. A difference cover marks a few positions in every PERIOD such that any two
-   suffixes have marked positions at the same distance. Only the marked suffixes
-   are sorted, by their first ``length - PERIOD + 1`` bytes. Those that tie with
-   another are the cover sample's ties.
-2. A suffix can only repeat for ``length`` bytes if a marked position within its
-   first PERIOD bytes ties. Those suffixes are sorted in full, to ``length`` bytes.
+   suffixes have marked positions at the same distance. The marked suffixes are
+   sorted by their first ``length - PERIOD + 1`` bytes. A suffix can only repeat for
+   ``length`` bytes if a marked position within its first PERIOD bytes ties.
+2. The tied marks are sorted once more, by ``length + PERIOD - 1`` bytes. Where one
+   ties again, all PERIOD suffixes from there on repeat, and need no sorting of their own.
+3. What is left, mostly the ends of repeats, is sorted to ``length`` bytes, together
+   with one copy of what step 2 has settled, as a left-over suffix may equal it.
 
 Order within a bucket is that of 64-bit fingerprints instead of the letters, as
 only neighbours that are equal matter. Buckets hold equal shares of the
@@ -20,26 +22,28 @@ than another, and each task's memory is bounded.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from tracelake.llm.runs import group_runs
 from tracelake.llm.shingles import mix
-from tracelake.llm.staging import stored
-from tracelake.session import scratch_path
+from tracelake.llm.staging import stored, stored_buckets
 
 #: Steps between the marks of a difference cover modulo 181 (Colbourn and Ling's scheme for r = 2).
 STEPS = [1, 1, 3, 5, 5, 11, 11, 11, 11, 11, 6, 6, 6, 1, 1]
 PERIOD = 2 * sum(STEPS) + 1
 MARKED = np.isin(np.arange(PERIOD), np.cumsum([0, *STEPS]))
-BLOCK_BYTES = 1 << 20
-BUCKET_KEYS = 1 << 20
+BLOCK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
+BUCKET_KEYS = 1 << 21
+#: Spark's own limit is 100,000 buckets a table; beyond it, each holds more blocks.
+TABLE_BUCKETS = 50_000
 _FOLD = np.random.default_rng(22).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -59,89 +63,161 @@ def _fingerprints(data: np.ndarray, length: int) -> np.ndarray:
     return mix(h[:max(0, len(data) - length + 1)])
 
 
-def _fits(ends: np.ndarray, n: int, length: int) -> np.ndarray:
-    """Positions whose next ``length`` bytes lie in one document; ``ends`` are the documents' ends."""
-    edges = np.zeros(n + 1, np.int32)
-    starts = np.r_[0, ends[:-1]]
-    long = ends - starts >= length
-    np.add.at(edges, starts[long], 1)
-    np.add.at(edges, ends[long] - length + 1, -1)
-    return np.cumsum(edges[:n]) > 0
+def _fingerprints_at(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Fingerprints at the ascending positions ``at``, for one chunk of ``data`` at a time."""
+    keys = np.zeros(len(at), np.uint64)
+    for start in range(0, len(data), CHUNK_BYTES):
+        lo, hi = np.searchsorted(at, [start, start + CHUNK_BYTES])
+        if lo < hi:
+            keys[lo:hi] = _fingerprints(data[start:start + CHUNK_BYTES + length - 1], length)[at[lo:hi] - start]
+    return keys
+
+
+class Keys:
+    """Fingerprints of some positions of a block, as sent to the buckets that sort them.
+
+    ``brief`` keeps 32 bits beside the bucket's own, for ties that are only a first sieve.
+    """
+
+    def __init__(self, keys: np.ndarray, buckets: int, known: np.ndarray | None = None, brief: bool = False):
+        if brief:
+            keys = _bucket(keys, buckets).astype(np.uint64) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
+        self.unique, self.first, self.where, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        self.twice = count > 1
+        if known is not None:
+            self.twice |= np.bincount(self.where, known, len(count)) > 0
+        bucket = self.unique >> np.uint64(32) if brief else _bucket(self.unique, buckets)
+        self.sent = self.unique.astype(np.uint32) if brief else self.unique
+        self.cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(bucket)] if len(bucket) else [0]
+        self.buckets = bucket[self.cuts[:-1]].astype(np.int64).tolist()
+
+    def requests(self) -> Iterator[tuple[int, bytes, bytes]]:
+        """Per bucket: its sorted distinct keys, and which of them are known to occur more than once."""
+        for bucket, lo, hi in zip(self.buckets, self.cuts[:-1], self.cuts[1:], strict=True):
+            yield bucket, self.sent[lo:hi].tobytes(), np.packbits(self.twice[lo:hi]).tobytes()
+
+    def answers(self, replies: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """For each position: whether it ties with another, and whether it is the first of those that tie."""
+        bits = [np.unpackbits(np.frombuffer(replies[bucket], np.uint8), count=2 * (hi - lo)).reshape(2, -1)
+                for bucket, lo, hi in zip(self.buckets, self.cuts[:-1], self.cuts[1:], strict=True)]
+        tied, leads = np.concatenate([np.zeros((2, 0), np.uint8), *bits], axis=1).astype(bool)
+        first = np.zeros(len(self.where), bool)
+        first[self.first[tied & leads]] = True
+        return tied[self.where], first
+
+
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
 class Block:
     """Texts of some documents as one byte array, with the suffixes that each step sorts."""
 
-    def __init__(self, docs: pa.StructArray, length: int, buckets: int):
+    def __init__(self, docs: pa.StructArray, length: int, buckets: dict[str, int]):
         texts = [t or b"" for t in docs.field("text").cast(pa.binary()).to_pylist()]
         self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.ends = np.cumsum([len(t) for t in texts])
         self.length, self.buckets = length, buckets
 
-    def cover_sample(self) -> np.ndarray:
-        """Fingerprints at marked positions, and at all others a hole: (positions, keys)."""
+    def _fits(self, size: int) -> np.ndarray:
+        """Positions whose next ``size`` bytes lie in one document."""
+        starts = np.r_[0, self.ends[:-1]]
+        long = self.ends - starts >= size
+        return self._covered(starts[long], self.ends[long] - size + 1)
+
+    def _covered(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        edges = np.zeros(len(self.data) + 1, np.int32)
+        np.add.at(edges, np.maximum(starts, 0), 1)
+        np.add.at(edges, np.minimum(ends, len(self.data)), -1)
+        return np.cumsum(edges[:-1], dtype=np.int32) > 0
+
+    def marks(self) -> Keys:
+        """Step 1: the cover sample."""
         size = self.length - PERIOD + 1
-        marks = np.resize(MARKED, len(self.data))
-        at = np.flatnonzero(marks & _fits(self.ends, len(self.data), size))
-        return at, _fingerprints(self.data, size)[at]
-
-    def may_repeat(self, at: np.ndarray, tied: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Suffixes with a tied mark in their first PERIOD bytes: (positions, keys)."""
-        count = np.zeros(len(self.data) + PERIOD + 1, np.int32)
-        np.add.at(count, at[tied] + 1, 1)
-        count = np.cumsum(count)
-        some = count[PERIOD:PERIOD + len(self.data)] > count[:len(self.data)]
-        at = np.flatnonzero(some & _fits(self.ends, len(self.data), self.length))
-        return at, _fingerprints(self.data, self.length)[at] if len(at) else np.zeros(0, np.uint64)
-
-    def ask(self, keys: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
-        """Per bucket: its sorted distinct keys, and which of them occur more than once here."""
-        unique, count = np.unique(keys, return_counts=True)
-        bucket = _bucket(unique, self.buckets)
-        cuts = np.r_[0, np.flatnonzero(np.diff(bucket)) + 1, len(unique)] if len(unique) else [0]
-        for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
-            yield int(bucket[lo]), unique[lo:hi].tobytes(), np.packbits(count[lo:hi] > 1).tobytes()
-
-    def answered(self, keys: np.ndarray, answers: dict[int, bytes]) -> np.ndarray:
-        """Whether each key ties with another suffix, read from the buckets' replies."""
-        unique, where = np.unique(keys, return_inverse=True)
-        bucket = _bucket(unique, self.buckets)
-        cuts = np.r_[0, np.flatnonzero(np.diff(bucket)) + 1, len(unique)] if len(unique) else np.zeros(1, int)
-        tied = [np.unpackbits(np.frombuffer(answers[int(bucket[lo])], np.uint8), count=hi - lo)
-                for lo, hi in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
-        return np.concatenate([np.zeros(0, np.uint8), *tied]).astype(bool)[where]
-
-
-def _bucket(sorted_keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((sorted_keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-
-
-def _sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort each bucket's suffixes and tell every block which of its own tie."""
+        self.at = np.flatnonzero(np.resize(MARKED, len(self.data)) & self._fits(size))
+        return Keys(_fingerprints_at(self.data, self.at, size), self.buckets["marks"], brief=True)
+
+    def long_marks(self, replies: dict[str, dict]) -> Keys:
+        """Step 2: the sample's ties, to their longer depth."""
+        tied, _ = self.marks().answers(replies["marks"])
+        self.tied, size = self.at[tied], self.length + PERIOD - 1
+        self.at = self.tied[self._fits(size)[self.tied]]
+        return Keys(_fingerprints_at(self.data, self.at, size), self.buckets["long_marks"])
+
+    def suffixes(self, replies: dict[str, dict]) -> Keys:
+        """Step 3: suffixes that may repeat and are not settled, and one copy of those that are."""
+        tied, first = self.long_marks(replies).answers(replies["long_marks"])
+        self.settled = self._covered(self.at[tied], self.at[tied] + PERIOD)
+        copy = self._covered(self.at[first], self.at[first] + PERIOD)
+        open_ = self._covered(self.tied - PERIOD + 1, self.tied + 1) & self._fits(self.length) & ~self.settled
+        self.at = np.flatnonzero(open_ | copy)
+        return Keys(_fingerprints_at(self.data, self.at, self.length), self.buckets["suffixes"], known=copy[self.at])
+
+    def repeated(self, replies: dict[str, dict]) -> np.ndarray:
+        """Which bytes a repeated string of ``length`` bytes covers."""
+        tied, _ = self.suffixes(replies).answers(replies["suffixes"])
+        self.settled[self.at[tied]] = True
+        at = np.flatnonzero(self.settled)
+        return self._covered(at, at + self.length)
+
+
+def _sort_buckets(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[pa.RecordBatch]:
+    """Sort each bucket's suffixes and tell every block which of its own tie, and which of these come first."""
     for group in group_runs(batches, ["bucket"]):
-        keys = [np.frombuffer(k, np.uint64) for k in group["keys"].to_pylist()]
+        keys = [np.frombuffer(k, kind) for k in group["keys"].to_pylist()]
         twice = [np.unpackbits(np.frombuffer(t, np.uint8), count=len(k)) for t, k in zip(group["twice"].to_pylist(), keys, strict=True)]
-        _, where, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-        tied = (count[where] > 1) | np.concatenate(twice).astype(bool)
-        ends = np.cumsum([len(k) for k in keys])
-        masks = [np.packbits(part).tobytes() for part in np.split(tied, ends[:-1])]
+        _, first, where, count = np.unique(np.concatenate(keys), return_index=True, return_inverse=True, return_counts=True)
+        known = np.bincount(where, np.concatenate(twice), len(count)) > 0
+        tied = (known | (count > 1))[where]
+        leads = np.zeros(len(where), bool)
+        leads[first] = True
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        masks = [np.packbits(np.r_[t, f]).tobytes() for t, f in zip(np.split(tied, cuts), np.split(leads, cuts), strict=True)]
         yield pa.RecordBatch.from_arrays([group["block"].combine_chunks(), group["bucket"].combine_chunks(), pa.array(masks, pa.binary())],
                                          names=["block", "bucket", "tied"])
 
 
+def _text_blocks(docs: DataFrame, total: int) -> DataFrame:
+    """``docs`` in rows of about BLOCK_BYTES of text, filled in the order in which they are read."""
+    schema = StructType([StructField("block", LongType()), StructField("docs", ArrayType(docs.schema))])
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, parts, size = TaskContext.get().partitionId() << 32, [], 0
+
+        def block() -> pa.RecordBatch:
+            rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+            rows = pa.StructArray.from_arrays(rows.columns, fields=list(rows.schema))
+            return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)],
+                                              names=["block", "docs"])
+
+        for batch in batches:
+            sizes = np.array([len(t or b"") for t in batch.column("text").cast(pa.binary()).to_pylist()])
+            start = 0
+            for i, n in enumerate(sizes.tolist()):
+                if size and size + n > BLOCK_BYTES:
+                    parts.append(batch.slice(start, i - start))
+                    yield block()
+                    number, parts, size, start = number + 1, [], 0, i
+                size += n
+            parts.append(batch.slice(start))
+        if sum(p.num_rows for p in parts):
+            yield block()
+
+    # Bucketed by block, so that later joins with the replies leave the texts where they are.
+    tasks = max(total // (8 * BLOCK_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return stored_buckets(docs.mapInArrow(fill, schema), min(tasks, TABLE_BUCKETS), "block", "text-blocks")
+
+
 def _each_block(blocks: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                yield from step(batch.slice(i, 1))
+                replies = {c: {a["bucket"]: a["tied"] for a in batch.column(c)[i].as_py() or []} for c in batch.schema.names[2:]}
+                yield from step(batch.column("block")[i].as_py(), batch.column("docs").slice(i, 1).flatten(), replies)
 
     return blocks.mapInArrow(run, schema)
 
 
-def _answers(row: pa.RecordBatch, column: str) -> dict[int, bytes]:
-    return {a["bucket"]: a["tied"] for a in row.column(column)[0].as_py() or []}
-
-
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """``docs`` without the bytes that a repeated string of ``length`` bytes covers.
 
@@ -157,63 +233,40 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Columns of ``docs`` with those names are replaced. ``length`` must be more than
     PERIOD + 8. Two different strings share a 64-bit fingerprint with a chance of
-    about n * n / 2**65 for n sorted suffixes.
+    about n * n / 2**65 for n sorted suffixes. The result reads tables stored on the way;
+    :func:`tracelake.llm.staging.only_result` removes them. A task needs about 20 bytes of
+    memory per byte of its longest text.
     """
-    spark = docs.sparkSession
     docs = docs.drop("kept", "n_bytes", "removed")
-    # Dealt by a stored number, not by content: identical rows spread, and a task that runs again deals alike.
-    numbered = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("doc")), "numbered-texts")
-    total = numbered.agg(F.sum(F.octet_length("doc.text"))).first()[0] or 0
-    n_blocks = total // BLOCK_BYTES + 1
-    place = F.pmod(F.xxhash64("number"), F.lit(n_blocks))
-    packed = numbered.select(place.alias("block"), "doc").groupBy("block").agg(F.collect_list("doc").alias("docs"))
-    # Bucketed by block, so that later joins with the replies leave the texts where they are.
-    name, path = f"text_blocks_{uuid.uuid4().hex}", scratch_path(spark, "text-blocks")
-    packed.write.bucketBy(n_blocks // 32 + 1, "block").sortBy("block").option("path", path).saveAsTable(name)
-    blocks = spark.table(name)
-    asked = "block bigint, bucket bigint, keys binary, twice binary"
-
-    def requests(block: int, keys: np.ndarray, texts: Block) -> Iterator[pa.RecordBatch]:
-        rows = list(texts.ask(keys))
-        for i in range(0, len(rows), 256):
-            part = rows[i:i + 256]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * len(part), pa.int64()), *(pa.array(c, k) for c, k in zip(zip(*part, strict=True), (pa.int64(), pa.binary(), pa.binary()), strict=True))],
-                names=["block", "bucket", "keys", "twice"])
-
-    def replies(requests: DataFrame, column: str) -> DataFrame:
-        sorted_buckets = (requests.repartition("bucket").sortWithinPartitions("bucket")
-                          .mapInArrow(_sort_buckets, "block bigint, bucket bigint, tied binary"))
-        return stored(sorted_buckets.groupBy("block").agg(F.collect_list(F.struct("bucket", "tied")).alias(column)), f"{column}-ties")
-
-    sample_buckets = int(total * MARKED.mean()) // BUCKET_KEYS + 1
-    suffix_buckets = total // BUCKET_KEYS + 1
-
-    def sample(row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        texts = Block(row.column("docs").flatten(), length, sample_buckets)
-        yield from requests(row.column("block")[0].as_py(), texts.cover_sample()[1], texts)
-
-    def candidates(row: pa.RecordBatch) -> tuple[Block, np.ndarray, np.ndarray]:
-        texts = Block(row.column("docs").flatten(), length, sample_buckets)
-        at, keys = texts.cover_sample()
-        at, keys = texts.may_repeat(at, texts.answered(keys, _answers(row, "cover")))
-        texts.buckets = suffix_buckets
-        return texts, at, keys
-
-    def suffixes(row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        texts, _, keys = candidates(row)
-        yield from requests(row.column("block")[0].as_py(), keys, texts)
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = _text_blocks(docs, total)
+    marks = int(total * MARKED.mean()) // BUCKET_KEYS + 1
+    buckets = {"marks": marks, "long_marks": marks, "suffixes": total // BUCKET_KEYS + 1}
+    asked = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary()), ("twice", pa.binary())])
+
+    def sorted_ties(blocks: DataFrame, step: str) -> DataFrame:
+        """``blocks`` with the replies to the keys of one more step."""
+
+        def requests(block: int, docs: pa.StructArray, replies: dict) -> Iterator[pa.RecordBatch]:
+            texts = Block(docs, length, buckets)
+            rows = [(block, *r) for r in (getattr(texts, step)(replies) if replies else texts.marks()).requests()]
+            for i in range(0, len(rows), 256):
+                columns = zip(*rows[i:i + 256], strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, asked, strict=True)], schema=asked)
+
+        kind = np.uint32 if step == "marks" else np.uint64
+        ties = (_each_block(blocks, requests, "block bigint, bucket bigint, keys binary, twice binary")
+                .repartition("bucket").sortWithinPartitions("bucket")
+                .mapInArrow(lambda batches: _sort_buckets(batches, kind), "block bigint, bucket bigint, tied binary"))
+        replies = stored(ties.groupBy("block").agg(F.collect_list(F.struct("bucket", "tied")).alias(step)), f"{step}-ties")
+        return blocks.join(replies, "block", "left")
 
     schema = StructType([*docs.schema, StructField("kept", BinaryType()), StructField("n_bytes", LongType()),
                          StructField("removed", ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())])))])
 
-    def cut(row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        texts, at, keys = candidates(row)
-        at = at[texts.answered(keys, _answers(row, "suffix"))]
-        edges = np.zeros(len(texts.data) + 1, np.int32)
-        np.add.at(edges, at, 1)
-        np.add.at(edges, at + length, -1)
-        gone = np.cumsum(edges[:-1]) > 0
+    def cut(block: int, docs: pa.StructArray, replies: dict) -> Iterator[pa.RecordBatch]:
+        texts = Block(docs, length, buckets)
+        gone = texts.repeated(replies)
         kept, sizes, runs = [], [], []
         for start, end in zip(np.r_[0, texts.ends[:-1]].tolist(), texts.ends.tolist(), strict=True):
             own = gone[start:end]
@@ -221,13 +274,11 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             runs.append([{"start": a, "end": b} for a, b in turns.reshape(-1, 2).tolist()])
             kept.append(texts.data[start:end][~own].tobytes())
             sizes.append(end - start)
-        rows = row.column("docs").flatten()
         left = [k.decode("utf-8", "ignore") for k in kept]
-        columns = [pa.array(left, pa.string()) if f.name == "text" else rows.field(f.name) for f in rows.type]
+        columns = [pa.array(left, pa.string()) if f.name == "text" else docs.field(f.name) for f in docs.type]
         more = [pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(runs, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
-        yield pa.RecordBatch.from_arrays([*columns, *more], names=[*(f.name for f in rows.type), "kept", "n_bytes", "removed"])
+        yield pa.RecordBatch.from_arrays([*columns, *more], names=[*(f.name for f in docs.type), "kept", "n_bytes", "removed"])
 
-    cover = replies(_each_block(blocks, sample, asked), "cover")
-    sampled = blocks.join(cover, "block", "left")
-    suffix = replies(_each_block(sampled, suffixes, asked), "suffix")
-    return _each_block(sampled.join(suffix, "block", "left"), cut, schema)
+    for step in buckets:
+        blocks = sorted_ties(blocks, step)
+    return _each_block(blocks, cut, schema)

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tracelake.llm import byte_bpe
@@ -46,3 +47,14 @@ def test_copies_leave_one_row_and_rows_without_id_stay(spark, tmp_dir, monkeypat
     expected = [(1, texts["copied"]), (None, texts["unnamed"]), (None, texts["unnamed twice"]), (4, texts["both"]),
                 (6, texts["first"]), (6, texts["second"]), (7, ""), (None, "")]
     assert found == Counter((i, encoder.encode(t) + np.array([1], "<u4").tobytes()) for i, t in expected)
+
+
+def test_clashing_columns_stay_and_an_empty_table_gives_no_pieces(spark, tmp_dir):
+    text = made_up_text(5, 30)
+    docs = documents(spark, [(1, text)]).withColumns({"score": F.lit("own"), "kept": F.lit(7), "removed": F.lit(None).cast("string")})
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        docs = stage(spark, docs, tmp_dir)
+    assert docs.collect() == [(1, text, "en", "test", len(text), "own", 7, None)]
+    documents(spark, []).write.parquet(f"{tmp_dir}/documents.parquet")
+    assert corpus_pipeline.run(spark, tmp_dir).count() == 0

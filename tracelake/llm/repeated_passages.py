@@ -40,7 +40,8 @@ STEPS = [1, 1, 3, 5, 5, 11, 11, 11, 11, 11, 6, 6, 6, 1, 1]
 PERIOD = 2 * sum(STEPS) + 1
 MARKED = np.isin(np.arange(PERIOD), np.cumsum([0, *STEPS]))
 BLOCK_BYTES = 1 << 22
-CHUNK_BYTES = 1 << 20
+#: Fingerprints are made for pieces that fit a core's cache.
+CHUNK_BYTES = 1 << 15
 BUCKET_KEYS = 1 << 21
 #: Spark's own limit is 100,000 buckets a table; beyond it, each holds more blocks.
 TABLE_BUCKETS = 50_000
@@ -73,6 +74,18 @@ def _fingerprints_at(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarra
     return keys
 
 
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, the first place of each, every key's place among them, and their counts."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.r_[True, ordered[1:] != ordered[:-1]][:len(keys)]
+    starts = np.flatnonzero(new)
+    where = np.empty(len(keys), np.int64)
+    where[order] = np.cumsum(new) - 1
+    first = np.minimum.reduceat(order, starts) if len(starts) else order
+    return ordered[starts], first, where, np.diff(np.r_[starts, len(keys)])
+
+
 class Keys:
     """Fingerprints of some positions of a block, as sent to the buckets that sort them.
 
@@ -82,7 +95,7 @@ class Keys:
     def __init__(self, keys: np.ndarray, buckets: int, known: np.ndarray | None = None, brief: bool = False):
         if brief:
             keys = _bucket(keys, buckets).astype(np.uint64) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
-        self.unique, self.first, self.where, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        self.unique, self.first, self.where, count = _grouped(keys)
         self.twice = count > 1
         if known is not None:
             self.twice |= np.bincount(self.where, known, len(count)) > 0
@@ -166,7 +179,7 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[pa.
     for group in group_runs(batches, ["bucket"]):
         keys = [np.frombuffer(k, kind) for k in group["keys"].to_pylist()]
         twice = [np.unpackbits(np.frombuffer(t, np.uint8), count=len(k)) for t, k in zip(group["twice"].to_pylist(), keys, strict=True)]
-        _, first, where, count = np.unique(np.concatenate(keys), return_index=True, return_inverse=True, return_counts=True)
+        _, first, where, count = _grouped(np.concatenate(keys))
         known = np.bincount(where, np.concatenate(twice), len(count)) > 0
         tied = (known | (count > 1))[where]
         leads = np.zeros(len(where), bool)

@@ -86,8 +86,14 @@ def test_export_then_read_back_is_identity(spark):
     assert max(sizes) <= 50 and sum(sizes) == spans.count()
     parsed = otlp_json.parse_lines(lines.select(F.lit("x/traces/y").alias("path"), "value"))
     back = flatten.flatten_traces(otlp_json.envelopes(parsed, "traces"), ids="hex")
-    cols = [c for c in column_names(SPANS_DDL) if c != "resource_attributes"]
-    expected = spans.select(
+    cols = column_names(SPANS_DDL)
+    # the exported resource: promoted keys hold their columns' values
+    resources = F.col("resource_attributes")
+    for key, column in export.PROMOTED.items():
+        own = F.create_map(F.lit(key), F.col(column))
+        rest = F.map_filter(resources, lambda k, v: k != key)
+        resources = F.when(F.map_contains_key(resources, key) | (F.col(column) != ""), F.map_concat(rest, own)).otherwise(resources)
+    expected = spans.withColumn("resource_attributes", resources).select(
         *[F.coalesce(F.col(c), F.lit("")).alias(c) if c in ("parent_span_id", "status_message")
           else F.coalesce(F.col(c), F.create_map().cast("map<string,string>")).alias(c)
           if c == "attributes" else F.col(c) for c in cols])

@@ -68,17 +68,15 @@ PROMOTED = {"service.name": "service_name", "service.namespace": "service_namesp
 
 
 def export_resource():
-    """The resource attributes to export: the stored map, with the promoted
-    keys taken from their columns (the stored values) and left out when the
-    column is ''."""
-    kept = F.map_filter(F.coalesce(F.col("resource_attributes"),
-                                   F.create_map().cast("map<string,string>")),
-                        lambda k, v: ~k.isin(list(PROMOTED)))
-    promoted = F.map_from_entries(F.filter(
-        F.array(*[F.struct(F.lit(key).alias("key"), F.col(col).alias("value"))
+    """The resource attributes to export: the stored map, with the promoted keys
+    taken from their columns. A key that the map lacks stays out if its column is ''."""
+    stored = F.coalesce(F.col("resource_attributes"), F.create_map().cast("map<string,string>"))
+    kept = F.map_filter(stored, lambda k, v: ~k.isin(list(PROMOTED)))
+    promoted = F.filter(
+        F.array(*[F.struct(F.lit(key).alias("key"), F.coalesce(F.col(col), F.lit("")).alias("value"))
                   for key, col in PROMOTED.items()]),
-        lambda e: e["value"].isNotNull() & (e["value"] != "")))
-    return F.map_concat(kept, promoted)
+        lambda e: (e["value"] != "") | F.map_contains_key(stored, e["key"]))
+    return F.map_concat(kept, F.map_from_entries(promoted))
 
 
 def export_lines(spans: DataFrame, max_spans: int = 1000) -> DataFrame:

@@ -24,7 +24,7 @@ from tracelake import schemas
 from tracelake.operators import export
 from tracelake.plans import adhoc, compaction, retention, tables
 from tracelake.plans.store import OwnedStore
-from tracelake.streaming import ingest, live, rollups
+from tracelake.streaming import ingest, live, rollups, upkeep
 
 WEEK = dt.timedelta(days=7)
 HOUR = dt.timedelta(hours=1)
@@ -410,7 +410,7 @@ def _out(spark: SparkSession, purpose: str) -> str:
 
 
 def _ingest(spark, root, table, signal, restarts: int = 0, trigger=None,
-            max_files_per_trigger=None, destination=None):
+            max_files_per_trigger=None, destination=None, max_requests=None):
     """Ingest into the lasting store under ``destination``, where a later call
     adds only what is new; without one, into a store of its own."""
     out = destination or _out(spark, f"ingest-{signal}")
@@ -418,7 +418,7 @@ def _ingest(spark, root, table, signal, restarts: int = 0, trigger=None,
     for _ in range(restarts + 1):
         query = ingest.start_export_ingest(
             ingest.file_stream(spark, source, max_files_per_trigger), signal,
-            ingest.IngestPaths(out), trigger)
+            ingest.IngestPaths(out), trigger, max_requests)
         _finish(query, trigger)
     _, store, ddl, _, _ = ingest.SIGNALS[signal]
     return ingest.read_ingested(spark, ingest.IngestPaths(out).store(store), ddl)
@@ -447,18 +447,22 @@ def ingest_metric_exports(spark, root, destination=None):
 
 
 STREAM_TRIGGER = {"processingTime": "10 seconds"}
+STREAM_REQUESTS = 10_000
 
 
-def stream_ingest_traces(spark, root, restarts=1, trigger=STREAM_TRIGGER, destination=None):
-    return _ingest(spark, root, "trace_exports", "traces", restarts, trigger, 1, destination)
+def stream_ingest_traces(spark, root, restarts=1, trigger=STREAM_TRIGGER, destination=None,
+                         max_requests=STREAM_REQUESTS):
+    return _ingest(spark, root, "trace_exports", "traces", restarts, trigger, 1, destination, max_requests)
 
 
-def stream_ingest_logs(spark, root, restarts=1, trigger=STREAM_TRIGGER, destination=None):
-    return _ingest(spark, root, "log_exports", "logs", restarts, trigger, 1, destination)
+def stream_ingest_logs(spark, root, restarts=1, trigger=STREAM_TRIGGER, destination=None,
+                         max_requests=STREAM_REQUESTS):
+    return _ingest(spark, root, "log_exports", "logs", restarts, trigger, 1, destination, max_requests)
 
 
-def stream_ingest_metrics(spark, root, restarts=1, trigger=STREAM_TRIGGER, destination=None):
-    return _ingest(spark, root, "metric_exports", "metrics", restarts, trigger, 1, destination)
+def stream_ingest_metrics(spark, root, restarts=1, trigger=STREAM_TRIGGER, destination=None,
+                         max_requests=STREAM_REQUESTS):
+    return _ingest(spark, root, "metric_exports", "metrics", restarts, trigger, 1, destination, max_requests)
 
 
 def _json_lines_stream(spark, root):
@@ -721,7 +725,7 @@ def metric_anomalies(spark, root, now=dt.datetime(2025, 7, 1, tzinfo=dt.timezone
     return audits.metric_anomalies(stores["metrics_1h"].read(), k)
 
 
-def shared_store_ingest(spark, root, receivers=("grpc", "http"), destination=None, runs=2):
+def shared_store_ingest(spark, root, receivers=("grpc", "http"), destination=None, runs=2, max_requests=None):
     """One receiver per transport appends all three signals to one store, all at
     the same time; every further run adds only what is new. Returns the stored
     rows per signal, UTC date and service."""
@@ -731,7 +735,7 @@ def shared_store_ingest(spark, root, receivers=("grpc", "http"), destination=Non
     for _ in range(runs):
         queries = [ingest.start_export_ingest(
             ingest.file_stream(spark, table_path(root, table)).where(F.col("transport") == receiver),
-            signal, ingest.IngestPaths(out, receiver))
+            signal, ingest.IngestPaths(out, receiver), max_requests=max_requests)
             for receiver in receivers for signal, table in sources.items()]
         for query in queries:
             _finish(query, None)
@@ -745,6 +749,19 @@ def shared_store_ingest(spark, root, receivers=("grpc", "http"), destination=Non
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
+def store_upkeep(spark, root, now=dt.datetime(2025, 4, 5, 12, tzinfo=dt.timezone.utc), files=4, destination=None):
+    """Nightly upkeep of the shared telemetry store: expire old rows and merge the small
+    files of many batches. Without a ``destination``, receivers first fill a new store."""
+    if destination is None:
+        destination = _out(spark, "shared-store")
+        shared_store_ingest(spark, root, destination=destination, runs=1, max_requests=100)
+    parts = []
+    for signal, (_, store, *_) in ingest.SIGNALS.items():
+        report = upkeep.maintain(spark, destination, store, now, retention.DEFAULT_TTLS[store], files)
+        parts.append(report.select(F.lit(signal).alias("signal"), *report.columns))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def retention_preview(spark, root, now=dt.datetime(2026, 3, 6, 12, tzinfo=dt.timezone.utc), ttls=None):
     """What a retention run at ``now`` would remove from every store and rollup."""
     spans, logs, points = (_t(spark, root, name) for name in ("spans", "log_records", "metric_points"))

@@ -22,6 +22,7 @@ from tracelake import schemas
 from tracelake.operators import flatten
 from tracelake.sources import log_files, otlp_json
 from tracelake.sources.tables import read_store
+from tracelake.streaming import merged_files
 
 BATCH_COLUMN = "batch"
 WRITER_COLUMN = "writer"
@@ -46,7 +47,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, time_col: str | None =
         value = F.to_date(F.col(time_col))
         out = out.withColumn(part, value if granularity == "day" else F.trunc(value, "month"))
         parts = [part, BATCH_COLUMN]
-    out = out.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
+    out = out.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
     if writer is not None:
         out = out.withColumn(WRITER_COLUMN, F.lit(writer))
         parts.insert(-1, WRITER_COLUMN)
@@ -61,9 +62,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, time_col: str | None =
 
 
 def read_ingested(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Rows of a store written by :func:`write_batch`, in its fixed schema."""
+    """Rows of a store written by :func:`write_batch`, in its fixed schema, each
+    once, whether upkeep has merged its files or not."""
+    state = merged_files.read_state(spark, path)
     df = read_store(spark, path, ddl + ", date date, writer string, batch bigint")
-    return df.select(*schemas.column_names(ddl))
+    return df.where(merged_files.is_current(state)).select(*schemas.column_names(ddl))
 
 
 @dataclass
@@ -118,6 +121,7 @@ def _store_signal_batch(exploded: DataFrame, signal: str, paths: IngestPaths,
 
 def _run(query_df: DataFrame, process, paths: IngestPaths, trigger: dict | None,
          name: str) -> StreamingQuery:
+    merged_files.mark_store(query_df.sparkSession, paths.root)
     writer = (query_df.writeStream.foreachBatch(process)
               .option("checkpointLocation", paths.checkpoint(name))
               .queryName(f"{name}-{paths.stream}" if paths.stream else name))
@@ -140,20 +144,47 @@ def file_stream(spark: SparkSession, source_path: str,
     return reader.parquet(source_path)
 
 
+PART_BITS = 20
+
+
+def request_parts(batch: DataFrame, max_requests: int | None) -> list[tuple[int, DataFrame]]:
+    """Cut a micro-batch into parts of at most ``max_requests``, with their numbers.
+
+    Parts go by a hash of the request id, so a repeated batch is cut alike. Requests with
+    the same id share a part, whatever their number.
+    """
+    if max_requests is None:
+        return [(0, batch)]
+    parts, whole = 1, F.xxhash64("request_id")
+    total, ids = batch.agg(F.count(F.lit(1)), F.count_distinct("request_id")).first()
+    while parts < ids and total > max_requests and parts < 1 << PART_BITS:
+        parts *= 2
+        if batch.groupBy(F.pmod(whole, F.lit(parts))).count().agg(F.max("count")).first()[0] <= max_requests:
+            break
+    return [(i, batch.where(F.pmod(whole, F.lit(parts)) == i)) for i in range(parts)]
+
+
 def start_export_ingest(requests: DataFrame, signal: str, paths: IngestPaths,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Continuously flatten, validate and store export requests of one signal."""
+                        trigger: dict | None = None, max_requests: int | None = None) -> StreamingQuery:
+    """Continuously flatten, validate and store export requests of one signal.
+
+    A micro-batch ends with ``trigger``; one that has gathered more than
+    ``max_requests`` is stored in parts, each with a batch number of its own. Keep the
+    parameter set, or unset, for the life of a checkpoint.
+    """
     explode = SIGNALS[signal][0]
     # received requests per micro-batch show up in the query's progress
     requests = requests.observe(f"received_{signal}", F.count(F.lit(1)).alias("requests"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        exploded = explode(spread(batch)).persist()
-        try:
-            if not exploded.isEmpty():
-                _store_signal_batch(exploded, signal, paths, batch_id, writer_of(batch))
-        finally:
-            exploded.unpersist()
+        for part, rows in request_parts(batch, max_requests):
+            number = batch_id if max_requests is None else (batch_id << PART_BITS) + part
+            exploded = explode(spread(rows)).persist()
+            try:
+                if not exploded.isEmpty():
+                    _store_signal_batch(exploded, signal, paths, number, writer_of(batch))
+            finally:
+                exploded.unpersist()
 
     return _run(requests, process, paths, trigger, f"ingest-{signal}")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.columns import map_get_or_empty
 from tracelake.functions.quantiles import aggregate_with_percentiles
-from tracelake.functions.timeutil import bucket_start, time_filter, to_duration, to_utc
+from tracelake.functions.timeutil import bucket_start, time_filter, to_duration, to_utc, ts_lit
 
 
 def is_error():
@@ -162,10 +162,10 @@ def span_stats_sketch_partials(spans: DataFrame, sketch_k: int = 800) -> DataFra
         F.kll_sketch_agg_bigint("duration_ns", F.lit(sketch_k)).alias("duration_sketch"))
 
 
-def merge_span_stats_sketches(partials: DataFrame) -> DataFrame:
+def merge_span_stats_sketches(partials: DataFrame, keys: list[str] = SPAN_STATS_KEYS) -> DataFrame:
     """Merge partial rows into one row per group and read the percentiles
     from the merged sketch."""
-    merged = partials.groupBy(*SPAN_STATS_KEYS).agg(
+    merged = partials.groupBy(*keys).agg(
         F.sum("call_count").alias("call_count"),
         F.sum("error_count").alias("error_count"),
         F.sum("duration_sum").alias("duration_sum"),
@@ -173,7 +173,7 @@ def merge_span_stats_sketches(partials: DataFrame) -> DataFrame:
         F.max("max_duration_ns").alias("max_duration_ns"),
         F.kll_merge_agg_bigint("duration_sketch").alias("duration_sketch"))
     return merged.select(
-        *SPAN_STATS_KEYS, "call_count", "error_count",
+        *keys, "call_count", "error_count",
         (F.col("duration_sum") / F.col("call_count")).cast("double").alias("avg_duration_ns"),
         "min_duration_ns", "max_duration_ns",
         *[F.kll_sketch_get_quantile_bigint("duration_sketch", F.lit(p)).cast("double")
@@ -182,6 +182,13 @@ def merge_span_stats_sketches(partials: DataFrame) -> DataFrame:
         "duration_sketch")
 
 
+def operation_latency(partials: DataFrame, start, end) -> DataFrame:
+    """Statistics of every operation over the full hours from ``start`` to before
+    ``end``, from the stored rows of :func:`span_stats_sketch_partials` alone."""
+    hours = partials.where((F.col("timestamp") >= ts_lit(start)) & (F.col("timestamp") < ts_lit(end)))
+    return merge_span_stats_sketches(hours, SPAN_STATS_KEYS[1:]).drop("duration_sketch")
+
+
 def span_stats_hourly_sketch(spans: DataFrame) -> DataFrame:
     """Hourly span statistics with sketch percentiles (state kept mergeable)."""
     return merge_span_stats_sketches(span_stats_sketch_partials(spans)).drop("duration_sketch")

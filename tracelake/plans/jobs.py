@@ -22,9 +22,9 @@ from tracelake.sources.tables import read_store, read_table, register_views, tab
 from tracelake.session import ensure_utc, scratch_path
 from tracelake import schemas
 from tracelake.operators import export
-from tracelake.plans import adhoc, compaction, retention, tables
+from tracelake.plans import adhoc, compaction, incidents, retention, tables
 from tracelake.plans.store import OwnedStore
-from tracelake.streaming import ingest, live, rollups, upkeep
+from tracelake.streaming import dependencies, ingest, live, rollups, upkeep
 
 WEEK = dt.timedelta(days=7)
 HOUR = dt.timedelta(hours=1)
@@ -106,7 +106,9 @@ def span_stats_hourly(spark, root):
 
 
 def span_stats_hourly_sketch(spark, root):
-    return span_stats.span_stats_hourly_sketch(_t(spark, root, "spans"))
+    """Store mergeable sketches per hour and operation, and read the statistics from them."""
+    partials = _materialize(spark, span_stats.span_stats_sketch_partials(_t(spark, root, "spans")), "span_sketches_1h")
+    return span_stats.merge_span_stats_sketches(partials).drop("duration_sketch")
 
 
 def get_trace(spark, root, trace_id=None, limit=100):
@@ -561,6 +563,16 @@ def stream_maintain_rollups(spark, root, restarts=1):
     return merged
 
 
+def stream_service_dependencies(spark, root, restarts=1, destination=None):
+    """Keep the hourly dependency table current from the stream of spans, stopped and
+    started again from its checkpoint; return it as readers see it."""
+    ensure_utc(spark)
+    out = destination or _out(spark, "dependencies")
+    for _ in range(restarts + 1):
+        _finish(dependencies.start_dependencies(ingest.file_stream(spark, table_path(root, "spans"), 1), out), None)
+    return dependencies.read_dependencies(spark, out)
+
+
 # ------------------------------------------------------- export and upkeep
 
 def export_otlp_json(spark, root, max_spans=1000):
@@ -749,6 +761,60 @@ def shared_store_ingest(spark, root, receivers=("grpc", "http"), destination=Non
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
+def _stored_and_expired(spark, tables: dict[str, DataFrame], now) -> dict[str, DataFrame]:
+    """Store each table, expire it at ``now`` and return what is left."""
+    base, left = _out(spark, "expired-stores"), {}
+    for name, rows in tables.items():
+        ddl, time_col, sort_cols = schemas.STORES[name]
+        granularity = "month" if name.endswith(("_1h", "_5m")) else "day"
+        store = OwnedStore(spark, f"{base}/{name}", ddl, time_col, granularity, sort_cols)
+        store.write(rows.select(*schemas.column_names(ddl)))
+        retention.apply_retention(store, now, retention.DEFAULT_TTLS[name])
+        left[name] = store.read()
+    return left
+
+
+def operation_latency_report(spark, root, start=dt.datetime(2025, 3, 4, tzinfo=dt.timezone.utc),
+                             end=dt.datetime(2025, 3, 7, tzinfo=dt.timezone.utc),
+                             now=dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)):
+    """Latency and errors per operation over any hours, after the raw spans have expired."""
+    spans = _t(spark, root, "spans")
+    left = _stored_and_expired(spark, {"spans": spans, "span_sketches_1h": span_stats.span_stats_sketch_partials(spans)}, now)
+    return span_stats.operation_latency(left["span_sketches_1h"], start, end)
+
+
+#: Each hour from the finest rollup that still holds all of it.
+METRIC_HISTORY = """
+SELECT timestamp, '5m' AS resolution, * EXCEPT (timestamp) FROM metrics_5m
+WHERE date_trunc('HOUR', timestamp) > :finest_from
+UNION ALL
+SELECT timestamp, '1h' AS resolution, * EXCEPT (timestamp) FROM metrics_1h
+WHERE timestamp <= :finest_from
+"""
+
+
+def metric_history(spark, root, now=dt.datetime(2025, 6, 4, 12, tzinfo=dt.timezone.utc)):
+    """The full history of every metric after expiry at ``now``. The stored rollups stay
+    readable as ``metrics_5m`` and ``metrics_1h`` in ad-hoc SQL."""
+    points = _t(spark, root, "metric_points")
+    left = _stored_and_expired(spark, {"metric_points": points, "metrics_5m": metric_ops.rollup_metrics(points, "5 minutes"),
+                                       "metrics_1h": metric_ops.rollup_metrics(points, "1 hour")}, now)
+    register_views(spark, left)
+    days = int(retention.DEFAULT_TTLS["metrics_5m"].split()[0])
+    return spark.sql(METRIC_HISTORY, args={"finest_from": now - dt.timedelta(days=days)})
+
+
+def incident_timeline(spark, root, start=dt.datetime(2025, 3, 5, 12, tzinfo=dt.timezone.utc),
+                      end=dt.datetime(2025, 3, 6, 12, tzinfo=dt.timezone.utc), service_name=""):
+    """Store spans by day with their trace index, and collect the traces that failed."""
+    spans, path = _t(spark, root, "spans"), _out(spark, "spans-by-day")
+    ddl, time_col, sort_cols = schemas.STORES["spans"]
+    tables.write_table(spans.select(*schemas.column_names(ddl)), path, time_col, "day", sort_cols)
+    stored = read_store(spark, path, f"{ddl}, date date")
+    index = _materialize(spark, traces.trace_index(stored), "trace_index", "day")
+    return incidents.incident_timeline(stored, _t(spark, root, "log_records"), index, start, end, service_name)
+
+
 def store_upkeep(spark, root, now=dt.datetime(2025, 4, 5, 12, tzinfo=dt.timezone.utc), files=4, destination=None):
     """Nightly upkeep of the shared telemetry store: expire old rows and merge the small
     files of many batches. Without a ``destination``, receivers first fill a new store."""

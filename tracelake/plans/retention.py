@@ -25,7 +25,8 @@ from tracelake.plans.store import OwnedStore
 DEFAULT_TTLS = {
     "spans": "30 days", "log_records": "30 days", "metric_points": "30 days",
     "trace_index": "30 days", "metrics_5m": "90 days", "metrics_1h": "1 year",
-    "log_errors_1h": "1 year", "span_stats_1h": "1 year", "service_dependencies_1h": "1 year",
+    "log_errors_1h": "1 year", "span_stats_1h": "1 year", "span_sketches_1h": "1 year",
+    "service_dependencies_1h": "1 year",
 }
 
 

@@ -65,6 +65,12 @@ SPAN_STATS_DDL = (
     "p99_duration_ns double"
 )
 
+SPAN_SKETCHES_DDL = (
+    "timestamp timestamp, service_name string, span_name string, span_kind string, "
+    "call_count bigint, error_count bigint, duration_sum decimal(38,0), min_duration_ns bigint, "
+    "max_duration_ns bigint, duration_sketch binary"
+)
+
 DEPENDENCIES_DDL = (
     "timestamp timestamp, parent_service string, child_service string, call_count bigint, "
     "error_count bigint, avg_duration_ns double, p95_duration_ns double, "
@@ -87,6 +93,7 @@ STORES = {
     "service_dependencies_1h": (DEPENDENCIES_DDL, "timestamp",
                                 ("timestamp", "parent_service", "child_service")),
     "span_stats_1h": (SPAN_STATS_DDL, "timestamp", ("timestamp", "service_name", "span_name")),
+    "span_sketches_1h": (SPAN_SKETCHES_DDL, "timestamp", ("timestamp", "service_name", "span_name")),
 }
 
 
@@ -99,9 +106,9 @@ def column_names(ddl: str) -> list[str]:
     """Top-level column names of a DDL list, without a Spark session."""
     names, depth, start = [], 0, 0
     for i, ch in enumerate(ddl + ","):
-        if ch == "<":
+        if ch in "<(":
             depth += 1
-        elif ch == ">":
+        elif ch in ">)":
             depth -= 1
         elif ch == "," and depth == 0:
             names.append(ddl[start:i].strip().split()[0])

@@ -419,3 +419,26 @@ def span_attribute_cardinality(spans: DataFrame, rsd: float = 0.02) -> DataFrame
     return entries.groupBy("service_name", "key").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("value", rsd).alias("approx_distinct_values"))
+
+
+def request_flows(spans: DataFrame) -> DataFrame:
+    """Traces grouped by their root and the set of calls that they make.
+
+    A call is a span and its parent in the same trace, named by service and operation.
+    Calls are first reduced to the distinct ones of each trace, so a huge trace
+    gathers no more than there are operations to call.
+    """
+    named = spans.select("trace_id", "span_id", "parent_span_id", "service_name", "span_name").dropDuplicates(["trace_id", "span_id"])
+    parents = named.select("trace_id", F.col("span_id").alias("parent_span_id"), F.col("service_name").alias("parent_service"),
+                           F.col("span_name").alias("parent_name"))
+    call = F.struct("parent_service", "parent_name", F.col("service_name").alias("child_service"), F.col("span_name").alias("child_name"))
+    calls = (named.join(parents, ["trace_id", "parent_span_id"]).select("trace_id", call.alias("call")).distinct()
+             .groupBy("trace_id").agg(F.sort_array(F.collect_list("call")).alias("calls")))
+    none = F.array().cast(calls.schema["calls"].dataType)
+    flows = trace_index(spans).join(calls, "trace_id", "left").withColumn("calls", F.coalesce("calls", none))
+    keys = ["root_service_name", "root_span_name", "calls"]
+    found = aggregate_with_percentiles(
+        flows.select(*keys, "trace_id", "duration_ns", "has_errors", "min_timestamp"), keys, "duration_ns", {"median_duration_ns": 0.5},
+        [F.count(F.lit(1)).alias("trace_count"), F.count_if("has_errors").alias("error_count"), F.min("min_timestamp").alias("first_seen"),
+         F.max("min_timestamp").alias("last_seen"), F.min("trace_id").alias("example_trace_id")])
+    return found.select(*keys, "trace_count", "error_count", "median_duration_ns", "first_seen", "last_seen", "example_trace_id")

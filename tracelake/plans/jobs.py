@@ -22,7 +22,7 @@ from tracelake.sources.tables import read_store, read_table, register_views, tab
 from tracelake.session import ensure_utc, scratch_path
 from tracelake import schemas
 from tracelake.operators import export
-from tracelake.plans import adhoc, compaction, incidents, retention, tables
+from tracelake.plans import adhoc, compaction, incidents, retention, store_sizes as sizes, tables
 from tracelake.plans.store import OwnedStore
 from tracelake.streaming import dependencies, ingest, live, rollups, upkeep
 
@@ -223,6 +223,10 @@ def approx_span_counts(spark, root, fraction=0.1, seed=42):
     return traces.approx_span_counts(_t(spark, root, "spans"), fraction, seed)
 
 
+def request_flows(spark, root):
+    return traces.request_flows(_t(spark, root, "spans"))
+
+
 # ----------------------------------------------------------- metric views
 
 def metrics_rollup_5m(spark, root):
@@ -412,7 +416,7 @@ def _out(spark: SparkSession, purpose: str) -> str:
 
 
 def _ingest(spark, root, table, signal, restarts: int = 0, trigger=None,
-            max_files_per_trigger=None, destination=None, max_requests=None):
+            max_files_per_trigger=None, destination=None, max_requests=None, keep_counts=False):
     """Ingest into the lasting store under ``destination``, where a later call
     adds only what is new; without one, into a store of its own."""
     out = destination or _out(spark, f"ingest-{signal}")
@@ -420,7 +424,7 @@ def _ingest(spark, root, table, signal, restarts: int = 0, trigger=None,
     for _ in range(restarts + 1):
         query = ingest.start_export_ingest(
             ingest.file_stream(spark, source, max_files_per_trigger), signal,
-            ingest.IngestPaths(out), trigger, max_requests)
+            ingest.IngestPaths(out), trigger, max_requests, keep_counts)
         _finish(query, trigger)
     _, store, ddl, _, _ = ingest.SIGNALS[signal]
     return ingest.read_ingested(spark, ingest.IngestPaths(out).store(store), ddl)
@@ -563,6 +567,16 @@ def stream_maintain_rollups(spark, root, restarts=1):
     return merged
 
 
+def stream_ingest_counts(spark, root, restarts=1, destination=None, max_requests=STREAM_REQUESTS):
+    """Ingest all three signals as streams and count, per hour and transport, what they
+    received, stored and rejected."""
+    out = destination or _out(spark, "counted-ingest")
+    for table, signal in (("trace_exports", "traces"), ("log_exports", "logs"), ("metric_exports", "metrics")):
+        _ingest(spark, root, table, signal, restarts, None, 1, out, max_requests, keep_counts=True)
+    ensure_utc(spark)
+    return ingest.read_ingest_counts(spark, out)
+
+
 def stream_service_dependencies(spark, root, restarts=1, destination=None):
     """Keep the hourly dependency table current from the stream of spans, stopped and
     started again from its checkpoint; return it as readers see it."""
@@ -815,6 +829,12 @@ def incident_timeline(spark, root, start=dt.datetime(2025, 3, 5, 12, tzinfo=dt.t
     return incidents.incident_timeline(stored, _t(spark, root, "log_records"), index, start, end, service_name)
 
 
+def store_sizes(spark, root):
+    """Write all stores and rollups and report the size of every partition."""
+    shown = {"log_records": "logs", "metric_points": "metrics"}
+    return sizes.partition_sizes(spark, {shown.get(name, name): store.read() for name, store in _owned_stores(spark, root).items()})
+
+
 def store_upkeep(spark, root, now=dt.datetime(2025, 4, 5, 12, tzinfo=dt.timezone.utc), files=4, destination=None):
     """Nightly upkeep of the shared telemetry store: expire old rows and merge the small
     files of many batches. Without a ``destination``, receivers first fill a new store."""

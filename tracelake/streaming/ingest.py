@@ -144,6 +144,29 @@ def file_stream(spark: SparkSession, source_path: str,
     return reader.parquet(source_path)
 
 
+INGEST_COUNTS = "signal string, transport string, hour timestamp, requests bigint, stored bigint, rejected bigint"
+
+
+def _request_counts(requests: DataFrame, exploded: DataFrame, signal: str) -> DataFrame:
+    """Requests of a micro-batch per transport and hour of receipt, and what became of their records."""
+    records = exploded.groupBy("request_id").agg(
+        F.count_if(F.col("reason").isNull()).alias("stored"), F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+    hour = F.date_trunc("HOUR", "received_at").alias("hour")
+    return (requests.select("request_id", "transport", hour).join(records, "request_id", "left")
+            .groupBy(F.lit(signal).alias("signal"), "transport", "hour")
+            .agg(F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("stored"), F.lit(0)).alias("stored"),
+                 F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected")))
+
+
+def read_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
+    """What the streams into ``root`` have received, stored and rejected so far; a
+    repeated micro-batch has replaced its own counts."""
+    counts = read_store(spark, IngestPaths(root).store("ingest_counts"), INGEST_COUNTS)
+    totals = counts.groupBy("signal", "transport", "hour").agg(*[F.sum(c).alias(c) for c in ("requests", "stored", "rejected")])
+    return totals.select("signal", "transport", "hour", "requests", (F.col("stored") + F.col("rejected")).alias("received"),
+                         "stored", "rejected")
+
+
 PART_BITS = 20
 
 
@@ -165,8 +188,10 @@ def request_parts(batch: DataFrame, max_requests: int | None) -> list[tuple[int,
 
 
 def start_export_ingest(requests: DataFrame, signal: str, paths: IngestPaths,
-                        trigger: dict | None = None, max_requests: int | None = None) -> StreamingQuery:
-    """Continuously flatten, validate and store export requests of one signal.
+                        trigger: dict | None = None, max_requests: int | None = None,
+                        keep_counts: bool = False) -> StreamingQuery:
+    """Continuously flatten, validate and store export requests of one signal, and with
+    ``keep_counts`` what :func:`read_ingest_counts` reads.
 
     A micro-batch ends with ``trigger``; one that has gathered more than
     ``max_requests`` is stored in parts, each with a batch number of its own. Keep the
@@ -183,6 +208,9 @@ def start_export_ingest(requests: DataFrame, signal: str, paths: IngestPaths,
             try:
                 if not exploded.isEmpty():
                     _store_signal_batch(exploded, signal, paths, number, writer_of(batch))
+                if keep_counts:
+                    write_batch(_request_counts(rows, exploded, signal), paths.store("ingest_counts"), number, None,
+                                writer=writer_of(batch))
             finally:
                 exploded.unpersist()
 

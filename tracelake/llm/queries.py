@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tracelake.llm import (
     embedding_dedup,
     language_model,
+    licence_share,
     licences,
     near_duplicates,
     packing,
@@ -102,3 +103,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 5) == 1
     return language_model.score_documents(table(spark, sf_dir, "documents"), ~held_out).withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def corpus_licence_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per source, the share of documents with a licence or notice, to decide which may be used."""
+    return licence_share.licence_share(table(spark, sf_dir, "documents"))

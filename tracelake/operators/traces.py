@@ -125,8 +125,8 @@ def error_traces_with_logs(spans: DataFrame, logs: DataFrame, start, end) -> Dat
                     .alias("error_log_count")))
 
 
-def dependency_edges(spans: DataFrame) -> DataFrame:
-    """Parent -> child span pairs across services.
+def dependency_edges(spans: DataFrame, start=None, end=None) -> DataFrame:
+    """Parent -> child span pairs across services, for children in [start, end].
 
     Parents are de-duplicated on (trace_id, span_id); every stored child row
     counts. Children whose parent was never stored and same-service pairs are
@@ -134,7 +134,7 @@ def dependency_edges(spans: DataFrame) -> DataFrame:
     """
     parents = (spans.select("trace_id", "span_id", F.col("service_name").alias("parent_service"))
                .dropDuplicates(["trace_id", "span_id"]))
-    children = (spans.where(~is_root())
+    children = (time_filter(spans, "timestamp", start, end).where(~is_root())
                 .select("trace_id", F.col("parent_span_id").alias("span_id"), "timestamp",
                         F.col("service_name").alias("child_service"), "duration_ns",
                         "status_code"))
@@ -167,7 +167,7 @@ def service_dependencies_hourly(spans: DataFrame, exact: bool = True) -> DataFra
 def service_map(spans: DataFrame, start, end) -> DataFrame:
     """Service dependency map over [start, end] of the child's timestamp."""
     keys = ["parent_service", "child_service"]
-    edges = time_filter(dependency_edges(spans), "timestamp", start, end).select(
+    edges = dependency_edges(spans, start, end).select(
         *keys, "duration_ns", "status_code")
     stats = aggregate_with_percentiles(
         edges, keys, "duration_ns", {"p95_duration_ns": 0.95},

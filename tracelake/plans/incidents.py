@@ -30,8 +30,7 @@ def spans_of(spans: DataFrame, index: DataFrame, traces: DataFrame) -> DataFrame
 def incident_timeline(spans: DataFrame, logs: DataFrame, index: DataFrame, start, end, service_name: str = "") -> DataFrame:
     """Spans (resent copies once) and logs, at any time, of the traces that have a failed
     span of ``service_name`` ('' for any) in [start, end]."""
-    day = F.col("date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
-    failed = time_filter(spans.where(day), "timestamp", start, end).where((F.col("status_code") == "error") & (F.col("trace_id") != ""))
+    failed = time_filter(spans, "timestamp", start, end).where((F.col("status_code") == "error") & (F.col("trace_id") != ""))
     if service_name:
         failed = failed.where(F.col("service_name") == service_name)
     hit = failed.select("trace_id").distinct()

@@ -11,7 +11,7 @@ from compare import multiset_diff, spark_rows
 from conftest import data_dir
 from tracelake.operators import logs as log_ops
 from tracelake.operators import metrics as metric_ops
-from tracelake.operators import traces
+from tracelake.operators import span_stats, traces
 from tracelake.plans import jobs, tables
 from tracelake.sources.tables import read_table, table_path
 from tracelake.streaming import ingest, rollups
@@ -162,3 +162,14 @@ def test_stored_tier_answers_without_raw_points(spark, tmp_dir, job, table, widt
     rows = spark_rows(expected)
     a, b = multiset_diff(spark_rows(got), rows)
     assert rows and not a and not b, (a, b)
+
+
+def test_streamed_span_statistics_equal_one_pass(spark, tmp_dir):
+    spans = read_table(spark, data_dir("odd"), "spans")
+    spans.repartition(3).write.parquet(f"{tmp_dir}/landing")
+    rollups.start_span_rollups(ingest.file_stream(spark, f"{tmp_dir}/landing", 1), f"{tmp_dir}/out").awaitTermination()
+    found = rollups.read_span_stats(spark, f"{tmp_dir}/out")
+    expected = span_stats.span_stats_hourly_sketch(spans)
+    exact = [c for c in expected.columns if not c.startswith("p")]
+    a, b = multiset_diff(spark_rows(found.select(*exact)), spark_rows(expected.select(*exact)))
+    assert not a and not b, (a, b)

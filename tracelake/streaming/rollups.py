@@ -7,20 +7,20 @@ trace index; exact counters plus a KLL sketch for span statistics. Late rows
 simply add a partial row to their own (old) bucket; nothing is dropped.
 Readers merge partials into one row per key, which equals the one-shot
 rollup over all rows whatever the batch boundaries. A replayed batch
-rewrites its own partials, so restarts never double count.
+rewrites its own partials, so restarts never double count, and streams that
+share a table never replace each other's rows.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracelake.operators import logs as log_ops
 from tracelake.operators import metrics as metric_ops
 from tracelake.operators import span_stats, traces
-from tracelake.streaming.ingest import write_batch
+from tracelake.streaming.ingest import write_batch, writer_of
 
 
 def _start(stream: DataFrame, process, checkpoint: str, trigger: dict | None, name: str
@@ -38,7 +38,7 @@ def start_metric_rollups(points: DataFrame, out_root: str,
                 return
             for width, name in (("5 minutes", "metrics_5m"), ("1 hour", "metrics_1h")):
                 write_batch(metric_ops.rollup_metrics(batch, width), f"{out_root}/{name}",
-                            batch_id, "timestamp", granularity="month")
+                            batch_id, "timestamp", granularity="month", writer=writer_of(batch))
         finally:
             batch.unpersist()
     return _start(points, process, f"{out_root}/_checkpoints/metrics", trigger,
@@ -53,10 +53,10 @@ def start_span_rollups(spans: DataFrame, out_root: str,
             if batch.isEmpty():
                 return
             write_batch(traces.trace_index_partials(batch), f"{out_root}/trace_index",
-                        batch_id, "min_timestamp", granularity="day")
+                        batch_id, "min_timestamp", granularity="day", writer=writer_of(batch))
             write_batch(span_stats.span_stats_sketch_partials(batch),
                         f"{out_root}/span_stats_1h", batch_id, "timestamp",
-                        granularity="month")
+                        granularity="month", writer=writer_of(batch))
         finally:
             batch.unpersist()
     return _start(spans, process, f"{out_root}/_checkpoints/spans", trigger, "rollups-spans")
@@ -67,13 +67,13 @@ def start_log_rollups(logs: DataFrame, out_root: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         partials = log_ops.log_error_partials(batch)
         write_batch(partials, f"{out_root}/log_errors_1h", batch_id, "timestamp",
-                    granularity="month")
+                    granularity="month", writer=writer_of(batch))
     return _start(logs, process, f"{out_root}/_checkpoints/logs", trigger, "rollups-logs")
 
 
 def _partials(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path).drop("batch", "month", "date")
+        return spark.read.parquet(path).drop("batch", "writer", "month", "date")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None

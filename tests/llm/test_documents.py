@@ -172,6 +172,22 @@ def test_language_model_counts_and_beats_word_frequencies(docs, rows, monkeypatc
         assert math.isfinite(found[i].score) and found[i].score < 0
 
 
+def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
+    rng = random.Random(4)  # made-up texts in which each word depends on the one before
+    follow = {i: rng.sample(range(40), 3) for i in range(40)}
+
+    def text():
+        at, words = rng.randrange(40), []
+        for _ in range(rng.randint(30, 120)):
+            words.append(f"word{at}")
+            at = rng.choice(follow[at])
+        return " ".join(words)
+
+    table = spark.createDataFrame([(i, text()) for i in range(600)], "doc_id long, text string")
+    scored = language_model.score_documents(table, F.expr("doc_id % 5 != 1")).where("doc_id % 5 = 1")
+    total = scored.agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
+    assert total.score > 0.85 * total.base
+
 def test_toxicity_knows_misspelt_insults(spark):
     texts = made_up_texts(300, 5)
     rng = random.Random(6)

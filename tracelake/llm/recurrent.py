@@ -18,6 +18,7 @@ CLASS_WORDS = 32
 ENDINGS = 32
 LANES = 512
 WINDOW = 16
+LEARNT_TOGETHER = 4096  # words over which the state runs on in training
 RATE = 0.08
 LARGEST = np.float32(60)  # of a logit: sums of exponentials stay finite
 
@@ -50,23 +51,35 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def lanes(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lay whole documents one after the other in up to LANES lanes, longest lane first.
 
-    Returns the words (step, lane) with -1 behind the last document of a lane, and
-    each document's first step and lane.
+    Returns the words lane by lane, where each lane starts (and the last one ends),
+    and where each document starts. Nothing is padded, so one long document among
+    short ones takes no more room than its own words.
     """
-    order = np.argsort([-len(d) for d in documents], kind="stable")
+    sizes = np.array([len(d) for d in documents])
+    order = np.argsort(-sizes, kind="stable")
     n = min(LANES, len(documents))
     used, lane_of, first = np.zeros(n, np.int64), np.zeros(len(documents), np.int64), np.zeros(len(documents), np.int64)
     for round_start in range(0, len(order), n):  # the next longest go to the emptiest lanes
         some = order[round_start:round_start + n]
         emptiest = np.argsort(used, kind="stable")[:len(some)]
         lane_of[some], first[some] = emptiest, used[emptiest]
-        used[emptiest] += [len(documents[i]) for i in some]
-    rank = np.argsort(np.argsort(-used, kind="stable"), kind="stable")
-    lane_of = rank[lane_of]
-    words = np.full((int(used.max()), n), -1, np.int32)
-    for i, document in enumerate(documents):
-        words[first[i]:first[i] + len(document), lane_of[i]] = document
-    return words, first, lane_of
+        used[emptiest] += sizes[some]
+    longest_first = np.argsort(-used, kind="stable")
+    starts = np.concatenate([[0], np.cumsum(used[longest_first])])
+    first += starts[np.argsort(longest_first)][lane_of]
+    words = np.empty(starts[-1], np.int32)
+    for start, document in zip(first.tolist(), documents, strict=True):
+        words[start:start + len(document)] = document
+    return words, starts, first
+
+
+def windows(starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places (step, lane) of each window's words, and which of them lie within their lane."""
+    length = np.diff(starts)
+    for start in range(0, int(length[0]), WINDOW):
+        active = int((length > start).sum())
+        at = starts[:active] + np.arange(start, min(start + WINDOW, int(length[0])))[:, None]
+        yield at, at < starts[1:active + 1]
 
 
 class Recurrent:
@@ -77,12 +90,6 @@ class Recurrent:
         self.frequent = len(weights["words"])
         self.squares = {k: np.full(v.shape, 1e-4, np.float32) for k, v in weights.items()}
 
-    def _windows(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """First step and number of lanes still in use of each window."""
-        length = (words >= 0).sum(axis=0)
-        for start in range(0, len(words), WINDOW):
-            yield start, int((length > start).sum())
-
     def _run(self, h: np.ndarray, words: np.ndarray, keep: list | None) -> tuple[np.ndarray, np.ndarray]:
         """States before each word of a window, and the state after it."""
         states = np.empty((*words.shape, STATE), np.float32)
@@ -141,37 +148,49 @@ class Recurrent:
         """Natural log probability of each whole document; the state runs on across windows."""
         if not documents:
             return np.zeros(0)
-        words, first, lane = lanes(documents)
-        out = np.zeros((len(words) + 1, words.shape[1]))
-        h = np.zeros((words.shape[1], STATE), np.float32)
-        for start, active in self._windows(words):
-            part = words[start:start + WINDOW, :active]
-            states, h = self._run(h[:active], np.maximum(part, 0), None)
-            real = part >= 0
-            found = np.zeros(part.shape)
-            found[real] = self._predict(states[real], part[real], False)[0]
-            out[start + 1:start + 1 + len(part), :active] = found
-        np.cumsum(out, axis=0, out=out)
-        return out[first + [len(d) for d in documents], lane] - out[first, lane]
+        words, starts, first = lanes(documents)
+        found = np.empty(len(words))
+        h = np.zeros((len(starts) - 1, STATE), np.float32)
+        waiting, places = [], []  # windows of few lanes are predicted together
+
+        def predict() -> None:
+            some = np.concatenate(places)
+            found[some] = self._predict(np.concatenate(waiting), words[some], False)[0]
+            waiting.clear()
+            places.clear()
+
+        for at, real in windows(starts):
+            inputs = np.where(real, words[np.where(real, at, 0)], END)
+            states, h = self._run(h[:at.shape[1]], inputs, None)
+            waiting.append(states[real])
+            places.append(at[real])
+            if len(places) * at.shape[1] >= LANES:
+                predict()
+        if places:
+            predict()
+        return np.array([found[start:start + len(d)].sum() for start, d in zip(first.tolist(), documents, strict=True)])
 
     def learn(self, documents: list[np.ndarray]) -> None:
-        """One pass of truncated backpropagation: gradients stop at a window's start, the state does not."""
+        """One pass of truncated backpropagation: gradients stop at a window's start, the state does not.
+
+        Every word is learnt from. Longer documents are learnt in parts, side by side, as a
+        single lane would take as many steps as it has words.
+        """
         if not documents:
             return
-        words, _, _ = lanes(documents)
-        h = np.zeros((words.shape[1], STATE), np.float32)
-        for start, active in self._windows(words):
-            part = words[start:start + WINDOW, :active]
-            inputs, real, steps = np.maximum(part, 0), part >= 0, []
-            states, h = self._run(h[:active], inputs, steps)
-            _, back, grads = self._predict(states[real], part[real], True)
+        words, starts, _ = lanes([d[i:i + LEARNT_TOGETHER] for d in documents for i in range(0, len(d), LEARNT_TOGETHER)])
+        h = np.zeros((len(starts) - 1, STATE), np.float32)
+        for at, real in windows(starts):
+            inputs, steps = np.where(real, words[np.where(real, at, 0)], END), []
+            states, h = self._run(h[:at.shape[1]], inputs, steps)
+            _, back, grads = self._predict(states[real], inputs[real], True)
             from_output = np.zeros(states.shape, np.float32)
             from_output[real] = back
-            to_inputs, to_states = (np.empty((*part.shape, 3 * STATE), np.float32) for _ in range(2))
+            to_inputs, to_states = (np.empty((*inputs.shape, 3 * STATE), np.float32) for _ in range(2))
             ends, back_to_state = inputs == END, np.ascontiguousarray(self.w["state"].T)
             any_end = ends.any(axis=1).tolist()
             after = np.zeros_like(h)
-            for t in range(len(part) - 1, -1, -1):
+            for t in range(len(inputs) - 1, -1, -1):
                 before, z, r, new, inner = steps[t]
                 if any_end[t]:
                     after[ends[t]] = 0

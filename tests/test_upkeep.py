@@ -68,3 +68,23 @@ def test_compaction_keeps_rows_and_sorts(spark, tmp_dir):
     others = [d for d in list_partitions(spark, store.path, "date") if d != day]
     assert store.read().count() == spans.count()
     assert others
+
+
+def test_a_store_notes_its_partitions_while_it_computes_the_rows_once(spark, tmp_dir):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    store = OwnedStore(spark, f"{tmp_dir}/once", "timestamp timestamp, n bigint", "timestamp")
+    rows = spark.sql("SELECT timestamp'2024-05-01 23:00:00' + make_interval(0, 0, 0, 0, id) AS timestamp, id AS n FROM range(30)")
+    store.write(rows.where("n < 0"))
+    assert store.written == set()
+    store.write(rows.mapInPandas(counted, rows.schema))
+    assert computed.value == 30
+    assert store.written == {"2024-05-01", "2024-05-02", "2024-05-03"}
+    assert store.read().count() == 30
+    store.write(spark.createDataFrame([], rows.schema))
+    assert len(store.written) == 3

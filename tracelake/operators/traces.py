@@ -226,8 +226,8 @@ def trace_tree_depth(spans: DataFrame) -> DataFrame:
     a chain of depth d needs about log2(d) rounds of one (trace_id, span_id)
     join each. As long as any chain leads to a top, every round brings some
     spans there; a round that brings none leaves only spans on cycles or below
-    them, which get NULL depth. Each round's state is checkpointed to the shared
-    folder to keep the plan short.
+    them, which get NULL depth. Each round checkpoints the spans that it moved to the
+    shared folder; those that have reached a top are not written again.
     """
     checkpoint_root(spans.sparkSession)
     nodes = (spans.select("trace_id", "span_id", "parent_span_id")
@@ -235,26 +235,28 @@ def trace_tree_depth(spans: DataFrame) -> DataFrame:
     ids = nodes.select(F.col("trace_id").alias("_t"), F.col("span_id").alias("_p"))
     stored = F.col("_p").isNotNull()
     orphan = F.col("parent_span_id").isNotNull() & (F.col("parent_span_id") != "")
-    state = (nodes.join(ids, (F.col("trace_id") == F.col("_t"))
+    moved = (nodes.join(ids, (F.col("trace_id") == F.col("_t"))
                         & (F.col("parent_span_id") == F.col("_p")), "left")
              .select("trace_id", "span_id", F.coalesce(F.col("_p"), F.col("span_id")).alias("up"),
                      stored.cast("int").alias("dist"), (~stored).alias("done"),
                      (~stored & orphan).alias("orphan"))
              .checkpoint())
-    pending = state.where(~F.col("done")).count()
+    finished, climbing = moved.where("done"), moved.where("not done")
+    pending = climbing.count()
     while pending:
-        hop = state.select(F.col("trace_id").alias("_t"), F.col("span_id").alias("_s"),
-                           *[F.col(c).alias(f"_{c}") for c in ("up", "dist", "done", "orphan")])
-        moved = (state.where(~F.col("done"))
-                 .join(hop, (F.col("trace_id") == F.col("_t")) & (F.col("up") == F.col("_s")))
+        hop = finished.unionByName(climbing).select(
+            F.col("trace_id").alias("_t"), F.col("span_id").alias("_s"),
+            *[F.col(c).alias(f"_{c}") for c in ("up", "dist", "done", "orphan")])
+        moved = (climbing.join(hop, (F.col("trace_id") == F.col("_t")) & (F.col("up") == F.col("_s")))
                  .select("trace_id", "span_id", F.col("_up").alias("up"),
                          (F.col("dist") + F.col("_dist")).alias("dist"),
-                         F.col("_done").alias("done"), F.col("_orphan").alias("orphan")))
-        state = state.where("done").unionByName(moved).checkpoint()
-        before, pending = pending, state.where(~F.col("done")).count()
+                         F.col("_done").alias("done"), F.col("_orphan").alias("orphan"))
+                 .checkpoint())
+        finished, climbing = finished.unionByName(moved.where("done")), moved.where("not done")
+        before, pending = pending, climbing.count()
         if pending == before:
             break
-    return state.select(
+    return finished.unionByName(climbing).select(
         "trace_id", "span_id", F.when(F.col("done"), F.col("dist")).alias("depth"),
         F.when(F.col("done"), F.col("up")).alias("top_id"), "orphan")
 

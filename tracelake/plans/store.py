@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake import schemas
@@ -54,8 +54,13 @@ class OwnedStore:
         return day if self.granularity == "day" else F.trunc(day, "month")
 
     def write(self, df: DataFrame, files_per_partition: int | None = None) -> None:
-        """Write rows (replacing the partitions they fall in) and record them."""
+        """Write rows (replacing the partitions they fall in) and record them.
+
+        The partitions are noted while the rows pass by, so the input is computed once.
+        """
+        seen = Observation()
         out = df.withColumn(self.part_col, self.part_expr(df))
+        out = out.observe(seen, F.collect_set(F.col(self.part_col).cast("string")).alias("partitions"))
         if files_per_partition:
             out = out.repartitionByRange(files_per_partition, self.part_col, *self.sort_cols)
         if self.sort_cols:
@@ -65,8 +70,7 @@ class OwnedStore:
         if "trace_id" in df.columns:
             writer = writer.option("parquet.bloom.filter.enabled#trace_id", "true")
         writer.partitionBy(self.part_col).parquet(self.path)
-        own = df.select(self.part_expr(df).alias("p")).where("p is not null").distinct().collect()
-        self.written.update(row["p"].isoformat() for row in own)
+        self.written.update(seen.get["partitions"])
 
     def read(self) -> DataFrame:
         df = read_store(self.spark, self.path, f"{self.ddl}, {self.part_col} date")

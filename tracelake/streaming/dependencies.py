@@ -1,14 +1,13 @@
 """Service dependencies kept current while spans stream in, in whatever order.
 
 A call from one service to another is a span whose parent belongs to another service.
-The parent often arrives after its child, sometimes days later. Each micro-batch therefore
-stores the ids that it brings and looks for the missing halves among all earlier ones:
-its children with any parent known by now, and earlier children with the parents that are
-new. Every pair is found once, in the batch that completes it, and is added to its own
-hour as a mergeable partial row.
+The parent often arrives after its child, sometimes days later, so the stream of children
+is joined with the stream of parents without a limit on their delay. Every pair is found
+once, in the batch that completes it, and is added to its own hour as a mergeable partial row.
 
-A micro-batch reads only what earlier batches have stored, so a repeated one writes the
-same rows again. Stored ids are sorted by trace and carry Bloom filters.
+The spans that wait for their other half are kept in a RocksDB state store, partitioned by
+span. A micro-batch looks up only the ids that it brings, so its cost follows its own size
+and not that of all earlier spans. The state grows by a few columns per span.
 """
 
 from __future__ import annotations
@@ -22,52 +21,46 @@ from tracelake.operators.traces import is_error, is_root
 from tracelake.sources.tables import read_store
 from tracelake.streaming.ingest import write_batch
 
-PARENTS = "trace_id string, span_id string, parent_service string"
-CHILDREN = ("trace_id string, span_id string, timestamp timestamp, child_service string, "
-            "duration_ns bigint, failed boolean")
 EDGES = ("timestamp timestamp, parent_service string, child_service string, call_count bigint, "
          "error_count bigint, duration_sum decimal(38,0), duration_sketch binary")
 KEYS = ["timestamp", "parent_service", "child_service"]
 SPAN = ["trace_id", "span_id"]
 SKETCH_K = 800
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _earlier(spark: SparkSession, path: str, ddl: str, batch_id: int) -> DataFrame:
-    return read_store(spark, path, f"{ddl}, batch bigint").where(F.col("batch") < batch_id).drop("batch")
+def calls_between_services(spans: DataFrame) -> DataFrame:
+    """Each span with a parent in another service, for stored or streamed ``spans``.
 
-
-def completed_calls(spans: DataFrame, parents: DataFrame, children: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The new parents and children among ``spans``, and the calls that these complete
-    together with the earlier ``parents`` and ``children``."""
-    own = spans.select(*SPAN, F.col("service_name").alias("parent_service")).dropDuplicates(SPAN)
-    new = own.join(parents, SPAN, "left_anti")
-    arrived = spans.where(~is_root()).select(
+    A parent that is resent adds nothing; a child that is resent counts again.
+    """
+    parents = spans.select(*SPAN, F.col("service_name").alias("parent_service")).dropDuplicates(SPAN)
+    children = spans.where(~is_root()).select(
         "trace_id", F.col("parent_span_id").alias("span_id"), bucket_start("timestamp", "1 hour").alias("timestamp"),
         F.col("service_name").alias("child_service"), "duration_ns", F.coalesce(is_error(), F.lit(False)).alias("failed"))
-    pairs = arrived.join(parents.unionByName(new), SPAN).unionByName(children.join(new, SPAN))
-    return new, arrived, pairs.where(~F.col("parent_service").eqNullSafe(F.col("child_service")))
+    return children.join(parents, SPAN).where(~F.col("parent_service").eqNullSafe(F.col("child_service")))
 
 
 def start_dependencies(spans: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the dependency table under ``root`` current from a stream of spans."""
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark, batch = batch.sparkSession, batch.persist()
-        try:
-            new, arrived, calls = completed_calls(batch, _earlier(spark, f"{root}/parents", PARENTS, batch_id),
-                                                  _earlier(spark, f"{root}/children", CHILDREN, batch_id))
-            edges = calls.groupBy(*KEYS).agg(
-                F.count(F.lit(1)).alias("call_count"), F.count_if("failed").alias("error_count"),
-                F.sum(F.col("duration_ns").cast("decimal(38,0)")).alias("duration_sum"),
-                F.kll_sketch_agg_bigint("duration_ns", F.lit(SKETCH_K)).alias("duration_sketch"))
-            write_batch(edges, f"{root}/service_dependencies_1h", batch_id, "timestamp", granularity="month")
-            write_batch(arrived, f"{root}/children", batch_id, None, ("trace_id",))
-            write_batch(new, f"{root}/parents", batch_id, None, ("trace_id",))
-        finally:
-            batch.unpersist()
-
-    return (spans.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/_checkpoints/dependencies")
-            .trigger(**(trigger or {"availableNow": True})).queryName("service-dependencies").start())
+    def process(calls: DataFrame, batch_id: int) -> None:
+        edges = calls.groupBy(*KEYS).agg(
+            F.count(F.lit(1)).alias("call_count"), F.count_if("failed").alias("error_count"),
+            F.sum(F.col("duration_ns").cast("decimal(38,0)")).alias("duration_sum"),
+            F.kll_sketch_agg_bigint("duration_ns", F.lit(SKETCH_K)).alias("duration_sketch"))
+        write_batch(edges, f"{root}/service_dependencies_1h", batch_id, "timestamp", granularity="month")
+
+    conf = spans.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings that it starts with
+    try:
+        return (calls_between_services(spans).writeStream.foreachBatch(process)
+                .option("checkpointLocation", f"{root}/_checkpoints/dependencies")
+                .trigger(**(trigger or {"availableNow": True})).queryName("service-dependencies").start())
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def read_dependencies(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Dependencies from streamed spans equal those of one pass, whatever the batches."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from compare import multiset_diff, spark_rows
 from conftest import data_dir
 from tracelake.operators import traces
 from tracelake.sources.tables import read_table
@@ -24,6 +25,5 @@ def test_batches_and_restarts_change_nothing(spark, tmp_dir, batches):
     dependencies.start_dependencies(ingest.file_stream(spark, f"{tmp_dir}/landing", 1), f"{tmp_dir}/out").awaitTermination()
     found = dependencies.read_dependencies(spark, f"{tmp_dir}/out")
     expected = traces.service_dependencies_hourly(spans)
-    a, b = multiset_diff(spark_rows(found.select(*EXACT)), spark_rows(expected.select(*EXACT)))
-    assert not a and not b, (a, b)
+    assert Counter(found.select(*EXACT).collect()) == Counter(expected.select(*EXACT).collect())
     assert found.where("p95_duration_ns > p99_duration_ns").count() == 0 < found.count()

@@ -174,7 +174,7 @@ def merge_span_stats_sketches(partials: DataFrame, keys: list[str] = SPAN_STATS_
         F.kll_merge_agg_bigint("duration_sketch").alias("duration_sketch"))
     return merged.select(
         *keys, "call_count", "error_count",
-        (F.col("duration_sum") / F.col("call_count")).cast("double").alias("avg_duration_ns"),
+        (F.col("duration_sum").cast("double") / F.col("call_count")).alias("avg_duration_ns"),
         "min_duration_ns", "max_duration_ns",
         *[F.kll_sketch_get_quantile_bigint("duration_sketch", F.lit(p)).cast("double")
           .alias(name) for name, p in (("p50_duration_ns", 0.5), ("p95_duration_ns", 0.95),

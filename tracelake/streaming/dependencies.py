@@ -70,6 +70,6 @@ def read_dependencies(spark: SparkSession, root: str) -> DataFrame:
         F.sum("call_count").alias("call_count"), F.sum("error_count").alias("error_count"),
         F.sum("duration_sum").alias("duration_sum"), F.kll_merge_agg_bigint("duration_sketch").alias("sketch"))
     return merged.select(
-        *KEYS, "call_count", "error_count", (F.col("duration_sum") / F.col("call_count")).cast("double").alias("avg_duration_ns"),
+        *KEYS, "call_count", "error_count", (F.col("duration_sum").cast("double") / F.col("call_count")).alias("avg_duration_ns"),
         *[F.kll_sketch_get_quantile_bigint("sketch", F.lit(p)).cast("double").alias(name)
           for name, p in (("p95_duration_ns", 0.95), ("p99_duration_ns", 0.99))])

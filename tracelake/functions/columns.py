@@ -103,11 +103,6 @@ def map_get_or_empty(m: str | Column, key: str) -> Column:
     return F.coalesce(F.try_element_at(col_of(m), F.lit(key)), F.lit(""))
 
 
-def sorted_map(m: str | Column) -> Column:
-    """The same map with entries ordered by key (a canonical form)."""
-    return F.map_from_entries(F.array_sort(F.map_entries(col_of(m))))
-
-
 def series_key(m: str | Column) -> Column:
     """Order-free identity of an attribute map, usable in grouping, joins and
     window partitions (maps themselves are not comparable)."""

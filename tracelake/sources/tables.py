@@ -51,8 +51,3 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[st
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return sorted(tables)
-
-
-def run_sql(spark: SparkSession, query: str, args: dict | None = None) -> DataFrame:
-    """Run parameterised SQL (named ``:markers`` bound from ``args``)."""
-    return spark.sql(query, args=args or {})

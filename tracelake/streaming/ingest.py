@@ -286,14 +286,6 @@ def json_ingest_summary(spark: SparkSession, out_root: str) -> DataFrame:
                     for c in ("stored_rows", "rejected_rows", "bad_lines")])
 
 
-def ingest_json_lines(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFrame:
-    """Batch form: a stream over ``lines`` run to completion; returns the summary."""
-    paths = IngestPaths(out_root)
-    query = start_json_ingest(lines, paths)
-    query.awaitTermination()
-    return json_ingest_summary(spark, out_root)
-
-
 # ----------------------------------------------------------- log files
 
 def start_log_file_ingest(lines: DataFrame, paths: IngestPaths, json_fields: bool = True,

@@ -10,9 +10,9 @@ from conftest import data_dir
 from tracelake.functions.timeutil import ts_lit
 from tracelake.operators import flatten
 from tracelake.plans import jobs
-from tracelake.schemas import SPANS_DDL
+from tracelake.schemas import LOGS_DDL, SPANS_DDL
 from tracelake.sources.tables import read_table, table_path
-from tracelake.streaming import ingest, upkeep
+from tracelake.streaming import ingest, merged_files, upkeep
 
 NOW = dt.datetime(2025, 4, 5, 12, tzinfo=dt.timezone.utc)
 TTL = "30 days"
@@ -66,3 +66,30 @@ def test_parts_hold_at_most_the_given_number_of_requests(spark):
     sizes = [rows.count() for _, rows in parts]
     assert max(sizes) <= 30 and sum(sizes) == exports.count() and [i for i, _ in parts] == list(range(len(parts)))
     assert len(ingest.request_parts(exports, 10 ** 6)) == 1
+
+
+def test_parts_of_a_batch_are_stored_in_one_pass(spark, tmp_dir):
+    source = table_path(data_dir("odd"), "log_exports")
+    jobs_run = []
+    for max_requests in (10 ** 6, 5):
+        query = ingest.start_export_ingest(ingest.file_stream(spark, source), "logs",
+                                           ingest.IngestPaths(f"{tmp_dir}/{max_requests}"), max_requests=max_requests)
+        query.awaitTermination()
+        jobs_run.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))))
+    folders = upkeep._folders(spark.read.parquet(f"{tmp_dir}/5/log_records"))
+    parts = len({batch for _, _, batch in folders})
+    assert parts > 16 and jobs_run[1] < jobs_run[0] + parts
+
+
+def test_parts_that_appear_after_upkeep_are_read(spark, tmp_dir):
+    exports = read_table(spark, data_dir("odd"), "log_exports")
+    merged_files.mark_store(spark, tmp_dir)
+    merged_files.mark_parts(spark, tmp_dir, "receiver")
+    parts = ingest.request_parts(exports, 30)
+    paths = ingest.IngestPaths(tmp_dir)
+    for number, rows in reversed(parts):
+        ingest._store_signal_batch(flatten.exploded_logs(rows), "logs", paths, number, "receiver")
+        if number == len(parts) - 1:
+            upkeep.maintain(spark, tmp_dir, "log_records", NOW, "100 years", files=1)
+    assert len(parts) > 1
+    same(ingest.read_ingested(spark, f"{tmp_dir}/log_records", LOGS_DDL), flatten.flatten_logs(exports))

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tracelake import schemas
 from tracelake.functions.timeutil import ts_lit
 from tracelake.sources.tables import read_store
-from tracelake.streaming.ingest import write_batch
-from tracelake.streaming.merged_files import MERGED, is_current, is_marked, publish, read_state
+from tracelake.streaming.ingest import PART_BITS, write_batch
+from tracelake.streaming.merged_files import MERGED, is_current, is_marked, publish, read_state, writers_of_parts
 
 FOLDER = re.compile(r"/date=([^/]*)/writer=([^/]*)/batch=(\d+)/")
 
@@ -53,9 +53,13 @@ def maintain(spark: SparkSession, root: str, store: str, now: dt.datetime, ttl:
     for _, writer, batch in _folders(read_store(spark, path, partitioned)):
         if not writer.startswith(MERGED):
             newest[writer] = max(batch, newest.get(writer, 0))
+    # The parts of one micro-batch appear in any order: of the newest one, only the folders that are there are covered.
+    in_parts = writers_of_parts(spark, root)
+    first = {w: b >> PART_BITS << PART_BITS if w in in_parts else b for w, b in newest.items()}
     listed = read_store(spark, path, partitioned)
-    done = state["done"] | {w: max(b - 1, state["done"].get(w, -1)) for w, b in newest.items()}
-    partly = {tuple(p) for p in state["partly"]} | {f for f in _folders(listed) if newest.get(f[1]) == f[2]}
+    done = state["done"] | {w: max(b - 1, state["done"].get(w, -1)) for w, b in first.items()}
+    partly = {tuple(p) for p in state["partly"]} | {
+        f for f in _folders(listed) if f[1] in first and first[f[1]] <= f[2] <= newest[f[1]]}
     covered = {"merged": state["merged"], "done": done, "partly": sorted(p for p in partly if p[2] > done[p[1]])}
     gone = F.coalesce(F.col(time_col) + F.expr(f"INTERVAL {ttl}") <= ts_lit(now), F.lit(False))
     rows = listed.where(is_current(state) & (F.col("writer").startswith(MERGED) | ~is_current(covered)))

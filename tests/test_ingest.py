@@ -1,6 +1,7 @@
 """Checkpointed ingest: stores equal the flattening, restarts add nothing."""
 
 import json
+import os
 
 import pyarrow.parquet as pq
 
@@ -106,3 +107,11 @@ def test_stream_resumes_across_landing_waves(spark, tmp_dir):
         query.awaitTermination()
     stored = ingest.read_ingested(spark, paths.store("spans"), SPANS_DDL)
     same(stored, flatten.flatten_traces(exports))
+
+
+def test_small_files_that_landed_together_share_a_batch(spark, tmp_dir):
+    exports = read_table(spark, data_dir("odd"), "log_exports")
+    exports.repartition(6).write.parquet(f"{tmp_dir}/log_exports.parquet")
+    same(jobs.stream_ingest_logs(spark, tmp_dir, 0, None, f"{tmp_dir}/out"), flatten.flatten_logs(exports))
+    assert os.listdir(f"{tmp_dir}/out/_checkpoints/ingest-logs/commits").count("0") == 1
+    assert not os.path.exists(f"{tmp_dir}/out/_checkpoints/ingest-logs/commits/1")

@@ -1,5 +1,6 @@
 """Dependencies from streamed spans equal those of one pass, whatever the batches."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tracelake.operators import traces
+from tracelake.plans import jobs
 from tracelake.sources.tables import read_table
 from tracelake.streaming import dependencies, ingest
 
@@ -27,3 +29,12 @@ def test_batches_and_restarts_change_nothing(spark, tmp_dir, batches):
     expected = traces.service_dependencies_hourly(spans)
     assert Counter(found.select(*EXACT).collect()) == Counter(expected.select(*EXACT).collect())
     assert found.where("p95_duration_ns > p99_duration_ns").count() == 0 < found.count()
+
+
+def test_small_files_that_landed_together_share_a_batch(spark, tmp_dir):
+    spans = read_table(spark, data_dir("odd"), "spans")
+    spans.repartition(5).write.parquet(f"{tmp_dir}/spans.parquet")
+    found = jobs.stream_service_dependencies(spark, tmp_dir, 0, f"{tmp_dir}/out")
+    assert Counter(found.select(*EXACT).collect()) == Counter(traces.service_dependencies_hourly(spans).select(*EXACT).collect())
+    assert os.path.exists(f"{tmp_dir}/out/_checkpoints/dependencies/commits/0")
+    assert not os.path.exists(f"{tmp_dir}/out/_checkpoints/dependencies/commits/1")

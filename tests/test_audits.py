@@ -57,3 +57,9 @@ def test_dashboard_panels_from_a_few_samples(spark):
     assert at_five == {"writes_ok": 1.0, "queries": 2.0, "query_errors": 0.5, "query_success_pct": 75.0, "queue": 5.0,
                        "query_p50": 1.0, "query_p95": 1.0, "query_p99": 1.0}
     assert ("queries", 0) not in found and found["queue", 0] == 0.0
+
+
+def test_dashboard_quantiles_look_up_each_bucket_once(spark):
+    samples = read_table(spark, data_dir("odd"), "scrape_samples")
+    plan = service_dashboards.collector_dashboards(samples)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("filter(buckets") == 2

@@ -48,20 +48,26 @@ def _has(name: str, text: str) -> Column:
     return F.exists("_labels", lambda e: (e["key"] == name) & (e["value"] == text))
 
 
-def _quantile(buckets: Column, q: float) -> Column:
-    """Quantile from (upper bound, cumulative rate) pairs in order of the bound, linear inside a
-    bucket. The last finite bound answers for the +Inf bucket; without that one's rate it is NULL."""
-    last = F.element_at(buckets, -1)
-    rank = last["rate"] * q
-    reached = F.try_element_at(F.filter(buckets, lambda b: b["rate"] >= rank * (1 - 1e-9)), F.lit(1))
-    before = F.filter(buckets, lambda b: b["le"] < reached["le"])
-    some = F.size(before) > 0
-    lower = F.when(some, F.try_element_at(before, F.lit(-1))["le"]).otherwise(0.0)
-    rate = F.when(some, F.try_element_at(before, F.lit(-1))["rate"]).otherwise(0.0)
-    inside = lower + (reached["le"] - lower) * (rank - rate) / (reached["rate"] - rate)
+def _with_quantile(rows: DataFrame) -> DataFrame:
+    """Add ``value``, the quantile ``q`` of ``buckets``: (upper bound, cumulative rate) pairs in order
+    of the bound, linear inside a bucket. The last finite bound answers for the +Inf bucket; without
+    that one's rate it is NULL.
+
+    The bucket that holds the rank and the one before it are columns, so that each is looked up once.
+    """
+    last, reached, before = F.element_at("buckets", -1), F.col("_reached"), F.col("_before")
+    rank = last["rate"] * F.col("q")
+    rows = rows.withColumn("_rank", rank)
+    rows = rows.withColumn("_reached", F.try_element_at(
+        F.filter("buckets", lambda b: b["rate"] >= F.col("_rank") * (1 - 1e-9)), F.lit(1)))
+    rows = rows.withColumn("_before", F.try_element_at(F.filter("buckets", lambda b: b["le"] < reached["le"]), F.lit(-1)))
+    some = before.isNotNull()
+    lower = F.when(some, before["le"]).otherwise(0.0)
+    rate = F.when(some, before["rate"]).otherwise(0.0)
+    inside = lower + (reached["le"] - lower) * (F.col("_rank") - rate) / (reached["rate"] - rate)
     infinite = F.lit(float("inf"))
-    return F.when((last["le"] == infinite) & (last["rate"] > 0),
-                  F.when(reached["le"] < infinite, inside).when(some, lower))
+    return rows.withColumn("value", F.when((last["le"] == infinite) & (last["rate"] > 0),
+                                           F.when(reached["le"] < infinite, inside).when(some, lower)))
 
 
 def collector_dashboards(samples: DataFrame) -> DataFrame:
@@ -90,8 +96,12 @@ def collector_dashboards(samples: DataFrame) -> DataFrame:
             fits &= _has(name, text)
         return fits
 
-    rated = _panels(rates, F.array(*[F.when(shows(*what), F.lit(panel)) for panel, what in RATES.items()]), F.col("rate"))
-    success = (rated.where(F.col("panel").isin("queries", "query_errors")).groupBy("_t", "instance", "_labels")
+    def rated(*panels: str) -> DataFrame:
+        # the condition on the metric reaches the scan, so that only its own samples are spread over windows
+        own = rates.where(F.col("metric_name").isin(*{RATES[p][0] for p in panels}))
+        return _panels(own, F.array(*[F.when(shows(*RATES[p]), F.lit(p)) for p in panels]), F.col("rate"))
+
+    success = (rated("queries", "query_errors").groupBy("_t", "instance", "_labels")
                .agg(F.max(F.when(F.col("panel") == "queries", F.col("value"))).alias("all"),
                     F.max(F.when(F.col("panel") == "query_errors", F.col("value"))).alias("bad"))
                .where(F.col("all").isNotNull() & F.col("bad").isNotNull())
@@ -107,14 +117,16 @@ def collector_dashboards(samples: DataFrame) -> DataFrame:
     gauges = _panels(newest, F.array(*[F.when(F.col("metric_name") == m, F.lit(p)) for p, m in NEWEST.items()]), F.col("value"))
 
     bound = F.element_at(F.filter("_labels", lambda e: e["key"] == "le"), 1)["value"]
-    buckets = (rates.where(F.exists("_labels", lambda e: e["key"] == "le"))
+    buckets = (rates.where(F.col("metric_name").isin(*{m for m, _ in QUANTILES.values()}))
+               .where(F.exists("_labels", lambda e: e["key"] == "le"))
                .withColumn("le", F.when(bound == "+Inf", float("inf")).otherwise(bound.try_cast("double")))
                .groupBy("metric_name", "instance", F.filter("_labels", lambda e: e["key"] != "le").alias("_labels"), "_t")
                .agg(F.array_sort(F.collect_list(F.struct("le", "rate"))).alias("buckets")))
-    quantiles = buckets.select("metric_name", "instance", "_labels", "_t", F.inline(F.array(*[
-        F.struct(F.lit(panel).alias("panel"), F.lit(metric).alias("_metric"), _quantile(F.col("buckets"), q).alias("value"))
-        for panel, (metric, q) in QUANTILES.items()]))).where("metric_name = _metric").select(*ROW)
+    asked = F.array_compact(F.array(*[
+        F.when(F.col("metric_name") == metric, F.struct(F.lit(panel).alias("panel"), F.lit(q).alias("q")))
+        for panel, (metric, q) in QUANTILES.items()]))
+    quantiles = _with_quantile(buckets.select("instance", "_labels", "_t", "buckets", F.inline(asked))).select(*ROW)
 
-    return (rated.unionByName(success).unionByName(gauges).unionByName(quantiles)
+    return (rated(*RATES).unionByName(success).unionByName(gauges).unionByName(quantiles)
             .select("panel", F.timestamp_micros(F.expr("cast(_t div 1000 as bigint)")).alias("ts"), "instance",
                     F.map_from_entries("_labels").alias("labels"), "value"))

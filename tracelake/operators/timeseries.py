@@ -72,19 +72,21 @@ def _windowed_increase(samples: DataFrame, keys: list[str], start_ns, end_ns, st
     spread = (samples.where(i_lo <= i_hi)
               .withColumn("_i", F.explode(F.sequence(i_lo, i_hi)))
               .withColumn("_t", F.lit(start_ns) + F.col("_i") * F.lit(step_ns)))
-    order = Window.partitionBy(*keys, "_t").orderBy("timestamp_ns", "value")
+    # rows are sorted by a hash of their window first: label arrays are slow to compare
+    spread = spread.withColumn("_window", F.xxhash64(*keys, "_t"))
+    order = Window.partitionBy("_window", *keys, "_t").orderBy("timestamp_ns", "value")
     prev = F.lag("value").over(order)
     delta = F.when(prev.isNull(), F.lit(0.0)) \
         .when(F.col("value") >= prev, F.col("value") - prev).otherwise(F.col("value"))
     with_delta = spread.withColumn("_delta", delta)
-    return with_delta.groupBy(*keys, "_t").agg(
+    return with_delta.groupBy("_window", *keys, "_t").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("timestamp_ns").alias("_first_ns"),
         F.max("timestamp_ns").alias("_last_ns"),
         F.min_by("value", F.struct("timestamp_ns", "value")).alias("_first_v"),
         F.sum("_delta").alias("_inc"),
         F.max("explicit_bounds").alias("_bounds") if "explicit_bounds" in samples.columns
-        else F.lit(None).alias("_bounds"))
+        else F.lit(None).alias("_bounds")).drop("_window")
 
 
 def _extrapolated_rate(range_ns: int) -> Column:
